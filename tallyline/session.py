@@ -71,7 +71,13 @@ def work_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
         return out_dir
     root = checkpoint_dir(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for job output "
-            "(or pass out_dir)")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a shared folder for job output "
+                "(or pass out_dir)")
+        # A single-machine session has no shared folder to name; give it a scratch one.
+        import tempfile
+        root = tempfile.mkdtemp(prefix="tallyline-")
+        spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/tallyline/{job}/{uuid.uuid4().hex}"
