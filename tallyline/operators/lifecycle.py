@@ -142,9 +142,10 @@ def resolve_identities(events: DataFrame) -> DataFrame:
                .dropDuplicates(["event_id"]))
     with_id = (closing.join(id_by_email, "email", "left")
                .withColumn("user_id", F.coalesce("account_id", "_id_from_email")))
-    resolved_accounts = (with_id.join(email_by_id, with_id["user_id"] == email_by_id["account_id"], "left")
+    email_by_id = email_by_id.withColumnRenamed("account_id", "user_id")
+    resolved_accounts = (with_id.join(email_by_id, "user_id", "left")
                          .select("event_id", "event_time", "event_type", "user_id",
-                                 F.coalesce(with_id["email"], F.col("_email_from_id")).alias("email"),
+                                 F.coalesce(F.col("email"), F.col("_email_from_id")).alias("email"),
                                  F.lit(None).cast("bigint").alias("shop_id"),
                                  F.lit(None).cast("bigint").alias("shop_owner_id")))
 

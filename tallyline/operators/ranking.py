@@ -44,3 +44,41 @@ def bucketed_row_number(df: DataFrame, order_cols: Sequence[str], bucket: Column
     if keep_range is not None:
         ranked = ranked.filter(F.col(out).between(keep_range[0], keep_range[1]))
     return ranked.drop("_bucket", "_offset")
+
+
+def bucketed_running_sum(df: DataFrame, value: Column, order_cols: Sequence[str], bucket: Column,
+                         partition_cols: Sequence[str] = (), out: str = "running",
+                         min_out: str | None = None) -> DataFrame:
+    """Add ``out``, the running sum of ``value`` in ``order_cols`` order within
+    ``partition_cols`` (current row included), and optionally ``min_out``, the
+    running minimum of that running sum.
+
+    Sums are taken per ``(group, bucket)`` first; a window over those small
+    per-bucket rows gives each bucket its starting offset and the minimum
+    reached before it, so no task holds more than one bucket of one group.
+    """
+    parts = list(partition_cols)
+    base = df.withColumn("_bucket", bucket).withColumn("_v", value)
+    inner = (Window.partitionBy(*parts, "_bucket").orderBy(*[F.col(c) for c in order_cols])
+             .rowsBetween(Window.unboundedPreceding, 0))
+    local = base.withColumn("_local", F.sum("_v").over(inner))
+    per_bucket = local.groupBy(*parts, "_bucket").agg(
+        F.sum("_v").alias("_bsum"), F.min("_local").alias("_bmin"))
+    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *parts, "_bucket",
+        F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_offset"),
+        "_bmin", "_bsum")
+    if min_out is not None:
+        with_prev = offsets.withColumn("_bucket_low", F.col("_offset") + F.col("_bmin"))
+        offsets = with_prev.withColumn("_prior_min", F.min("_bucket_low").over(before))
+    keep = [*parts, "_bucket", "_offset"] + (["_prior_min"] if min_out is not None else [])
+    joined = local.join(offsets.select(*keep), parts + ["_bucket"])
+    result = joined.withColumn(out, F.col("_offset") + F.col("_local"))
+    if min_out is not None:
+        run_min = (Window.partitionBy(*parts, "_bucket").orderBy(*[F.col(c) for c in order_cols])
+                   .rowsBetween(Window.unboundedPreceding, 0))
+        here = F.min(F.col(out)).over(run_min)
+        result = result.withColumn(
+            min_out, F.when(F.col("_prior_min").isNull(), here).otherwise(F.least(here, F.col("_prior_min"))))
+    return result.drop("_bucket", "_v", "_local", "_offset", "_prior_min")

@@ -63,10 +63,11 @@ def shop_facts(events: DataFrame) -> DataFrame:
 
 def log_bounds(events: DataFrame) -> tuple:
     """First and last UTC event date of the whole log (one small aggregate)."""
-    row = events.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
+    row = events.agg(F.min(F.to_date("event_time")).alias("lo"),
+                     F.max(F.to_date("event_time")).alias("hi")).first()
     if row is None or row.lo is None:
         return None, None
-    return row.lo.date(), row.hi.date()
+    return row.lo, row.hi
 
 
 # The fold -------------------------------------------------------------------------------------
