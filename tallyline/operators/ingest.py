@@ -15,6 +15,11 @@ from tallyline.functions.time import parse_event_time
 from tallyline.operators.builders import build_events
 
 
+def _positive_id(*cols) -> F.Column:
+    """A deterministic non-negative 64-bit id from the request key."""
+    return F.xxhash64(*cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+
+
 def _stamp(requests: DataFrame, now, time_col: str = "event_time") -> DataFrame:
     if time_col not in requests.columns:
         requests = requests.withColumn(time_col, F.lit(None).cast("string"))
@@ -46,7 +51,7 @@ def user_created_events(requests: DataFrame, now) -> tuple[DataFrame, DataFrame]
     ok, bad = _split(df, F.when(~F.coalesce(F.col("email").rlike(EMAIL_PATTERN), F.lit(False)),
                                 F.lit("invalid email"))
                      .when(~F.col("_time_ok"), F.lit("invalid event_time")))
-    ok = ok.withColumn("_uid", F.xxhash64(F.lit("user"), "email", "_time"))
+    ok = ok.withColumn("_uid", _positive_id(F.lit("user"), F.col("email"), F.col("_time")))
     events = build_events(ok, "ACCOUNT_CREATED", ["email", "_time"],
                           {"user_id": F.col("_uid"), "email": F.col("email")},
                           time_col="_time", user_col="_uid")
@@ -75,7 +80,7 @@ def shop_created_events(requests: DataFrame, now) -> tuple[DataFrame, DataFrame]
     ok, bad = _split(df, F.when(F.col("shop_owner_id").isNull(), F.lit("missing shop_owner_id"))
                      .when(F.col("shop_name").isNull() | (F.trim("shop_name") == ""), F.lit("missing shop_name"))
                      .when(~F.col("_time_ok"), F.lit("invalid event_time")))
-    ok = ok.withColumn("_sid", F.xxhash64(F.lit("shop"), "shop_owner_id", "shop_name", "_time"))
+    ok = ok.withColumn("_sid", _positive_id(F.lit("shop"), F.col("shop_owner_id"), F.col("shop_name"), F.col("_time")))
     events = build_events(ok, "SHOP_CREATED", ["shop_owner_id", "shop_name", "_time"],
                           {"shop_id": F.col("_sid"), "shop_owner_id": F.col("shop_owner_id").cast("bigint"),
                            "shop_name": F.col("shop_name")},
