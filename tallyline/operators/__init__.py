@@ -1,21 +1 @@
-"""Table-level operators: pure functions from DataFrames to DataFrames.
-
-Some operators ship with a DuckDB statement that states the same result
-independently (``<name>.sql`` beside the module); the test suite runs both
-over the same tables and compares them.
-"""
-
-from __future__ import annotations
-
-from pathlib import Path
-
-_HERE = Path(__file__).parent
-
-
-def reference_sql(name: str) -> str:
-    """The DuckDB statement stating what the operator ``name`` returns."""
-    return (_HERE / f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+"""Table-level operators: pure functions from DataFrames to DataFrames."""

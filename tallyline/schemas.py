@@ -75,34 +75,41 @@ CLEAN_EVENT_COLUMNS = [
 
 # Enum value lists, as stored (upper-case names).
 
-# Canonical event types (102 names).
+# Canonical event types (102 names), in the order the service declares them: accounts, shops,
+# products, orders, payments, payment methods, reviews, promotions, inventory, invoices,
+# metrics, system, data maintenance, API limits, security and errors.
 EVENT_TYPES = [
-    "ACCOUNT_CREATED", "ACCOUNT_DEACTIVATED", "ACCOUNT_DELETED", "ACCOUNT_REACTIVATED",
-    "API_KEY_CREATED", "API_KEY_REVOKED", "API_RATE_LIMIT_EXCEEDED", "API_RATE_LIMIT_WARNING",
-    "API_THROTTLING_APPLIED", "BACKUP_COMPLETED", "BACKUP_STARTED", "DATA_CORRUPTION_DETECTED",
-    "DATA_REPAIR_COMPLETED", "DATA_REPAIR_STARTED", "DATA_VALIDATION_COMPLETED",
-    "DATA_VALIDATION_STARTED", "EMAIL_CHANGED", "ERROR_OCCURRED", "INVENTORY_ADJUSTED",
-    "INVENTORY_AUDIT", "INVENTORY_LOW", "INVENTORY_OUT", "INVENTORY_RESTOCKED",
-    "INVENTORY_UPDATED", "INVOICE_CANCELLED", "INVOICE_CREATED", "INVOICE_OVERDUE", "INVOICE_PAID",
-    "INVOICE_REMINDER_SENT", "INVOICE_UPDATED", "LOGIN_ATTEMPT_FAILED", "MAINTENANCE_COMPLETED",
-    "MAINTENANCE_STARTED", "METRICS_ROLLUP_COMPLETED", "METRICS_ROLLUP_FAILED",
-    "METRICS_ROLLUP_STARTED", "METRICS_UPDATED", "ORDER_CANCELLED", "ORDER_DELIVERED",
-    "ORDER_PLACED", "ORDER_PROCESSING", "ORDER_REFUNDED", "ORDER_RETURNED", "ORDER_SHIPPED",
-    "ORDER_UPDATED", "PASSWORD_CHANGED", "PASSWORD_RESET", "PAYMENT_DISPUTED",
-    "PAYMENT_DISPUTE_RESOLVED", "PAYMENT_ERROR", "PAYMENT_FAILED", "PAYMENT_INITIATED",
-    "PAYMENT_METHOD_ADDED", "PAYMENT_METHOD_DEFAULT_CHANGED", "PAYMENT_METHOD_EXPIRED",
-    "PAYMENT_METHOD_REMOVED", "PAYMENT_METHOD_UPDATED", "PAYMENT_PARTIALLY_REFUNDED",
-    "PAYMENT_PROCESSING", "PAYMENT_REFUNDED", "PAYMENT_SUCCEEDED", "PRODUCT_CATEGORY_CHANGED",
-    "PRODUCT_CREATED", "PRODUCT_DELETED", "PRODUCT_METRICS_UPDATED", "PRODUCT_PRICE_CHANGED",
-    "PRODUCT_STATUS_CHANGED", "PRODUCT_UPDATED", "PROFILE_UPDATED", "PROMOTION_ACTIVATED",
-    "PROMOTION_CREATED", "PROMOTION_DEACTIVATED", "PROMOTION_EXPIRED", "PROMOTION_LIMIT_REACHED",
-    "PROMOTION_UPDATED", "PROMOTION_USED", "RESTORE_COMPLETED", "RESTORE_STARTED",
-    "REVIEW_DELETED", "REVIEW_POSTED", "REVIEW_REPORTED", "REVIEW_STATUS_CHANGED",
-    "REVIEW_UPDATED", "REVIEW_VOTE_ADDED", "REVIEW_VOTE_REMOVED", "SHOP_CREATED",
-    "SHOP_DEACTIVATED", "SHOP_DELETED", "SHOP_ERROR", "SHOP_METRICS_UPDATED", "SHOP_REACTIVATED",
-    "SHOP_SETTINGS_UPDATED", "SHOP_UPDATED", "SUSPICIOUS_ACTIVITY", "SYSTEM_ERROR",
-    "SYSTEM_SHUTDOWN", "SYSTEM_STARTUP", "TWO_FACTOR_DISABLED", "TWO_FACTOR_ENABLED",
-    "UNKNOWN_EVENT", "USER_LOGIN", "USER_LOGOUT",
+    "ACCOUNT_CREATED", "ACCOUNT_DELETED", "ACCOUNT_DEACTIVATED", "ACCOUNT_REACTIVATED",
+    "USER_LOGIN", "USER_LOGOUT", "PROFILE_UPDATED", "PASSWORD_CHANGED", "EMAIL_CHANGED",
+    "SHOP_CREATED", "SHOP_DELETED", "SHOP_UPDATED", "SHOP_DEACTIVATED", "SHOP_REACTIVATED",
+    "SHOP_SETTINGS_UPDATED",
+    "PRODUCT_CREATED", "PRODUCT_UPDATED", "PRODUCT_DELETED", "PRODUCT_PRICE_CHANGED",
+    "PRODUCT_STATUS_CHANGED", "PRODUCT_CATEGORY_CHANGED",
+    "ORDER_PLACED", "ORDER_UPDATED", "ORDER_CANCELLED", "ORDER_PROCESSING", "ORDER_SHIPPED",
+    "ORDER_DELIVERED", "ORDER_RETURNED", "ORDER_REFUNDED",
+    "PAYMENT_INITIATED", "PAYMENT_PROCESSING", "PAYMENT_SUCCEEDED", "PAYMENT_FAILED",
+    "PAYMENT_REFUNDED", "PAYMENT_PARTIALLY_REFUNDED", "PAYMENT_DISPUTED", "PAYMENT_DISPUTE_RESOLVED",
+    "PAYMENT_METHOD_ADDED", "PAYMENT_METHOD_UPDATED", "PAYMENT_METHOD_REMOVED",
+    "PAYMENT_METHOD_EXPIRED", "PAYMENT_METHOD_DEFAULT_CHANGED",
+    "REVIEW_POSTED", "REVIEW_UPDATED", "REVIEW_DELETED", "REVIEW_REPORTED", "REVIEW_STATUS_CHANGED",
+    "REVIEW_VOTE_ADDED", "REVIEW_VOTE_REMOVED",
+    "PROMOTION_CREATED", "PROMOTION_UPDATED", "PROMOTION_ACTIVATED", "PROMOTION_DEACTIVATED",
+    "PROMOTION_USED", "PROMOTION_EXPIRED", "PROMOTION_LIMIT_REACHED",
+    "INVENTORY_UPDATED", "INVENTORY_LOW", "INVENTORY_OUT", "INVENTORY_RESTOCKED",
+    "INVENTORY_ADJUSTED", "INVENTORY_AUDIT",
+    "INVOICE_CREATED", "INVOICE_UPDATED", "INVOICE_PAID", "INVOICE_CANCELLED", "INVOICE_OVERDUE",
+    "INVOICE_REMINDER_SENT",
+    "METRICS_UPDATED", "SHOP_METRICS_UPDATED", "PRODUCT_METRICS_UPDATED",
+    "METRICS_ROLLUP_STARTED", "METRICS_ROLLUP_COMPLETED", "METRICS_ROLLUP_FAILED",
+    "SYSTEM_STARTUP", "SYSTEM_SHUTDOWN", "MAINTENANCE_STARTED", "MAINTENANCE_COMPLETED",
+    "BACKUP_STARTED", "BACKUP_COMPLETED", "RESTORE_STARTED", "RESTORE_COMPLETED",
+    "DATA_VALIDATION_STARTED", "DATA_VALIDATION_COMPLETED", "DATA_CORRUPTION_DETECTED",
+    "DATA_REPAIR_STARTED", "DATA_REPAIR_COMPLETED",
+    "API_RATE_LIMIT_WARNING", "API_RATE_LIMIT_EXCEEDED", "API_THROTTLING_APPLIED",
+    "API_KEY_CREATED", "API_KEY_REVOKED",
+    "SUSPICIOUS_ACTIVITY", "LOGIN_ATTEMPT_FAILED", "PASSWORD_RESET", "TWO_FACTOR_ENABLED",
+    "TWO_FACTOR_DISABLED",
+    "ERROR_OCCURRED", "SHOP_ERROR", "PAYMENT_ERROR", "SYSTEM_ERROR", "UNKNOWN_EVENT",
 ]
 
 # Older event names and the canonical name each one stands for.
@@ -116,35 +123,35 @@ LEGACY_EVENT_TYPES = {
     "user_shop_delete": "SHOP_DELETED",
 }
 
-# Payment and invoice statuses (11).
+# Payment and invoice statuses (11), in declaration order.
 PAYMENT_STATUSES = [
-    "DRAFT", "PENDING", "PROCESSING", "PAID", "PARTIALLY_PAID", "OVERDUE", "CANCELLED",
-    "REFUNDED", "PARTIALLY_REFUNDED", "FAILED", "COMPLETED",
+    "DRAFT", "PENDING", "PROCESSING", "COMPLETED", "PAID", "PARTIALLY_PAID", "FAILED", "OVERDUE",
+    "CANCELLED", "REFUNDED", "PARTIALLY_REFUNDED",
 ]
 
-# Order statuses (8).
+# Order statuses (8), in declaration order.
 ORDER_STATUSES = [
-    "CANCELLED", "DELIVERED", "ON_HOLD", "PENDING", "PROCESSING", "REFUNDED", "RETURNED", "SHIPPED",
+    "PENDING", "PROCESSING", "SHIPPED", "DELIVERED", "CANCELLED", "REFUNDED", "ON_HOLD", "RETURNED",
 ]
 
 # Payment terms and the days each adds to the issue date; CUSTOM uses payment_term_days.
 PAYMENT_TERM_DAYS = {"IMMEDIATE": 0, "NET_15": 15, "NET_30": 30, "NET_45": 45, "NET_60": 60}
 
-# Product categories (11) and product statuses (4).
+# Product categories (11) and product statuses (4), in declaration order.
 PRODUCT_CATEGORIES = [
-    "AUTOMOTIVE", "BEAUTY", "BOOKS", "CLOTHING", "ELECTRONICS", "FOOD", "HEALTH", "HOME", "OTHER",
-    "SPORTS", "TOYS",
+    "ELECTRONICS", "CLOTHING", "FOOD", "BOOKS", "HOME", "BEAUTY", "SPORTS", "TOYS", "AUTOMOTIVE",
+    "HEALTH", "OTHER",
 ]
-PRODUCT_STATUSES = ["ACTIVE", "DISCONTINUED", "INACTIVE", "OUT_OF_STOCK"]
+PRODUCT_STATUSES = ["ACTIVE", "INACTIVE", "OUT_OF_STOCK", "DISCONTINUED"]
 
-# Inventory change types (10).
+# Inventory change types (10), in declaration order.
 INVENTORY_CHANGE_TYPES = [
-    "ADJUSTMENT", "LOSS", "PURCHASE", "RECOUNT", "RESERVATION", "RESERVATION_RELEASE", "RETURN",
-    "SALE", "TRANSFER_IN", "TRANSFER_OUT",
+    "PURCHASE", "SALE", "RETURN", "ADJUSTMENT", "LOSS", "RECOUNT", "TRANSFER_IN", "TRANSFER_OUT",
+    "RESERVATION", "RESERVATION_RELEASE",
 ]
 
 # Promotion applicability modes (4).
-PROMOTION_APPLICABILITY = ["ALL_PRODUCTS", "MINIMUM_ORDER", "SPECIFIC_CATEGORIES", "SPECIFIC_PRODUCTS"]
+PROMOTION_APPLICABILITY = ["ALL_PRODUCTS", "SPECIFIC_PRODUCTS", "SPECIFIC_CATEGORIES", "MINIMUM_ORDER"]
 
 # Event type families used by the event filters.
 ERROR_EVENT_TYPES = ["ERROR_OCCURRED", "SHOP_ERROR", "PAYMENT_ERROR", "SYSTEM_ERROR"]

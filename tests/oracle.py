@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -15,62 +18,109 @@ TABLES = [
 ]
 
 
-def duckdb_frame(sql: str, root: str) -> pd.DataFrame:
+def _connect(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TABLES:
         path = Path(root) / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return con
+
+
+def duckdb_frame(sql: str, root: str) -> pd.DataFrame:
+    """Run ``sql`` with every table of ``root`` registered as a view under its name."""
+    return _connect(root).execute(sql).fetchdf()
+
+
+def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
+    """Column names and exact Python rows of ``sql`` over the tables of ``root``."""
+    cur = _connect(root).execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm_value(v):
+    """A plain, comparable Python value: timestamps as naive UTC text, floats rounded."""
     if v is None:
         return None
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), _norm_value(x)) for k, x in v.items()))
+    if isinstance(v, np.ndarray) or isinstance(v, (list, tuple)):
+        items = list(v)
+        # DuckDB returns maps as lists of {"key", "value"} structs.
+        if items and all(isinstance(x, dict) and set(x) == {"key", "value"} for x in items):
+            return tuple(sorted((str(x["key"]), _norm_value(x["value"])) for x in items))
+        return tuple(_norm_value(x) for x in items)
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
-        if math.isnan(v):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, int):
+        return v
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        ts = pd.Timestamp(v)
+        if ts is pd.NaT:
             return None
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        # A date read back as midnight compares equal to the same date.
+        return ts.isoformat().removesuffix("T00:00:00")
+    if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "isoformat"):
-        try:
-            ts = pd.Timestamp(v)
-            if ts.tzinfo is not None:
-                ts = ts.tz_convert("UTC").tz_localize(None)
-            return ts.isoformat()
-        except Exception:
-            return v.isoformat()
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm_value(x) for x in list(v))
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
-    if hasattr(v, "item"):
-        return _norm_value(v.item())
+    if v is pd.NaT:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
     return v
 
 
-def normalized_rows(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    rows = []
-    for rec in frame[columns].itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(None if (not isinstance(x, (list, tuple, dict)) and not hasattr(x, "tolist") and pd.isna(x)) else x) for x in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+def normalized_rows(rows, columns=None) -> list[tuple]:
+    """Rows (tuples, or a pandas frame with ``columns``) normalised and sorted."""
+    if isinstance(rows, pd.DataFrame):
+        rows = rows[columns].astype(object).itertuples(index=False, name=None)
+    out = [tuple(_norm_value(x) for x in rec) for rec in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def _close(a, b, tolerance: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)) and not isinstance(b, bool):
+        return abs(a - b) <= tolerance * max(1.0, abs(b))
+    if isinstance(a, int) and isinstance(b, float) and not isinstance(a, bool):
+        return abs(a - b) <= tolerance * max(1.0, abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tolerance) for x, y in zip(a, b))
+    return a == b
+
+
+def differences(spark_df, sql: str, root: str, tolerance: float = 1e-6, limit: int = 5) -> list[str]:
+    """Human-readable differences between the Spark rows and the DuckDB rows; empty when equal."""
+    cols = spark_df.columns
+    want_cols, want_rows = duckdb_rows(sql, root)
+    if want_cols != cols:
+        return [f"columns {cols} != {want_cols}"]
+    got = normalized_rows([tuple(r) for r in spark_df.collect()])
+    want = normalized_rows(want_rows)
+    if len(got) == len(want) and all(_close(g, w, tolerance) for g, w in zip(got, want)):
+        return []
+    want_text = {str(r) for r in want}
+    got_text = {str(r) for r in got}
+    out = [f"row count {len(got)} (spark) vs {len(want)} (sql)"]
+    out += [f"spark only: {r}" for r in got if str(r) not in want_text][:limit]
+    out += [f"sql only: {r}" for r in want if str(r) not in got_text][:limit]
+    if len(out) == 1:
+        out += [f"first differing: {g} vs {w}" for g, w in zip(got, want)
+                if not _close(g, w, tolerance)][:limit]
+    return out
 
 
 def assert_same(spark_df, sql: str, root: str, tolerance: float = 1e-6):
-    got_pd = spark_df.toPandas()
-    want_pd = duckdb_frame(sql, root)
-    cols = list(got_pd.columns)
-    assert list(want_pd.columns) == cols, (list(want_pd.columns), cols)
-    got = normalized_rows(got_pd, cols)
-    want = normalized_rows(want_pd, cols)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert abs(a - b) <= tolerance * max(1.0, abs(b)), (g, w)
-            else:
-                assert a == b, (g, w)
+    diffs = differences(spark_df, sql, root, tolerance)
+    assert not diffs, "\n".join(diffs)

@@ -2,7 +2,8 @@ from datetime import datetime
 
 from pyspark.sql import Row
 
-from tallyline.operators import lifecycle, reference_sql
+from tallyline.operators import lifecycle
+from tallyline.plans import reference_sql
 from tallyline.plans import dashboard
 from tests.oracle import assert_same
 
