@@ -91,6 +91,8 @@ def normalized_rows(rows, columns=None) -> list[tuple]:
 
 
 def _close(a, b, tolerance: float) -> bool:
+    if a == b:
+        return True
     if isinstance(a, float) and isinstance(b, (int, float)) and not isinstance(b, bool):
         return abs(a - b) <= tolerance * max(1.0, abs(b))
     if isinstance(a, int) and isinstance(b, float) and not isinstance(a, bool):
