@@ -16,7 +16,7 @@ from tallyline.plans.common import (
 )
 from tallyline.schemas import CLEAN_EVENT_COLUMNS
 from tallyline.session import work_dir
-from tallyline.sources.sinks import read_partitioned
+from tallyline.sources.sinks import read_partitioned, spread_by
 
 #: Schema of the landed event table (partition column last, as Parquet folders give it).
 CLEAN_EVENT_SCHEMA = ("event_id STRING, event_time TIMESTAMP, event_type STRING, event_metadata STRING, "
@@ -41,7 +41,7 @@ def event_ingest(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """
     accepted, rejected = ev.clean_events(raw_events(spark, root))
     path = work_dir(spark, "event_ingest", out_dir)
-    (accepted.repartition("event_date").write.mode("overwrite")
+    (spread_by(accepted, "event_date", "event_id").write.mode("overwrite")
      .partitionBy("event_date").parquet(f"{path}/events"))
     rejected.write.mode("overwrite").parquet(f"{path}/rejected")
     return read_partitioned(spark, f"{path}/events", CLEAN_EVENT_SCHEMA).select(*CLEAN_EVENT_COLUMNS)

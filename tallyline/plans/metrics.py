@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from tallyline.operators import metrics
 from tallyline.plans.common import table
 from tallyline.session import work_dir
+from tallyline.sources.sinks import spread_by
 
 
 def _write_metric_table(spark: SparkSession, df: DataFrame, job: str, columns,
                         out_dir: str | None) -> DataFrame:
     path = work_dir(spark, job, out_dir)
-    (df.withColumn("bucket_date", F.to_date("bucket")).repartition("bucket_date")
-     .write.mode("overwrite").partitionBy("bucket_date").parquet(path))
+    dated = df.withColumn("bucket_date", F.to_date("bucket"))
+    (spread_by(dated, "bucket_date", columns[0]).write.mode("overwrite")
+     .partitionBy("bucket_date").parquet(path))
     return spark.read.parquet(path).select(*columns)
 
 

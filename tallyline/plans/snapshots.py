@@ -20,7 +20,7 @@ ACTIVE_SET_DAY = "2025-02-01"
 def _materialise(spark: SparkSession, df: DataFrame, job: str, schema: str, columns,
                  out_dir: str | None) -> DataFrame:
     path = work_dir(spark, job, out_dir)
-    write_partitioned(df, path, "snapshot_date")
+    write_partitioned(df, path, "snapshot_date", "id")
     return read_partitioned(spark, path, schema).select(*columns)
 
 

@@ -13,12 +13,31 @@ from pyspark.sql import functions as F
 from tallyline.functions.time import partition_key
 
 
+def spread_by(df: DataFrame, partition_col: str, *key_cols: str) -> DataFrame:
+    """Shuffle rows for a write partitioned by ``partition_col`` without sending a
+    whole partition (a day of a large table) to one task.
+
+    Rows go to ``(partition_col, salt)`` groups, the salt being a hash of the row's
+    key (or of the whole row) over as many values as there are shuffle partitions.
+    The hash is deterministic, so a retried task writes exactly the rows it wrote
+    before. Adaptive execution merges the small groups of a small table into few
+    tasks, which keeps the file count low there, while a large day stays spread
+    over many tasks.
+    """
+    spark = df.sparkSession
+    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = list(key_cols) or df.columns
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts))
+    return df.repartition(F.col(partition_col), salt)
+
+
 def append_partitioned(df: DataFrame, path: str, partition_col: str = "event_date",
                        time_col: str | None = "event_time", now=None) -> None:
     """Append rows into ``partition_col`` folders, deriving the column when missing.
 
     A missing time falls back to ``now``; the hourly ``partition_key`` is added
-    when absent. Rows are grouped by partition first so each folder gets few files.
+    when absent. Rows are grouped by partition (spread over salts, see
+    :func:`spread_by`) so each folder gets few files.
     """
     out = df
     if time_col is not None and now is not None:
@@ -27,18 +46,19 @@ def append_partitioned(df: DataFrame, path: str, partition_col: str = "event_dat
         out = out.withColumn(partition_col, F.to_date(time_col))
     if "partition_key" not in out.columns and time_col is not None:
         out = out.withColumn("partition_key", partition_key(time_col, "hour"))
-    (out.repartition(partition_col).write.mode("append")
+    (spread_by(out, partition_col).write.mode("append")
      .partitionBy(partition_col).parquet(path))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, *key_cols: str) -> None:
     """Write a table partitioned by ``partition_col``; days present in ``df`` replace
-    their folders, other folders stay (dynamic partition overwrite)."""
+    their folders, other folders stay (dynamic partition overwrite). ``key_cols``
+    spread each day over tasks (see :func:`spread_by`)."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.repartition(partition_col).write.mode("overwrite")
+        (spread_by(df, partition_col, *key_cols).write.mode("overwrite")
          .partitionBy(partition_col).parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
@@ -52,7 +72,7 @@ def replace_day(df: DataFrame, path: str, day, partition_col: str = "snapshot_da
     """
     day_text = str(day)
     rows = df.filter(F.col(partition_col) == F.lit(day_text).cast("date")).drop(partition_col)
-    rows.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={day_text}")
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={day_text}")
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:

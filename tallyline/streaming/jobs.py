@@ -26,6 +26,7 @@ from tallyline.operators.snapshots import (
     USER_KEYS, USER_SNAPSHOT_COLUMNS, USER_SNAPSHOT_SCHEMA, fold_snapshots, shop_facts, user_facts,
 )
 from tallyline.schemas import CLEAN_EVENT_COLUMNS
+from tallyline.sources.sinks import spread_by
 
 CLEAN_EVENT_SCHEMA = ("event_id STRING, event_time TIMESTAMP, event_type STRING, event_metadata STRING, "
                       "caller_entity_id BIGINT, user_id BIGINT, extra_data STRING, partition_key STRING, "
@@ -67,7 +68,7 @@ def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, batch_
         if existing is not None and dates:
             seen = existing.filter(F.col("event_date").isin(dates)).select("event_id")
             fresh = accepted.join(seen, "event_id", "left_anti")
-        (fresh.select(*CLEAN_EVENT_COLUMNS).repartition("event_date").write.mode("append")
+        (spread_by(fresh.select(*CLEAN_EVENT_COLUMNS), "event_date", "event_id").write.mode("append")
          .partitionBy("event_date").parquet(table_path))
         (rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .parquet(f"{quarantine_path}/batch_id={batch_id}"))
@@ -136,7 +137,7 @@ def snapshot_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (rebuilt.repartition("snapshot_date").write.mode("overwrite")
+        (spread_by(rebuilt, "snapshot_date", "id").write.mode("overwrite")
          .partitionBy("snapshot_date").parquet(snap_path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
