@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 #: Hash buckets used to find the sampling threshold without sorting all rows.
 THRESHOLD_BUCKETS = 1 << 16
-#: Samples up to this size are taken with a bounded top-k.
-SMALL_SAMPLE = 100_000
 
 
 def seeded_hash(seed: int, *cols) -> Column:
@@ -29,28 +27,29 @@ def sample_size(n: int, fraction: float, cap: int | None) -> int:
 def sample_exact(df: DataFrame, fraction: float, seed: int, key: str, cap: int | None = None) -> DataFrame:
     """Exactly ``min(floor(n * fraction), cap)`` distinct rows, chosen by seeded hash.
 
-    Rows are ranked by ``(hash(seed, key), key)``. Small samples use a top-k,
-    which keeps at most k rows per partition. Large samples count rows per hash
-    bucket first, keep every bucket below the threshold bucket whole, and take
-    only the remainder from the threshold bucket.
+    Rows are ranked by ``(hash(seed, key), key)``. One pass counts rows per hash
+    bucket (the top bits of the hash; at most ``THRESHOLD_BUCKETS`` small rows reach
+    the driver, and their sum is ``n``). Every bucket below the threshold bucket is
+    kept whole, and only the threshold bucket, about ``n / THRESHOLD_BUCKETS``
+    rows, is ranked to take the remainder. No task ever gathers a top-k from
+    every partition.
     """
-    n = df.count()
-    k = sample_size(n, fraction, cap)
     hashed = df.withColumn("_h", seeded_hash(seed, key))
-    if k == 0:
-        return df.limit(0)
-    if k <= SMALL_SAMPLE:
-        return hashed.orderBy("_h", key).limit(k).drop("_h")
     shift = 64 - int(math.log2(THRESHOLD_BUCKETS))
     bucket = F.shiftright(F.col("_h"), shift)
-    counts = hashed.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).orderBy("_b").collect()
+    counts = sorted((row["_b"], row["_n"]) for row in
+                    hashed.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect())
+    n = sum(c for _, c in counts)
+    k = sample_size(n, fraction, cap)
+    if k == 0:
+        return df.limit(0)
     taken = 0
     threshold = None
-    for row in counts:
-        if taken + row["_n"] >= k:
-            threshold = row["_b"]
+    for b, c in counts:
+        if taken + c >= k:
+            threshold = b
             break
-        taken += row["_n"]
+        taken += c
     below = hashed.filter(bucket < F.lit(threshold))
     edge = hashed.filter(bucket == F.lit(threshold)).orderBy("_h", key).limit(k - taken)
     return below.unionByName(edge).drop("_h")
