@@ -98,21 +98,23 @@ FLOW_EDGE_ORDER = [("Users", "Shops"), ("Users", "Active"), ("Users", "Deleted")
 def flow_nodes(edges: DataFrame) -> DataFrame:
     """Number labels from 0 by first appearance and add index columns to each edge.
 
-    Edges are read in the fixed dashboard order, source before target. The
-    numbering window runs over at most ten label positions.
+    Edges are read in the fixed dashboard order, source before target. There are
+    at most five edges, so they are gathered into one ordered array (a bounded,
+    single-row aggregate); ``array_distinct`` keeps first appearances in order and
+    gives the numbering, and the edges are exploded back out. The edges are
+    computed once.
     """
     order = F.lit(len(FLOW_EDGE_ORDER))
     for i, (s, t) in reversed(list(enumerate(FLOW_EDGE_ORDER))):
         order = F.when((F.col("source") == s) & (F.col("target") == t), F.lit(i)).otherwise(order)
-    ordered = edges.withColumn("_edge", order)
-    positions = (ordered.select("_edge", F.posexplode(F.array("source", "target")).alias("_side", "label"))
-                 .groupBy("label").agg(F.min(F.col("_edge") * 2 + F.col("_side")).alias("_first")))
-    index = positions.select(
-        "label", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias("idx"))
-    src = index.select(F.col("label").alias("source"), F.col("idx").alias("source_index"))
-    tgt = index.select(F.col("label").alias("target"), F.col("idx").alias("target_index"))
-    return (ordered.join(F.broadcast(src), "source").join(F.broadcast(tgt), "target")
-            .select("source", "target", "source_index", "target_index", "value"))
+    gathered = edges.agg(F.sort_array(F.collect_list(
+        F.struct(order.alias("k"), "source", "target", "value"))).alias("e"))
+    labels = F.array_distinct(F.flatten(F.transform("e", lambda x: F.array(x["source"], x["target"]))))
+    return (gathered.select(labels.alias("labels"), F.explode("e").alias("x"))
+            .select(F.col("x.source").alias("source"), F.col("x.target").alias("target"),
+                    (F.array_position("labels", F.col("x.source")) - 1).cast("int").alias("source_index"),
+                    (F.array_position("labels", F.col("x.target")) - 1).cast("int").alias("target_index"),
+                    F.col("x.value").alias("value")))
 
 
 # Identity repair and registries ----------------------------------------------------------------

@@ -28,13 +28,14 @@ def order_total_paid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_order_status(spark: SparkSession, root: str) -> DataFrame:
-    return orders.apply_order_status(table(spark, root, "shop_orders"), clean_event_log(spark, root))
+    changes = clean_event_log(spark, root, list(orders.ORDER_CHANGE_STATUS))
+    return orders.apply_order_status(table(spark, root, "shop_orders"), changes)
 
 
 def apply_payment_outcomes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Apply gateway outcomes to order payments and land one event per applied outcome."""
-    applied, emitted = orders.apply_payment_outcomes(table(spark, root, "shop_order_payments"),
-                                                     clean_event_log(spark, root))
+    outcomes = clean_event_log(spark, root, ["PAYMENT_SUCCEEDED", "PAYMENT_FAILED"])
+    applied, emitted = orders.apply_payment_outcomes(table(spark, root, "shop_order_payments"), outcomes)
     append_partitioned(emitted, f"{work_dir(spark, 'apply_payment_outcomes', out_dir)}/payment_events")
     return applied
 
@@ -130,14 +131,15 @@ def review_helpfulness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_review_status(spark: SparkSession, root: str) -> DataFrame:
-    return reviews.apply_review_status(table(spark, root, "shop_reviews"), clean_event_log(spark, root))
+    changes = clean_event_log(spark, root, ["REVIEW_STATUS_CHANGED"])
+    return reviews.apply_review_status(table(spark, root, "shop_reviews"), changes)
 
 
 def review_votes_from_events(spark: SparkSession, root: str) -> DataFrame:
     """Votes recorded in the event log as REVIEW_VOTE_ADDED events."""
     from tallyline.functions.json import parse_payload, payload_id
     p = parse_payload("event_metadata")
-    return (clean_event_log(spark, root).filter(F.col("event_type") == "REVIEW_VOTE_ADDED")
+    return (clean_event_log(spark, root, ["REVIEW_VOTE_ADDED"])
             .select(payload_id(p, "review_id").alias("review_id"),
                     p.getItem("is_helpful").try_cast("boolean").alias("is_helpful"))
             .filter(F.col("review_id").isNotNull() & F.col("is_helpful").isNotNull()))

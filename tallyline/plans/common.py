@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators.events import accepted_events
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyline.operators.events import accepted_events, stored_names
 from tallyline.session import apply_recommended_conf
 from tallyline.sources.tables import read_table
 
@@ -32,9 +35,21 @@ def raw_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "global_events")
 
 
-def clean_event_log(spark: SparkSession, root: str) -> DataFrame:
-    """The accepted, relabelled, de-duplicated event log."""
-    return accepted_events(raw_events(spark, root))
+def clean_event_log(spark: SparkSession, root: str, types=None, where: Column | None = None) -> DataFrame:
+    """The accepted, relabelled, de-duplicated event log, or the slice of it a job needs.
+
+    ``types`` (canonical names) and ``where`` (a condition on columns that cleaning
+    leaves unchanged: ids, times, payload) are applied to the raw rows, before the
+    de-duplicating shuffle. Relabelling maps stored names one-to-one and copies of
+    an event are identical, so filtering first gives the same rows, while the type
+    and time predicates reach the Parquet scan and only the slice is shuffled.
+    """
+    raw = raw_events(spark, root)
+    if types:
+        raw = raw.filter(F.col("event_type").isin(stored_names(types)))
+    if where is not None:
+        raw = raw.filter(where)
+    return accepted_events(raw)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

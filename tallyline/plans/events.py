@@ -14,7 +14,11 @@ from tallyline.operators.sampling import shuffle_rows as shuffle
 from tallyline.plans.common import (
     PERIOD_FIRST_INSTANT, PERIOD_LAST_INSTANT, clean_event_log, raw_events, table,
 )
-from tallyline.schemas import CLEAN_EVENT_COLUMNS
+from tallyline.schemas import (
+    CLEAN_EVENT_COLUMNS, ERROR_EVENT_TYPES, ROLLUP_EVENT_TYPES, SECURITY_EVENT_TYPES,
+    SYSTEM_HEALTH_EVENT_TYPES,
+)
+from tallyline.sources.tables import time_filter
 from tallyline.session import work_dir
 from tallyline.sources.sinks import read_partitioned, spread_by
 
@@ -23,6 +27,9 @@ CLEAN_EVENT_SCHEMA = ("event_id STRING, event_time TIMESTAMP, event_type STRING,
                       "caller_entity_id BIGINT, user_id BIGINT, extra_data STRING, partition_key STRING, "
                       "event_date DATE")
 
+#: Account and shop creations and deletions, the input of the lifecycle checks.
+LIFECYCLE_TYPES = ["ACCOUNT_CREATED", "ACCOUNT_DELETED", "SHOP_CREATED", "SHOP_DELETED"]
+
 #: Offset page of the shipped paging job.
 PAGE_SKIP = 1000
 PAGE_LIMIT = 10
@@ -61,16 +68,18 @@ def event_series_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def event_stats(spark: SparkSession, root: str, start=PERIOD_FIRST_INSTANT,
                 end=PERIOD_LAST_INSTANT) -> DataFrame:
-    return ev.event_stats(clean_event_log(spark, root), start, end)
+    return ev.event_stats(clean_event_log(spark, root, where=time_filter(F.col("event_time"), start, end)),
+                          start, end)
 
 
 def system_health_stats(spark: SparkSession, root: str, start=PERIOD_FIRST_INSTANT,
                         end=PERIOD_LAST_INSTANT) -> DataFrame:
-    return ev.system_health_stats(clean_event_log(spark, root), start, end)
+    events = clean_event_log(spark, root, SYSTEM_HEALTH_EVENT_TYPES, time_filter(F.col("event_time"), start, end))
+    return ev.system_health_stats(events, start, end)
 
 
 def rollup_status(spark: SparkSession, root: str) -> DataFrame:
-    return ev.rollup_status(clean_event_log(spark, root))
+    return ev.rollup_status(clean_event_log(spark, root, ROLLUP_EVENT_TYPES))
 
 
 def page_events(spark: SparkSession, root: str, skip: int = PAGE_SKIP, limit: int = PAGE_LIMIT) -> DataFrame:
@@ -87,44 +96,47 @@ def _top_value(df: DataFrame, col) -> object:
 
 def event_by_id(spark: SparkSession, root: str, event_id: str | None = None) -> DataFrame:
     """Point lookup; without an id, looks up the earliest event of the log."""
-    events = clean_event_log(spark, root)
     if event_id is None:
-        first = events.agg(F.min(F.struct("event_time", "event_id")).alias("m")).first().m
+        first = clean_event_log(spark, root).agg(F.min(F.struct("event_time", "event_id")).alias("m")).first().m
         event_id = None if first is None else first.event_id
-    return ev.event_by_id(events, event_id)
+    return ev.event_by_id(clean_event_log(spark, root, where=F.col("event_id") == F.lit(str(event_id))), event_id)
 
 
 def user_events(spark: SparkSession, root: str, user_id=None, types=None, start=None, end=None) -> DataFrame:
     """A user's timeline; without an id, the user holding the most events."""
-    events = clean_event_log(spark, root)
     if user_id is None:
-        user_id = _top_value(events, F.col("user_id"))
+        user_id = _top_value(clean_event_log(spark, root), F.col("user_id"))
+    events = clean_event_log(spark, root, types, F.col("user_id") == F.lit(user_id))
     return ev.user_events(events, user_id, types, start, end)
 
 
 def shop_events(spark: SparkSession, root: str, shop_id=None, types=None, start=None, end=None) -> DataFrame:
     """A shop's timeline; without an id, the shop named in the most payloads."""
-    events = clean_event_log(spark, root)
     if shop_id is None:
-        shop_id = _top_value(events, payload("event_metadata", "shop_id").try_cast("bigint"))
+        shop_id = _top_value(clean_event_log(spark, root), payload("event_metadata", "shop_id").try_cast("bigint"))
+    events = clean_event_log(spark, root, types, payload("event_metadata", "shop_id") == F.lit(str(shop_id)))
     return ev.shop_events(events, shop_id, types, start, end)
 
 
 def product_events(spark: SparkSession, root: str, product_id=None, types=None, start=None,
                    end=None) -> DataFrame:
     """A product's timeline; without an id, the product named in the most payloads."""
-    events = clean_event_log(spark, root)
     if product_id is None:
-        product_id = _top_value(events, payload("event_metadata", "product_id").try_cast("bigint"))
+        product_id = _top_value(clean_event_log(spark, root),
+                                payload("event_metadata", "product_id").try_cast("bigint"))
+    events = clean_event_log(spark, root, types,
+                             payload("event_metadata", "product_id") == F.lit(str(product_id)))
     return ev.product_events(events, product_id, types, start, end)
 
 
 def error_events(spark: SparkSession, root: str, types=None, start=None, end=None) -> DataFrame:
-    return ev.error_events(clean_event_log(spark, root), types, start, end)
+    events = clean_event_log(spark, root, ERROR_EVENT_TYPES, time_filter(F.col("event_time"), start, end))
+    return ev.error_events(events, types, start, end)
 
 
 def security_events(spark: SparkSession, root: str, user_id=None, start=None, end=None) -> DataFrame:
-    return ev.security_events(clean_event_log(spark, root), user_id, start, end)
+    events = clean_event_log(spark, root, SECURITY_EVENT_TYPES, time_filter(F.col("event_time"), start, end))
+    return ev.security_events(events, user_id, start, end)
 
 
 def resolve_identities(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +144,7 @@ def resolve_identities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_account_creation(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.first_account_creation(clean_event_log(spark, root))
+    return lifecycle.first_account_creation(clean_event_log(spark, root, ["ACCOUNT_CREATED"]))
 
 
 def entity_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -140,11 +152,11 @@ def entity_registry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lifecycle_violations(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.lifecycle_violations(clean_event_log(spark, root))
+    return lifecycle.lifecycle_violations(clean_event_log(spark, root, LIFECYCLE_TYPES))
 
 
 def cascade_deactivation(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.cascade_deactivation(clean_event_log(spark, root))
+    return lifecycle.cascade_deactivation(clean_event_log(spark, root, LIFECYCLE_TYPES))
 
 
 def sample_exact(spark: SparkSession, root: str, fraction=SAMPLE_FRACTION, cap=SAMPLE_CAP,
