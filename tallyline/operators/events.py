@@ -236,3 +236,41 @@ def event_series_by_type(daily: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("event_date", "count"))).alias("_s"))
             .select("event_type", F.col("_s.event_date").alias("dates"),
                     F.col("_s.count").alias("counts")))
+
+
+# Shapes shared by the reports ------------------------------------------------------------------
+
+def union_aligned(*frames: DataFrame) -> DataFrame:
+    """``UNION ALL`` by column name, padding columns a frame lacks with NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def by_time(df: DataFrame, descending: bool = False, time_col: str = "event_time",
+            tie_col: str | None = None) -> DataFrame:
+    """Series ascend (NULLs last) and timelines descend (NULLs first), as a
+    relational database orders them by default; ``tie_col`` breaks ties."""
+    order = [F.col(time_col).desc_nulls_first() if descending else F.col(time_col).asc_nulls_last()]
+    if tie_col:
+        order.append(F.col(tie_col).desc() if descending else F.col(tie_col).asc())
+    return df.orderBy(*order)
+
+
+def first_per_id(df: DataFrame, key: str, order_cols: Sequence[str]) -> DataFrame:
+    """Rows with a non-null ``key``, the first per key in ``order_cols`` order.
+
+    A ``min`` over a struct of the order columns and the row, so partial
+    aggregation keeps one row per key and map task even for a hot key.
+    """
+    others = [c for c in df.columns if c not in (key, *order_cols)]
+    packed = F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in others])
+    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(packed).alias("_m"))
+            .select(key, *[F.col(f"_m.{c}").alias(c) for c in (*order_cols, *others)]))
+
+
+def series_by_key(df: DataFrame, key: str, x: str, y: str) -> DataFrame:
+    """One row per ``key`` with its ``x`` values ascending and the matching ``y`` values."""
+    return (df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(x, y))).alias("_s"))
+            .select(key, F.col(f"_s.{x}").alias(f"{x}s"), F.col(f"_s.{y}").alias(f"{y}s")))

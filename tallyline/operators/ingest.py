@@ -111,3 +111,25 @@ def attach_children(parents: DataFrame, requests: DataFrame, parent_key: str, ch
     accepted = kept.join(p, child_key)
     rejected = kept.join(p, child_key, "left_anti").withColumn("reject_reason", F.lit("unknown parent"))
     return accepted, rejected
+
+
+def ingest_invoices(requests: DataFrame, now) -> tuple[DataFrame, DataFrame]:
+    """``(user_id, shop_id, invoice_amount, event_time)`` requests become invoice rows.
+
+    The invoice id is derived from the request, so a replayed request lands the
+    same invoice; the partition key is the UTC date of ``event_time``. Requests
+    without a user, a shop or a non-negative amount, or with an unreadable time,
+    are rejected with a reason.
+    """
+    stamped = _stamp(requests, now)
+    reason = (F.when(F.col("user_id").isNull(), F.lit("missing user_id"))
+              .when(F.col("shop_id").isNull(), F.lit("missing shop_id"))
+              .when(F.col("invoice_amount").isNull() | (F.col("invoice_amount") < 0), F.lit("invalid amount"))
+              .when(~F.col("_time_ok"), F.lit("invalid event_time")))
+    ok, bad = _split(stamped, reason)
+    invoices = ok.select(
+        _positive_id(F.lit("invoice"), "user_id", "shop_id", "invoice_amount", "_time").alias("invoice_id"),
+        "user_id", "shop_id", F.col("invoice_amount").cast("double").alias("invoice_amount"),
+        F.col("_time").alias("event_time"),
+        F.date_format(F.col("_time"), "yyyy-MM-dd").alias("partition_key"))
+    return invoices, bad.drop("_time", "_time_ok")

@@ -423,3 +423,15 @@ def business_kpis_daily(orders: DataFrame, order_payments: DataFrame, invoice_pa
         F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
         F.when(F.col("_value") != 0, F.coalesce(F.col("_cogs"), F.lit(0.0)) / F.col("_value"))
         .cast("double").alias("inventory_turnover"))
+
+
+def metrics_between(tables: dict[str, DataFrame], key: str, entity_id, grain: str = "daily",
+                    start=None, end=None) -> DataFrame:
+    """One entity's rows of a metric table, daily or (for any other grain) hourly,
+    with buckets inside the inclusive bounds."""
+    df = tables["daily" if grain == "daily" else "hourly"].filter(F.col(key) == F.lit(entity_id))
+    if start is not None:
+        df = df.filter(F.col("bucket") >= F.lit(str(start)).cast("timestamp"))
+    if end is not None:
+        df = df.filter(F.col("bucket") <= F.lit(str(end)).cast("timestamp"))
+    return df

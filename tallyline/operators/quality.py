@@ -37,13 +37,19 @@ UNIQUE_KEYS = [
 
 
 def orphans(tables: dict[str, DataFrame], relationships=FOREIGN_KEYS) -> DataFrame:
-    """Per relationship, child rows whose non-null key matches no parent key."""
+    """Per relationship, child rows whose non-null key matches no parent key.
+
+    Child keys are counted first (partial aggregation collapses a hot key on the
+    map side), so the anti-join sees one row per distinct key, never a skewed key's
+    every row.
+    """
     out = None
     for child, ccol, parent, pcol in relationships:
         keys = tables[parent].select(F.col(pcol).alias("_k")).distinct()
-        missing = (tables[child].filter(F.col(ccol).isNotNull()).select(F.col(ccol).alias("_k"))
-                   .join(keys, "_k", "left_anti"))
-        row = missing.agg(F.count(F.lit(1)).cast("bigint").alias("orphans")).select(
+        per_key = (tables[child].filter(F.col(ccol).isNotNull())
+                   .groupBy(F.col(ccol).alias("_k")).agg(F.count(F.lit(1)).alias("_n")))
+        missing = per_key.join(keys, "_k", "left_anti")
+        row = missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphans")).select(
             F.lit(f"{child}.{ccol}").alias("child"), F.lit(f"{parent}.{pcol}").alias("parent"), "orphans")
         out = row if out is None else out.unionByName(row)
     return out

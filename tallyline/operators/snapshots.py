@@ -143,6 +143,48 @@ def shop_snapshots(events: DataFrame, first_day=None, last_day=None,
     return out.select(*SHOP_SNAPSHOT_COLUMNS)
 
 
+def _fold_one_day(facts: DataFrame, previous: DataFrame | None, day, keys: Sequence[str],
+                  with_name: bool) -> DataFrame:
+    """The previous snapshot's rows plus the day's facts, folded per pair with ``max``."""
+    day_lit = F.lit(str(day)).cast("date")
+    todays = facts.filter(F.col("day") == day_lit)
+    parts = [todays.select(*keys, *(["shop_name"] if with_name else []), "created", "deleted", "event_time")]
+    if previous is not None:
+        parts.append(previous.select(*keys, *(["shop_name"] if with_name else []),
+                                     F.col("created_time").alias("created"),
+                                     F.col("deactivated_time").alias("deleted"), "event_time"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return (latest_state(rows, keys, with_name)
+            .withColumn("snapshot_date", day_lit)
+            .withColumn("partition_key", F.date_format(day_lit, "yyyy-MM-dd")))
+
+
+def user_snapshot(events: DataFrame, previous: DataFrame | None, day,
+                  closing_types: Sequence[str] = ("ACCOUNT_DELETED",)) -> DataFrame:
+    """One day's user snapshot: yesterday's snapshot plus the day's creations and
+    deletions (and any listed closing type), folded per ``(id, email)``. Rows with a
+    NULL id or email are dropped; deactivation, once set, stays."""
+    return _fold_one_day(user_facts(events, closing_types), previous, day, USER_KEYS, False).select(
+        *USER_SNAPSHOT_COLUMNS)
+
+
+def shop_snapshot(events: DataFrame, previous: DataFrame | None, day) -> DataFrame:
+    """One day's shop snapshot folded per ``(id, shop_owner_id)``; the name is the greatest."""
+    return _fold_one_day(shop_facts(events), previous, day, SHOP_KEYS, True).select(*SHOP_SNAPSHOT_COLUMNS)
+
+
+def backfill_snapshots(events: DataFrame, entity: str, start=None, end=None,
+                       seed: DataFrame | None = None) -> DataFrame:
+    """Snapshots of ``entity`` (``user`` or ``shop``) for every day of a range, each
+    bound defaulting to the first or last event date; ``seed`` is the snapshot of
+    the day before ``start``. Equals running the one-day fold day after day."""
+    if entity == "user":
+        return user_snapshots(events, start, end, seed=seed)
+    if entity == "shop":
+        return shop_snapshots(events, start, end, seed=seed)
+    raise ValueError(f"unknown entity {entity!r}")
+
+
 def latest_state(facts: DataFrame, keys: Sequence[str], with_name: bool = False) -> DataFrame:
     """The fold over all facts: the snapshot of the log's last day, without expanding."""
     aggs = [F.max("created").alias("created_time"), F.max("deleted").alias("deactivated_time"),

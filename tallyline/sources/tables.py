@@ -60,3 +60,32 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+def run_sql(spark: SparkSession, root: str, text: str, args: dict | None = None,
+            tables: list[str] | None = None) -> DataFrame:
+    """Run ad-hoc Spark SQL over the tables under ``root``, each registered as a
+    temporary view under its name; ``args`` binds named parameters (``:name``)."""
+    for name in tables or list(TABLE_SCHEMAS):
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return spark.sql(text, args=args) if args else spark.sql(text)
+
+
+def read_database(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                  split_column: str | None = None, lower=None, upper=None,
+                  partitions: int = 64) -> DataFrame:
+    """Read a table from a relational database over JDBC.
+
+    With ``split_column`` and its bounds the read runs as ``partitions`` parallel
+    range queries; without them a single connection reads the whole table, which
+    only suits small tables. The database's driver must be on the classpath.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if split_column is not None:
+        if lower is None or upper is None:
+            raise ValueError("a split column needs lower and upper bounds")
+        reader = (reader.option("partitionColumn", split_column).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(partitions)))
+    return reader.load()
