@@ -9,7 +9,7 @@ from tallyline.operators import billing
 from tallyline.operators import snapshots as snap
 from tallyline.plans.common import AS_OF, raw_events, table
 from tallyline.session import work_dir
-from tallyline.sources.sinks import read_partitioned, write_partitioned
+from tallyline.sources.sinks import read_partitioned, replace_day, write_partitioned
 
 #: Instant of the shipped point-in-time state report.
 STATE_INSTANT = "2025-02-15 12:00:00"
@@ -107,3 +107,34 @@ def journey_stages(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     paying = payments.filter(F.col("status") == "COMPLETED").select("user_id")
     return snap.journey_stages(snap.last_day_users(events), snap.last_day_shops(events),
                                overdue, paying)
+
+
+#: Day of the shipped incremental snapshot job.
+SNAPSHOT_DAY = "2025-02-01"
+
+
+def user_snapshot_day(spark: SparkSession, root: str, day=SNAPSHOT_DAY, previous: DataFrame | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """The daily job: fold one day's account events into the previous day's snapshot
+    and replace that day's partition, so a rerun of the day changes nothing.
+
+    ``previous`` is the stored snapshot of the day before; without it, it is
+    rebuilt from the log (the fold up to the day before).
+    """
+    from datetime import date, timedelta
+
+    events = raw_events(spark, root)
+    the_day = date.fromisoformat(str(day))
+    if previous is None:
+        lo, _ = snap.log_bounds(events)
+        before = the_day - timedelta(days=1)
+        previous = (snap.user_snapshots(events, lo, before) if lo is not None and lo <= before
+                    else None)
+        if previous is not None:
+            previous = previous.filter(F.col("snapshot_date") == F.lit(str(before)).cast("date"))
+    today = snap.user_snapshot(events, previous, the_day)
+    path = work_dir(spark, "user_snapshot_day", out_dir)
+    replace_day(today, path, the_day)
+    return (spark.read.schema(snap.USER_SNAPSHOT_SCHEMA).parquet(path)
+            .filter(F.col("snapshot_date") == F.lit(str(the_day)).cast("date"))
+            .select(*snap.USER_SNAPSHOT_COLUMNS))
