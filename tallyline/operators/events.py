@@ -50,23 +50,40 @@ def reject_reason(events: DataFrame) -> DataFrame:
          .when(bad_payload, F.lit("payload is not a JSON object")))
 
 
-def clean_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_events(raw: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split raw events into ``(accepted, rejected)``.
 
     Accepted rows have canonical types, ``event_date`` (UTC) and
-    ``partition_key`` (``yyyy-MM-ddTHH:00:00``), one row per ``event_id``.
-    Rejected rows keep their input columns and gain ``reject_reason``; accepted
-    rows before de-duplication plus rejected rows are exactly the input.
+    ``partition_key`` (``yyyy-MM-ddTHH:00:00``), one row per ``event_id`` (with
+    ``dedup=False`` the copies stay, for a caller that removes them within its
+    own shuffle). Rejected rows keep their input columns and gain
+    ``reject_reason``; accepted rows before de-duplication plus rejected rows are
+    exactly the input.
     """
     checked = reject_reason(raw)
     rejected = checked.filter(F.col("reject_reason").isNotNull())
     accepted = (
         relabel(checked.filter(F.col("reject_reason").isNull()).drop("reject_reason"))
         .withColumn("event_date", F.to_date("event_time"))
-        .withColumn("partition_key", partition_key("event_time", "hour"))
-        .dropDuplicates(["event_id"])
-        .select(*CLEAN_EVENT_COLUMNS))
-    return accepted, rejected
+        .withColumn("partition_key", partition_key("event_time", "hour")))
+    if dedup:
+        accepted = accepted.dropDuplicates(["event_id"])
+    return accepted.select(*CLEAN_EVENT_COLUMNS), rejected
+
+
+def dedup_for_write(accepted: DataFrame) -> DataFrame:
+    """Drop repeated event ids and lay rows out for a write partitioned by
+    ``event_date``, in one shuffle.
+
+    Copies of an event share its time, hence its date and its salt (a hash of the
+    id), so grouping on ``(event_date, salt, event_id)`` right after shuffling on
+    ``(event_date, salt)`` needs no second exchange, and a busy day still spreads
+    over as many tasks as there are salts.
+    """
+    salts = int(accepted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = accepted.withColumn("_salt", F.pmod(F.xxhash64("event_id"), F.lit(salts)))
+    return (salted.repartition("event_date", "_salt")
+            .dropDuplicates(["event_date", "_salt", "event_id"]).drop("_salt"))
 
 
 def accepted_events(raw: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyline.schemas import (
 )
 from tallyline.sources.tables import time_filter
 from tallyline.session import work_dir
-from tallyline.sources.sinks import read_partitioned, spread_by
+from tallyline.sources.sinks import read_partitioned
 
 #: Schema of the landed event table (partition column last, as Parquet folders give it).
 CLEAN_EVENT_SCHEMA = ("event_id STRING, event_time TIMESTAMP, event_type STRING, event_metadata STRING, "
@@ -46,9 +46,9 @@ def event_ingest(spark: SparkSession, root: str, out_dir: str | None = None) ->
     overwrite of a fresh run folder, so a rerun (or a retry after a lost
     executor) never doubles events.
     """
-    accepted, rejected = ev.clean_events(raw_events(spark, root))
+    accepted, rejected = ev.clean_events(raw_events(spark, root), dedup=False)
     path = work_dir(spark, "event_ingest", out_dir)
-    (spread_by(accepted, "event_date", "event_id").write.mode("overwrite")
+    (ev.dedup_for_write(accepted).write.mode("overwrite")
      .partitionBy("event_date").parquet(f"{path}/events"))
     rejected.write.mode("overwrite").parquet(f"{path}/rejected")
     return read_partitioned(spark, f"{path}/events", CLEAN_EVENT_SCHEMA).select(*CLEAN_EVENT_COLUMNS)
