@@ -111,7 +111,7 @@ def assign_invoice_numbers(new: DataFrame, existing: DataFrame) -> DataFrame:
     """Number new invoices per issue month, continuing from the month's highest existing
     sequence (compared as numbers), in ``(issue_date, invoice_id)`` order.
 
-    Numbering runs within (month, day) with per-day offsets, so a busy month is
+    Numbering runs within (month, hour) with per-hour offsets, so a busy month is
     never sorted in one task.
     """
     highest = (existing.select(invoice_month("invoice_number").alias("month"),
@@ -119,7 +119,7 @@ def assign_invoice_numbers(new: DataFrame, existing: DataFrame) -> DataFrame:
                .filter(F.col("month").isNotNull())
                .groupBy("month").agg(F.max("_seq").alias("_base")))
     monthly = new.withColumn("month", F.date_format("issue_date", "yyyyMM"))
-    ranked = bucketed_row_number(monthly, ["issue_date", "invoice_id"], F.to_date("issue_date"),
+    ranked = bucketed_row_number(monthly, ["issue_date", "invoice_id"], F.date_trunc("hour", "issue_date"),
                                  partition_cols=["month"], out="_n")
     return (ranked.join(highest, "month", "left")
             .select("invoice_id",

@@ -19,14 +19,14 @@ def stock_ledger(products: DataFrame, logs: DataFrame) -> DataFrame:
     before/after quantities are ignored and stock may go negative. The status
     left by a movement is OUT_OF_STOCK at or below 0; otherwise ACTIVE when the
     product started OUT_OF_STOCK or has been at or below 0 before; otherwise the
-    starting status. Running sums are built per product and day, then offset.
+    starting status. Running sums are built per product and hour, then offset.
     """
     start = products.select(F.col("id").alias("product_id"), F.col("stock_quantity").alias("_start"),
                             F.col("status").alias("_start_status"),
                             F.col("shop_id").alias("product_shop_id"))
     moves = logs.join(start, "product_id")
     run = bucketed_running_sum(moves, F.col("quantity_change").cast("bigint"), ["event_time", "id"],
-                               F.to_date("event_time"), ["product_id"], out="_run", min_out="_low")
+                               F.date_trunc("hour", "event_time"), ["product_id"], out="_run", min_out="_low")
     after = (F.col("_start") + F.col("_run")).cast("bigint")
     lowest = F.col("_start") + F.col("_low")
     status = (F.when(after <= 0, F.lit("OUT_OF_STOCK"))

@@ -223,8 +223,20 @@ def shop_metrics(orders: DataFrame, items: DataFrame, order_payments: DataFrame,
         F.sum("u_n").alias("promotions_used_count"))
 
     # Closing stock state: initial state plus the running sum of per-bucket deltas.
-    per_bucket = deltas.groupBy("k", "bucket").agg(
-        F.sum("d_low").alias("_dl"), F.sum("d_out").alias("_do"), F.sum("d_value").alias("_dv"))
+    # Active promotions ride on the same running sum: an ACTIVE promotion is live in
+    # bucket b exactly when trunc(valid_from) <= b <= trunc(valid_until), so it adds
+    # +1 at its first bucket and -1 after its last, with no promotion-bucket pairs.
+    step = F.expr(f"INTERVAL 1 {unit.upper()}")
+    active = (promotions.filter((F.col("status") == "ACTIVE") & F.col("valid_from").isNotNull()
+                                & F.col("valid_until").isNotNull() & (F.col("valid_from") <= F.col("valid_until")))
+              .select(F.col("shop_id").alias("k"), "valid_from", "valid_until"))
+    promo_deltas = (active.select("k", _bucket("valid_from", unit).alias("bucket"), F.lit(1).alias("d_promo"))
+                    .unionByName(active.select("k", (_bucket("valid_until", unit) + step).alias("bucket"),
+                                               F.lit(-1).alias("d_promo"))))
+    per_bucket = (deltas.unionByName(promo_deltas, allowMissingColumns=True)
+                  .groupBy("k", "bucket").agg(
+                      F.sum("d_low").alias("_dl"), F.sum("d_out").alias("_do"), F.sum("d_value").alias("_dv"),
+                      F.sum("d_promo").alias("_dp")))
     rows = agg.select("k", "bucket").join(per_bucket, ["k", "bucket"], "full")
     upto = Window.partitionBy("k").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     init = initial_stock_state(products).withColumnRenamed("shop_id", "k")
@@ -233,16 +245,10 @@ def shop_metrics(orders: DataFrame, items: DataFrame, order_payments: DataFrame,
                        (F.coalesce("i_low", F.lit(0)) + F.coalesce(F.sum("_dl").over(upto), F.lit(0))).alias("_low"),
                        (F.coalesce("i_out", F.lit(0)) + F.coalesce(F.sum("_do").over(upto), F.lit(0))).alias("_out"),
                        (F.coalesce("i_value", F.lit(0.0)) + F.coalesce(F.sum("_dv").over(upto), F.lit(0.0)))
-                       .alias("_value")))
-
-    end = F.col("bucket") + F.expr(f"INTERVAL 1 {unit.upper()}")
-    active = (promotions.filter(F.col("status") == "ACTIVE")
-              .select(F.col("shop_id").alias("k"), "valid_from", "valid_until"))
-    promo_counts = (agg.select("k", "bucket").join(active, "k")
-                    .filter((F.col("valid_from") < end) & (F.col("valid_until") >= F.col("bucket")))
-                    .groupBy("k", "bucket").agg(F.count(F.lit(1)).alias("_active")))
+                       .alias("_value"),
+                       F.coalesce(F.sum("_dp").over(upto), F.lit(0)).alias("_active")))
 
-    j = agg.join(closing, ["k", "bucket"], "left").join(promo_counts, ["k", "bucket"], "left")
+    j = agg.join(closing, ["k", "bucket"], "left")
     gross = F.coalesce(F.col("_gross"), F.lit(0).cast(MONEY))
     disc = F.coalesce(F.col("_disc"), F.lit(0).cast(MONEY))
     refund = F.coalesce(F.col("_refund"), F.lit(0).cast(MONEY))

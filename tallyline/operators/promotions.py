@@ -46,7 +46,7 @@ def promotion_products(promotions: DataFrame, products: DataFrame) -> DataFrame:
 def promotion_eligibility(promotions: DataFrame, usages: DataFrame) -> DataFrame:
     """Per recorded use: earlier uses of the same promotion by the same user, and
     whether the use was within the per-user limit (unknown promotions are not)."""
-    ranked = bucketed_row_number(usages, ["created_time", "id"], F.to_date("created_time"),
+    ranked = bucketed_row_number(usages, ["created_time", "id"], F.date_trunc("hour", "created_time"),
                                  partition_cols=["promotion_id", "user_id"], out="_n")
     limits = promotions.select(F.col("id").alias("promotion_id"), "usage_limit_per_user",
                                F.lit(True).alias("_known"))
@@ -66,7 +66,7 @@ def redeem_promotions(promotions: DataFrame, attempts: DataFrame) -> DataFrame:
     Rejected attempts use up nothing. Ranking the valid attempts per user, then
     ranking the survivors per promotion, equals the sequential replay, because
     once the total limit stops an attempt it stops every later one. Both ranks
-    and the running count are built per day and offset, so a promotion taking
+    and the running count are built per hour and offset, so a promotion taking
     most uses never lands in a single task.
     """
     promo = promotions.select(
@@ -78,14 +78,14 @@ def redeem_promotions(promotions: DataFrame, attempts: DataFrame) -> DataFrame:
              & (F.col("valid_from") <= F.col("created_time"))
              & (F.col("created_time") <= F.col("valid_until")))
     a = a.withColumn("_valid", F.coalesce(valid, F.lit(False)))
-    day = F.to_date("created_time")
+    hour = F.date_trunc("hour", "created_time")
 
     candidates = a.filter("_valid")
-    per_user = bucketed_row_number(candidates, ["created_time", "id"], day,
+    per_user = bucketed_row_number(candidates, ["created_time", "id"], hour,
                                    partition_cols=["promotion_id", "user_id"], out="_user_rank")
     within_user = per_user.filter(_unlimited("usage_limit_per_user")
                                   | (F.col("_user_rank") <= F.col("usage_limit_per_user")))
-    per_promo = bucketed_row_number(within_user, ["created_time", "id"], day,
+    per_promo = bucketed_row_number(within_user, ["created_time", "id"], hour,
                                     partition_cols=["promotion_id"], out="_promo_rank")
     accepted = per_promo.filter(
         _unlimited("usage_limit_total")
@@ -95,7 +95,7 @@ def redeem_promotions(promotions: DataFrame, attempts: DataFrame) -> DataFrame:
     marked = a.join(accepted, "id", "left").withColumn(
         "accepted", F.coalesce(F.col("accepted"), F.lit(False)))
     counted = bucketed_running_sum(marked, F.col("accepted").cast("bigint"), ["created_time", "id"],
-                                   day, ["promotion_id"], out="_accepted_so_far")
+                                   hour, ["promotion_id"], out="_accepted_so_far")
     return counted.select(
         F.col("id").alias("usage_id"), "promotion_id", "accepted",
         F.when(F.col("_known"), F.col("current_usage_count") + F.col("_accepted_so_far"))
