@@ -56,3 +56,20 @@ def stream_status_counts(spark: SparkSession, root: str, out_dir: str | None = N
     path = work_dir(spark, "stream_status_counts", out_dir)
     jobs.start_status_counts(stream_table(spark, root, "request_response_logs"), path).awaitTermination()
     return jobs.read_status_counts(spark, path)
+
+
+def stream_request_rate(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Sliding five-minute request rates per endpoint and overall, kept current from the request stream."""
+    prepare(spark)
+    path = work_dir(spark, "stream_request_rate", out_dir)
+    jobs.start_request_rates(stream_table(spark, root, "request_response_logs"), path).awaitTermination()
+    return jobs.read_request_rates(spark, path)
+
+
+def stream_error_rate(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Sliding five-minute server-error rates, kept current from the request stream."""
+    prepare(spark)
+    path = work_dir(spark, "stream_error_rate", out_dir)
+    jobs.start_request_rates(stream_table(spark, root, "request_response_logs"), path,
+                             errors_only=True).awaitTermination()
+    return jobs.read_request_rates(spark, path).select("window_start", "rate")

@@ -210,3 +210,44 @@ def read_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     partials = spark.read.schema(COUNT_SCHEMA).parquet(f"{out_dir}/partials")
     return (partials.groupBy("window_start", "window_end", "status_code")
             .agg(F.sum("count").cast("bigint").alias("count")))
+
+
+# Request rates -----------------------------------------------------------------------------------
+
+RATE_SCHEMA = "window_start TIMESTAMP, endpoint STRING, overall BOOLEAN, n BIGINT, batch_id BIGINT"
+
+
+def start_request_rates(requests: DataFrame, out_dir: str, errors_only: bool = False,
+                        available_now: bool = True):
+    """Sliding five-minute request counts, per endpoint and overall (or server errors
+    only, overall); each batch writes its partial counts to its own folder, so a
+    replayed batch overwrites itself and late rows count in their own windows."""
+    from tallyline.operators.requests import with_endpoint
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col("status_code").between(500, 599)) if errors_only else batch
+        w = F.window("event_time", "5 minutes", "1 minute")
+        df = with_endpoint(rows).select(w.start.alias("window_start"), "endpoint")
+        if errors_only:
+            partial = (df.groupBy("window_start").agg(F.count(F.lit(1)).alias("n"))
+                       .select("window_start", F.lit(None).cast("string").alias("endpoint"),
+                               F.lit(True).alias("overall"), "n"))
+        else:
+            partial = (df.rollup("window_start", "endpoint")
+                       .agg(F.count(F.lit(1)).alias("n"), F.grouping("window_start").alias("_gw"),
+                            F.grouping("endpoint").alias("_ge"))
+                       .filter(F.col("_gw") == 0)
+                       .select("window_start",
+                               F.when(F.col("_ge") == 0, F.col("endpoint")).alias("endpoint"),
+                               (F.col("_ge") == 1).alias("overall"), "n"))
+        (partial.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}"))
+    return _run(requests, handle, f"{out_dir}/_checkpoint", available_now)
+
+
+def read_request_rates(spark: SparkSession, out_dir: str, seconds: int = 300) -> DataFrame:
+    """Requests per second per window (and endpoint): summed partial counts over the window length."""
+    partials = spark.read.schema(RATE_SCHEMA).parquet(f"{out_dir}/partials")
+    return (partials.groupBy("window_start", "endpoint", "overall")
+            .agg((F.sum("n") / F.lit(float(seconds))).alias("rate"))
+            .select("window_start", "endpoint", "rate"))

@@ -123,3 +123,20 @@ def test_stream_status_counts_keep_late_rows(spark, small_root, tmp_path):
     want = _rows(logs.groupBy(F.date_trunc("minute", "event_time").alias("window_start"), "status_code")
                  .agg(F.count(F.lit(1)).alias("count")), ["window_start", "status_code", "count"])
     assert got == want
+
+
+def test_stream_request_rates_equal_batch_across_restart(spark, small_root, tmp_path):
+    from tallyline.operators import requests as req
+    src = tmp_path / "src"
+    files = _split(f"{small_root}/request_response_logs.parquet", tmp_path / "all", 3)
+    src.mkdir()
+    out = str(tmp_path / "out")
+    for batch in (files[1:], files[:1]):
+        for f in batch:
+            (src / f.name).write_bytes(f.read_bytes())
+        stream = stream_folder(spark, str(src), TABLE_SCHEMAS["request_response_logs"], max_files_per_trigger=1)
+        jobs.start_request_rates(stream, out).awaitTermination()
+    cols = ["window_start", "endpoint", "rate"]
+    got = _rows(jobs.read_request_rates(spark, out), cols)
+    want = _rows(req.request_rate(read_table(spark, small_root, "request_response_logs")), cols)
+    assert got == want
