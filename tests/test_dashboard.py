@@ -24,6 +24,7 @@ def _shop(eid, ts, typ, owner, shop):
 
 
 def hand_log(spark):
+    """A made-up lifecycle log: four accounts, two shops, one shop deletion without its owner."""
     d = datetime
     return _events(spark, [
         _acc("e1", d(2024, 1, 1, 9), "ACCOUNT_CREATED", 1),

@@ -53,6 +53,7 @@ def test_event_type_relabelling(spark):
 
 
 def test_payload_parsing(spark):
+    # Made-up payloads for the test, including a deliberately truncated one.
     texts = ['{"user_id": 12, "email": "A@x.io "}', '{"user_id": "12"}', '{"fake_user_id": 7}',
              '{"shop_id": 12, "shop_name": "unterminated', "null", "[1, 2]", None, '{"a": {"b": 1}}']
     df = spark.createDataFrame([(t,) for t in texts], "m string")

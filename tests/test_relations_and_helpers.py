@@ -45,6 +45,7 @@ def test_shop_fold_keeps_greatest_name(spark):
 
 
 def test_children_and_parents(spark):
+    # Made-up accounts for the test.
     users = spark.createDataFrame([(1, "a@x.io"), (2, "b@x.io")], "id long, email string")
     shops = spark.createDataFrame([(10, 1, True), (11, 1, False), (12, 3, True)],
                                   "id long, shop_owner_id long, status boolean")
@@ -75,6 +76,7 @@ def test_within_bounds_is_inclusive_or_half_open(spark):
 
 
 def test_resolve_users_by_email_or_id(spark):
+    # Made-up accounts and addresses for the test.
     users = spark.createDataFrame([(1, "a@x.io"), (2, "b@x.io"), (3, "b@x.io")], "id long, email string")
     idents = spark.createDataFrame([("a@x.io",), ("2",), ("b@x.io",), ("zz@x.io",), ("a@x.io",)],
                                    "identifier string")

@@ -85,6 +85,7 @@ def _loop_fold(events, first, last):
     return sorted(out, key=str)
 
 
+# Made-up account events: random hours, types, ids and addresses (some missing).
 _event = st.tuples(st.integers(0, 6 * 24 - 1), st.sampled_from(["ACCOUNT_CREATED", "ACCOUNT_DELETED"]),
                    st.one_of(st.none(), st.integers(1, 4)), st.sampled_from(["a@x.io", "b@x.io", None]))
 
