@@ -113,28 +113,42 @@ def journey_stages(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 SNAPSHOT_DAY = "2025-02-01"
 
 
-def user_snapshot_day(spark: SparkSession, root: str, day=SNAPSHOT_DAY, previous: DataFrame | None = None,
-                      out_dir: str | None = None) -> DataFrame:
-    """The daily job: fold one day's account events into the previous day's snapshot
-    and replace that day's partition, so a rerun of the day changes nothing.
-
-    ``previous`` is the stored snapshot of the day before; without it, it is
-    rebuilt from the log (the fold up to the day before).
-    """
+def _snapshot_day(spark: SparkSession, root: str, entity: str, day, previous: DataFrame | None,
+                  out_dir: str | None) -> DataFrame:
     from datetime import date, timedelta
 
+    fold_day = snap.user_snapshot if entity == "user" else snap.shop_snapshot
+    schema = snap.USER_SNAPSHOT_SCHEMA if entity == "user" else snap.SHOP_SNAPSHOT_SCHEMA
+    columns = snap.USER_SNAPSHOT_COLUMNS if entity == "user" else snap.SHOP_SNAPSHOT_COLUMNS
     events = raw_events(spark, root)
     the_day = date.fromisoformat(str(day))
     if previous is None:
         lo, _ = snap.log_bounds(events)
         before = the_day - timedelta(days=1)
-        previous = (snap.user_snapshots(events, lo, before) if lo is not None and lo <= before
-                    else None)
-        if previous is not None:
-            previous = previous.filter(F.col("snapshot_date") == F.lit(str(before)).cast("date"))
-    today = snap.user_snapshot(events, previous, the_day)
-    path = work_dir(spark, "user_snapshot_day", out_dir)
+        if lo is not None and lo <= before:
+            previous = (snap.backfill_snapshots(events, entity, lo, before)
+                        .filter(F.col("snapshot_date") == F.lit(str(before)).cast("date")))
+    today = fold_day(events, previous, the_day)
+    path = work_dir(spark, f"{entity}_snapshot_day", out_dir)
     replace_day(today, path, the_day)
-    return (spark.read.schema(snap.USER_SNAPSHOT_SCHEMA).parquet(path)
+    return (spark.read.schema(schema).parquet(path)
             .filter(F.col("snapshot_date") == F.lit(str(the_day)).cast("date"))
-            .select(*snap.USER_SNAPSHOT_COLUMNS))
+            .select(*columns))
+
+
+def user_snapshot_day(spark: SparkSession, root: str, day=SNAPSHOT_DAY, previous: DataFrame | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """The daily job: fold one day's account events into the previous day's snapshot
+    and replace that day's partition, so a rerun of the day changes nothing.
+
+    ``previous`` is the stored snapshot of the day before; without it, it is
+    rebuilt from the log (the fold up to the day before).
+    """
+    return _snapshot_day(spark, root, "user", day, previous, out_dir)
+
+
+def shop_snapshot_day(spark: SparkSession, root: str, day=SNAPSHOT_DAY, previous: DataFrame | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """The daily shop job: fold one day's shop events into the previous day's shop
+    snapshot and replace that day's partition."""
+    return _snapshot_day(spark, root, "shop", day, previous, out_dir)
