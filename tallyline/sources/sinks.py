@@ -82,9 +82,9 @@ def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_report(df: DataFrame, path: str, line_format: str, *cols: str) -> None:
     """Save a report as JSON lines and as formatted text lines."""
-    df.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}/json")
+    df.write.mode("overwrite").json(f"{path.rstrip('/')}/json")
     (df.select(F.format_string(line_format, *cols).alias("value"))
-     .coalesce(1).write.mode("overwrite").text(f"{path.rstrip('/')}/text"))
+     .write.mode("overwrite").text(f"{path.rstrip('/')}/text"))
 
 
 def export_state(tables: dict[str, DataFrame], path: str) -> None:
