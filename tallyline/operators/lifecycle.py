@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.json import is_json_object, parse_payload, payload_id
 from tallyline.operators.events import relabel, stored_names
+from tallyline.session import cut_lineage
 
 ACCOUNT_TYPES = ["ACCOUNT_CREATED", "ACCOUNT_DELETED", "ACCOUNT_DEACTIVATED", "ACCOUNT_REACTIVATED"]
 SHOP_TYPES = ["SHOP_CREATED", "SHOP_DELETED", "SHOP_DEACTIVATED", "SHOP_REACTIVATED"]
@@ -193,8 +194,9 @@ def entity_registry(events: DataFrame) -> DataFrame:
 def lifecycle_violations(events: DataFrame) -> DataFrame:
     """Impossible sequences: shops before or after their owner's life, closures before
     creation, and every shop closure after the first."""
-    accounts = account_fields(events, ["ACCOUNT_CREATED", "ACCOUNT_DELETED"])
-    shops = shop_fields(events, ["SHOP_CREATED", "SHOP_DELETED"])
+    # Both feed several checks; stored once, the log is scanned once.
+    accounts = cut_lineage(account_fields(events, ["ACCOUNT_CREATED", "ACCOUNT_DELETED"]))
+    shops = cut_lineage(shop_fields(events, ["SHOP_CREATED", "SHOP_DELETED"]))
     t = F.col("event_type")
     user_life = (accounts.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.min(F.when(t == "ACCOUNT_CREATED", F.col("event_time"))).alias("user_created"),

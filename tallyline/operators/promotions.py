@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.math import money_sum
 from tallyline.operators.ranking import bucketed_row_number, bucketed_running_sum
+from tallyline.session import cut_lineage
 
 
 def _unlimited(col: str) -> F.Column:
@@ -77,7 +78,7 @@ def redeem_promotions(promotions: DataFrame, attempts: DataFrame) -> DataFrame:
     valid = (F.coalesce(F.col("_known"), F.lit(False)) & (F.col("_status") == "ACTIVE")
              & (F.col("valid_from") <= F.col("created_time"))
              & (F.col("created_time") <= F.col("valid_until")))
-    a = a.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    a = cut_lineage(a.withColumn("_valid", F.coalesce(valid, F.lit(False))))
     hour = F.date_trunc("hour", "created_time")
 
     candidates = a.filter("_valid")
@@ -92,8 +93,8 @@ def redeem_promotions(promotions: DataFrame, attempts: DataFrame) -> DataFrame:
         | (F.col("current_usage_count") + F.col("_promo_rank") <= F.col("usage_limit_total"))
     ).select("id", F.lit(True).alias("accepted"))
 
-    marked = a.join(accepted, "id", "left").withColumn(
-        "accepted", F.coalesce(F.col("accepted"), F.lit(False)))
+    marked = cut_lineage(a.join(accepted, "id", "left").withColumn(
+        "accepted", F.coalesce(F.col("accepted"), F.lit(False))))
     counted = bucketed_running_sum(marked, F.col("accepted").cast("bigint"), ["created_time", "id"],
                                    hour, ["promotion_id"], out="_accepted_so_far")
     return counted.select(

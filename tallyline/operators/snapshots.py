@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.lifecycle import account_fields, shop_fields
+from tallyline.session import cut_lineage
 
 USER_KEYS = ["id", "email"]
 SHOP_KEYS = ["id", "shop_owner_id"]
@@ -254,7 +255,7 @@ def _active_islands(pairs: DataFrame) -> DataFrame:
 
 def _entity_deltas(facts: DataFrame, keys: Sequence[str], created: str, closed: str,
                    active: str) -> DataFrame:
-    pairs = _pair_intervals(facts, keys)
+    pairs = cut_lineage(_pair_intervals(facts, keys))
     per_id = pairs.groupBy("id").agg(F.min("created_day").alias("c"), F.min("deleted_day").alias("d"))
     zero = F.lit(0).cast("bigint")
     one = F.lit(1).cast("bigint")
@@ -317,7 +318,7 @@ def snapshot_row_counts(events: DataFrame, first_day=None, last_day=None) -> Dat
     out = None
     for entity, facts, keys in (("user", user_facts(events), USER_KEYS),
                                 ("shop", shop_facts(events), SHOP_KEYS)):
-        pairs = _pair_intervals(facts, keys)
+        pairs = cut_lineage(_pair_intervals(facts, keys))
         one = F.lit(1).cast("bigint")
         zero = F.lit(0).cast("bigint")
         starts = pairs.select(F.col("first_day").alias("day"), one.alias("rows"),

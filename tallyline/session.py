@@ -81,3 +81,22 @@ def work_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
         root = tempfile.mkdtemp(prefix="tallyline-")
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/tallyline/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where one intermediate feeds several branches of a plan, so each branch
+    reads the stored rows instead of re-scanning and re-shuffling the inputs, and
+    a lost executor recomputes from the checkpoint rather than from the sources.
+    Without a configured checkpoint folder the plan is returned unchanged. The
+    rows are persisted while the checkpoint is written, so the inputs are
+    computed once, not once for the job and again for the checkpoint files.
+    """
+    if not checkpoint_dir(df.sparkSession):
+        return df
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
