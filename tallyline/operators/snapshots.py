@@ -501,5 +501,21 @@ def journey_stages(users: DataFrame, shops: DataFrame, overdue_users: DataFrame,
     return j.select("user_id", stage.alias("stage"))
 
 
+#: Funnel stages, from the end of the journey back to its start.
+JOURNEY_STAGES = ["Churn", "Customer", "Prospect", "Lead"]
+
+
+def journey_funnel(stages: DataFrame) -> DataFrame:
+    """Users per journey stage, every stage present (0 when empty), with its share
+    of all users in percent (0 with no users)."""
+    spark = stages.sparkSession
+    names = spark.createDataFrame([(s,) for s in JOURNEY_STAGES], "stage string")
+    counts = stages.groupBy("stage").agg(F.count(F.lit(1)).alias("_n"))
+    total = F.sum("users").over(Window.partitionBy())
+    return (names.join(F.broadcast(counts), "stage", "left")
+            .select("stage", F.coalesce("_n", F.lit(0)).cast("bigint").alias("users"))
+            .withColumn("percent", F.coalesce(F.try_divide(F.col("users") * 100.0, total), F.lit(0.0))))
+
+
 def with_columns(df: DataFrame, cols: Sequence[Column | str]) -> DataFrame:
     return df.select(*cols)

@@ -109,6 +109,11 @@ def journey_stages(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
                                overdue, paying)
 
 
+def journey_funnel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Users per journey stage as of an instant, the funnel of the lifecycle dashboard."""
+    return snap.journey_funnel(journey_stages(spark, root, as_of))
+
+
 #: Day of the shipped incremental snapshot job.
 SNAPSHOT_DAY = "2025-02-01"
 
