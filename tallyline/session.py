@@ -34,6 +34,8 @@ def build_session(master: str = "local[*]", app_name: str = "tallyline",
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    # Checkpointed intermediates are deleted once nothing refers to them.
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
