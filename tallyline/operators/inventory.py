@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.math import money_sum
 from tallyline.operators.ranking import bucketed_row_number, bucketed_running_sum
 from tallyline.sources.tables import time_filter
 
@@ -111,7 +110,3 @@ def inventory_movement_analysis(logs: DataFrame, shop_id=None, product_id=None,
                       F.col("total_change").cast("bigint"),
                       (F.col("total_change") / F.col("movements")).alias("mean_change"),
                       F.col("positive").cast("bigint"), F.col("negative").cast("bigint"))
-
-
-def total_cost_sum(logs: DataFrame) -> DataFrame:
-    return logs.agg(money_sum("total_cost").alias("total_cost"))

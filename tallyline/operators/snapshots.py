@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.lifecycle import account_fields, shop_fields
@@ -515,7 +515,3 @@ def journey_funnel(stages: DataFrame) -> DataFrame:
     return (names.join(F.broadcast(counts), "stage", "left")
             .select("stage", F.coalesce("_n", F.lit(0)).cast("bigint").alias("users"))
             .withColumn("percent", F.coalesce(F.try_divide(F.col("users") * 100.0, total), F.lit(0.0))))
-
-
-def with_columns(df: DataFrame, cols: Sequence[Column | str]) -> DataFrame:
-    return df.select(*cols)

@@ -133,13 +133,3 @@ def review_helpfulness(spark: SparkSession, root: str) -> DataFrame:
 def apply_review_status(spark: SparkSession, root: str) -> DataFrame:
     changes = clean_event_log(spark, root, ["REVIEW_STATUS_CHANGED"])
     return reviews.apply_review_status(table(spark, root, "shop_reviews"), changes)
-
-
-def review_votes_from_events(spark: SparkSession, root: str) -> DataFrame:
-    """Votes recorded in the event log as REVIEW_VOTE_ADDED events."""
-    from tallyline.functions.json import parse_payload, payload_id
-    p = parse_payload("event_metadata")
-    return (clean_event_log(spark, root, ["REVIEW_VOTE_ADDED"])
-            .select(payload_id(p, "review_id").alias("review_id"),
-                    p.getItem("is_helpful").try_cast("boolean").alias("is_helpful"))
-            .filter(F.col("review_id").isNotNull() & F.col("is_helpful").isNotNull()))
