@@ -38,12 +38,29 @@ def time_filter(col: Column, start=None, end=None) -> Column | None:
     return cond
 
 
+#: Date columns a table folder may be partitioned by (``<col>=yyyy-MM-dd`` sub-folders).
+DATE_PARTITION_COLUMNS = ["event_date", "p_date", "snapshot_date", "bucket_date"]
+
+
 def scan_table(spark: SparkSession, root: str, name: str, start=None, end=None,
                time_column: str = "event_time") -> DataFrame:
-    """Read a time-partitioned table within an inclusive time range."""
+    """Read a time-partitioned table within an inclusive time range.
+
+    The bounds filter the time column (pushed to Parquet as a range) and, when
+    the folder is partitioned by a date column, that column too, so folders
+    outside the range are never listed into the scan.
+    """
     df = read_table(spark, root, name)
     cond = time_filter(F.col(time_column), start, end)
-    return df if cond is None else df.filter(cond)
+    if cond is None:
+        return df
+    for part in DATE_PARTITION_COLUMNS:
+        if part in df.columns:
+            if start is not None:
+                cond = cond & (F.col(part) >= F.to_date(F.lit(start).cast("timestamp")))
+            if end is not None:
+                cond = cond & (F.col(part) <= F.to_date(F.lit(end).cast("timestamp")))
+    return df.filter(cond)
 
 
 class Tables:

@@ -47,3 +47,15 @@ def test_report_and_state_round_trip(spark, tmp_path):
                         {"trend": "counter string, total_change long, avg double"})["trend"]
     assert back.collect() == df.collect()
     assert back.filter(F.col("avg") == 0.5).count() == 1
+
+
+def test_scan_prunes_date_partitions(spark, tmp_path):
+    from tallyline.sources.tables import scan_table
+    root = tmp_path / "root"
+    df = spark.createDataFrame([(f"e{d}", dt(2024, 1, d, 12)) for d in range(1, 6)],
+                               "event_id string, event_time timestamp")
+    append_partitioned(df, str(root / "events.parquet"))
+    got = scan_table(spark, str(root), "events", "2024-01-02 00:00:00", "2024-01-03 23:59:59")
+    assert sorted(r.event_id for r in got.collect()) == ["e2", "e3"]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
