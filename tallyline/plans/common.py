@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyline.operators.events import accepted_events, stored_names
+from tallyline.schemas import CLEAN_EVENT_COLUMNS
 from tallyline.session import apply_recommended_conf
 from tallyline.sources.tables import read_table
 
@@ -35,6 +36,14 @@ def raw_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "global_events")
 
 
+#: Session setting naming the event table landed by ``event_ingest``; when set, jobs
+#: read it instead of cleaning the raw log again.
+LANDED_EVENTS_CONF = "spark.tallyline.landedEvents"
+LANDED_EVENT_SCHEMA = ("event_id STRING, event_time TIMESTAMP, event_type STRING, event_metadata STRING, "
+                       "caller_entity_id BIGINT, user_id BIGINT, extra_data STRING, partition_key STRING, "
+                       "event_date DATE")
+
+
 def clean_event_log(spark: SparkSession, root: str, types=None, where: Column | None = None) -> DataFrame:
     """The accepted, relabelled, de-duplicated event log, or the slice of it a job needs.
 
@@ -43,7 +52,20 @@ def clean_event_log(spark: SparkSession, root: str, types=None, where: Column |
     de-duplicating shuffle. Relabelling maps stored names one-to-one and copies of
     an event are identical, so filtering first gives the same rows, while the type
     and time predicates reach the Parquet scan and only the slice is shuffled.
+
+    When the session names a landed event table (``LANDED_EVENTS_CONF``), that
+    table is already clean and de-duplicated, so it is read and filtered as is,
+    with no shuffle at all.
     """
+    prepare(spark)
+    landed = spark.conf.get(LANDED_EVENTS_CONF, None)
+    if landed:
+        events = spark.read.schema(LANDED_EVENT_SCHEMA).parquet(landed)
+        if types:
+            events = events.filter(F.col("event_type").isin(list(types)))
+        if where is not None:
+            events = events.filter(where)
+        return events.select(*CLEAN_EVENT_COLUMNS)
     raw = raw_events(spark, root)
     if types:
         raw = raw.filter(F.col("event_type").isin(stored_names(types)))

@@ -140,3 +140,20 @@ def test_stream_request_rates_equal_batch_across_restart(spark, small_root, tmp_
     got = _rows(jobs.read_request_rates(spark, out), cols)
     want = _rows(req.request_rate(read_table(spark, small_root, "request_response_logs")), cols)
     assert got == want
+
+
+def test_jobs_read_the_landed_table_when_named(spark, small_root, tmp_path):
+    from tallyline.plans.common import LANDED_EVENTS_CONF
+    jobs_to_check = ["error_events", "event_stats", "page_events", "first_account_creation",
+                     "apply_review_status", "user_events"]
+    from tests.jobs import job
+    before = {n: sorted(map(tuple, job(n)(spark, small_root).collect()), key=str) for n in jobs_to_check}
+    event_jobs.event_ingest(spark, small_root, out_dir=str(tmp_path / "landed"))
+    spark.conf.set(LANDED_EVENTS_CONF, str(tmp_path / "landed" / "events"))
+    try:
+        after = {n: sorted(map(tuple, job(n)(spark, small_root).collect()), key=str) for n in jobs_to_check}
+        plan = job("error_events")(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(LANDED_EVENTS_CONF)
+    assert after == before
+    assert "Exchange" not in plan
