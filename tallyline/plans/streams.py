@@ -73,3 +73,11 @@ def stream_error_rate(spark: SparkSession, root: str, out_dir: str | None = None
     jobs.start_request_rates(stream_table(spark, root, "request_response_logs"), path,
                              errors_only=True).awaitTermination()
     return jobs.read_request_rates(spark, path).select("window_start", "rate")
+
+
+def stream_events_by_day_and_type(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct events per UTC date and stored type, kept current from the event stream."""
+    prepare(spark)
+    path = work_dir(spark, "stream_events_by_day_and_type", out_dir)
+    jobs.start_event_counts(stream_table(spark, root, "global_events"), path).awaitTermination()
+    return jobs.read_event_counts(spark, path)

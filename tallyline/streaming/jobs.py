@@ -251,3 +251,49 @@ def read_request_rates(spark: SparkSession, out_dir: str, seconds: int = 300) ->
     return (partials.groupBy("window_start", "endpoint", "overall")
             .agg((F.sum("n") / F.lit(float(seconds))).alias("rate"))
             .select("window_start", "endpoint", "rate"))
+
+
+# Distinct events per day and type -----------------------------------------------------------------
+
+SEEN_SCHEMA = "event_id STRING, event_date DATE, batch_id BIGINT"
+DAY_TYPE_SCHEMA = "event_date DATE, event_type STRING, n BIGINT, batch_id BIGINT"
+
+
+def start_event_counts(events: DataFrame, out_dir: str, available_now: bool = True):
+    """Distinct event ids per UTC date and stored type, kept current from the event stream.
+
+    Each batch keeps the ids that no earlier batch recorded (an anti-join against
+    the ids of earlier batches, read only for the dates the batch touches, since
+    copies of an event share its date), stores them under its own batch folder and
+    writes its per-(date, type) counts of those ids. A replayed batch overwrites its
+    own folders and still compares only with earlier batches, so nothing is lost or
+    counted twice; a late copy of an old event is recognised whatever its delay.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = (batch.select("event_id", F.to_date("event_time").alias("event_date"), "event_type")
+                .dropDuplicates(["event_id"]).persist())
+        try:
+            dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
+            seen = _read_or_none(spark, f"{out_dir}/seen", SEEN_SCHEMA)
+            fresh = rows
+            if seen is not None and dates:
+                earlier = (seen.filter(F.col("event_date").isin(dates) & (F.col("batch_id") < batch_id))
+                           .select("event_id"))
+                fresh = rows.join(earlier, "event_id", "left_anti")
+            fresh = fresh.persist()
+            (fresh.select("event_id", "event_date").write.mode("overwrite")
+             .partitionBy("event_date").parquet(f"{out_dir}/seen/batch_id={batch_id}"))
+            (fresh.groupBy("event_date", "event_type").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}"))
+            fresh.unpersist()
+        finally:
+            rows.unpersist()
+    return _run(events, handle, f"{out_dir}/_checkpoint", available_now)
+
+
+def read_event_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    partials = spark.read.schema(DAY_TYPE_SCHEMA).parquet(f"{out_dir}/partials")
+    return (partials.groupBy("event_date", "event_type")
+            .agg(F.sum("n").cast("bigint").alias("count")))

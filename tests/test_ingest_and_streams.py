@@ -157,3 +157,22 @@ def test_jobs_read_the_landed_table_when_named(spark, small_root, tmp_path):
         spark.conf.unset(LANDED_EVENTS_CONF)
     assert after == before
     assert "Exchange" not in plan
+
+
+def test_stream_event_counts_are_distinct_across_batches_and_replays(spark, small_root, tmp_path):
+    from tallyline.operators import events as ev
+    src = tmp_path / "src"
+    files = _split(f"{small_root}/global_events.parquet", tmp_path / "all", 4)
+    # Every file is delivered twice under another name, so each event arrives in two batches.
+    src.mkdir()
+    out = str(tmp_path / "out")
+    for batch in (files[:2], files[2:]):
+        for f in batch:
+            (src / f.name).write_bytes(f.read_bytes())
+            (src / f"copy-{f.name}").write_bytes(f.read_bytes())
+        stream = stream_folder(spark, str(src), TABLE_SCHEMAS["global_events"], max_files_per_trigger=1)
+        jobs.start_event_counts(stream, out).awaitTermination()
+    cols = ["event_date", "event_type", "count"]
+    got = _rows(jobs.read_event_counts(spark, out), cols)
+    want = _rows(ev.events_by_day_and_type(read_table(spark, small_root, "global_events")), cols)
+    assert got == want
