@@ -10,6 +10,7 @@ from tallyline.functions.text import invoice_month, invoice_number, invoice_sequ
 from tallyline.operators.builders import build_events
 from tallyline.operators.ranking import bucketed_row_number
 from tallyline.schemas import PAYMENT_STATUSES, PAYMENT_TERM_DAYS
+from tallyline.session import cut_lineage
 
 
 def term_days(terms_col: str = "payment_terms", custom_col: str = "payment_term_days"):
@@ -87,8 +88,9 @@ def ingest_invoice_payments(payments: DataFrame, invoices: DataFrame):
     known = invoices.select("invoice_id").distinct().withColumn("_known", F.lit(True))
     marked = payments.join(known, "invoice_id", "left").withColumn(
         "accepted", F.coalesce(F.col("_known"), F.lit(False))).drop("_known")
-    marked = marked.withColumn("reject_reason",
-                               F.when(~F.col("accepted"), F.lit("unknown invoice")))
+    # Stored once: the decisions, both landings and the events are all derived from it.
+    marked = cut_lineage(marked.withColumn("reject_reason",
+                                           F.when(~F.col("accepted"), F.lit("unknown invoice"))))
     decisions = marked.select("id", "invoice_id", "accepted", "reject_reason")
     accepted = marked.filter("accepted").drop("accepted", "reject_reason")
     rejected = marked.filter(~F.col("accepted")).drop("accepted")

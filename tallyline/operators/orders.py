@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.json import parse_payload, payload_id
 from tallyline.functions.math import cents, money_sum
 from tallyline.operators.builders import build_events
+from tallyline.session import cut_lineage
 
 
 def _exact(col) -> F.Column:
@@ -113,10 +114,11 @@ def apply_payment_outcomes(payments: DataFrame, events: DataFrame):
     latest = _latest(outcomes, "payment_id", "event_type")
     known = payments.select(F.col("id").alias("payment_id"), "user_id")
     ok = F.col("event_type") == "PAYMENT_SUCCEEDED"
-    applied = latest.join(known, "payment_id").select(
+    # Stored once: both the outcomes and their events are derived from it.
+    applied = cut_lineage(latest.join(known, "payment_id").select(
         "payment_id", F.when(ok, F.lit("COMPLETED")).otherwise(F.lit("FAILED")).alias("status"),
         F.when(ok, F.col("event_time")).alias("completed_time"),
-        F.when(~ok, F.lit("payment failed")).alias("note"), "user_id", "event_time")
+        F.when(~ok, F.lit("payment failed")).alias("note"), "user_id", "event_time"))
     emitted = build_events(applied, F.when(F.col("status") == "COMPLETED", F.lit("PAYMENT_SUCCEEDED"))
                            .otherwise(F.lit("PAYMENT_FAILED")), ["payment_id", "event_time"],
                            {"payment_id": F.col("payment_id"), "status": F.col("status")},
