@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.events import accepted_events, stored_names
 from tallyline.schemas import CLEAN_EVENT_COLUMNS
-from tallyline.session import apply_recommended_conf
+from tallyline.session import apply_recommended_conf, cut_lineage
 from tallyline.sources.tables import read_table
 
 #: Reporting quarter of the shipped dashboard and statistics jobs (inclusive UTC dates).
@@ -74,6 +74,26 @@ def clean_event_log(spark: SparkSession, root: str, types=None, where: Column |
     return accepted_events(raw)
 
 
+#: Account and shop event types, the input of every lifecycle job.
+LIFECYCLE_EVENT_TYPES = [
+    "ACCOUNT_CREATED", "ACCOUNT_DELETED", "ACCOUNT_DEACTIVATED", "ACCOUNT_REACTIVATED",
+    "SHOP_CREATED", "SHOP_DELETED", "SHOP_DEACTIVATED", "SHOP_REACTIVATED",
+]
+
+
+def lifecycle_events(spark: SparkSession, root: str) -> DataFrame:
+    """The raw account and shop events, read from the log once and stored.
+
+    Lifecycle jobs use them in several branches; stored in the shared checkpoint
+    folder, the branches read this small slice instead of scanning the whole
+    event log again each. Rows keep their stored type names and payloads, so
+    every rule that applies to the raw log applies unchanged. Jobs whose day
+    range spans the whole log take their bounds from the log itself.
+    """
+    raw = raw_events(spark, root).filter(F.col("event_type").isin(stored_names(LIFECYCLE_EVENT_TYPES)))
+    return cut_lineage(raw)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, root, name)

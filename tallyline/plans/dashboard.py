@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import lifecycle
-from tallyline.plans.common import PERIOD_END, PERIOD_START, raw_events
+from tallyline.plans.common import PERIOD_END, PERIOD_START, lifecycle_events
 
 
 def lifecycle_flow(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Flow edges from users to shops and to active or deleted states over a date range."""
-    return lifecycle.lifecycle_flow(raw_events(spark, root), start, end)
+    return lifecycle.lifecycle_flow(lifecycle_events(spark, root), start, end)
 
 
 def flow_nodes(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """The flow edges with numbered labels, ready for drawing."""
-    return lifecycle.flow_nodes(lifecycle.lifecycle_flow(raw_events(spark, root), start, end))
+    return lifecycle.flow_nodes(lifecycle.lifecycle_flow(lifecycle_events(spark, root), start, end))

@@ -12,7 +12,7 @@ from tallyline.operators.builders import order_placed_events as build_order_plac
 from tallyline.operators.sampling import sample_exact as sample_rows
 from tallyline.operators.sampling import shuffle_rows as shuffle
 from tallyline.plans.common import (
-    PERIOD_FIRST_INSTANT, PERIOD_LAST_INSTANT, clean_event_log, raw_events, table,
+    PERIOD_FIRST_INSTANT, PERIOD_LAST_INSTANT, clean_event_log, lifecycle_events, raw_events, table,
 )
 from tallyline.schemas import (
     CLEAN_EVENT_COLUMNS, ERROR_EVENT_TYPES, ROLLUP_EVENT_TYPES, SECURITY_EVENT_TYPES,
@@ -140,7 +140,7 @@ def security_events(spark: SparkSession, root: str, user_id=None, start=None, en
 
 
 def resolve_identities(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.resolve_identities(raw_events(spark, root))
+    return lifecycle.resolve_identities(lifecycle_events(spark, root))
 
 
 def first_account_creation(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +148,7 @@ def first_account_creation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entity_registry(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.entity_registry(raw_events(spark, root))
+    return lifecycle.entity_registry(lifecycle_events(spark, root))
 
 
 def lifecycle_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import billing
 from tallyline.operators import snapshots as snap
-from tallyline.plans.common import AS_OF, raw_events, table
+from tallyline.plans.common import AS_OF, lifecycle_events, raw_events, table
 from tallyline.session import work_dir
 from tallyline.sources.sinks import read_partitioned, replace_day, write_partitioned
 
@@ -51,7 +51,7 @@ def shops_created_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def users_and_shops_by_day(spark: SparkSession, root: str) -> DataFrame:
-    events = raw_events(spark, root)
+    events = lifecycle_events(spark, root)
     users = snap.created_by_day(snap.user_facts(events), snap.USER_KEYS, "users")
     shops = snap.created_by_day(snap.shop_facts(events), snap.SHOP_KEYS, "shops")
     return snap.users_and_shops_by_day(users, shops)
@@ -62,7 +62,7 @@ def state_as_of(spark: SparkSession, root: str, as_of=STATE_INSTANT) -> DataFram
 
 
 def active_set(spark: SparkSession, root: str, day=ACTIVE_SET_DAY) -> DataFrame:
-    return snap.active_set(raw_events(spark, root), day)
+    return snap.active_set(lifecycle_events(spark, root), day)
 
 
 def lifecycle_counters(spark: SparkSession, root: str) -> DataFrame:
@@ -82,24 +82,24 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def users_with_shops(spark: SparkSession, root: str, user_status=None, shop_status=None) -> DataFrame:
-    events = raw_events(spark, root)
+    events = lifecycle_events(spark, root)
     return snap.users_with_shops(snap.last_day_users(events), snap.last_day_shops(events),
                                  user_status, shop_status)
 
 
 def user_shop_stats(spark: SparkSession, root: str) -> DataFrame:
-    events = raw_events(spark, root)
+    events = lifecycle_events(spark, root)
     return snap.user_shop_stats(snap.last_day_users(events), snap.last_day_shops(events))
 
 
 def shops_per_user(spark: SparkSession, root: str) -> DataFrame:
-    events = raw_events(spark, root)
+    events = lifecycle_events(spark, root)
     return snap.shops_per_user(snap.last_day_users(events), snap.last_day_shops(events))
 
 
 def journey_stages(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Funnel stage of every user as of an instant."""
-    events = raw_events(spark, root)
+    events = lifecycle_events(spark, root)
     invoices = table(spark, root, "invoices")
     payments = table(spark, root, "invoice_payments")
     status = billing.invoice_status(invoices, payments, as_of)
