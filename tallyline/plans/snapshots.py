@@ -24,30 +24,35 @@ def _materialise(spark: SparkSession, df: DataFrame, job: str, schema: str, colu
     return read_partitioned(spark, path, schema).select(*columns)
 
 
+def log_days(spark: SparkSession, root: str) -> tuple:
+    """First and last UTC date of the whole event log (one narrow scan of ``event_time``)."""
+    return snap.log_bounds(raw_events(spark, root))
+
+
 def user_snapshot_backfill(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write one user snapshot partition per day of the log and return the table."""
-    df = snap.user_snapshots(raw_events(spark, root))
+    df = snap.user_snapshots(lifecycle_events(spark, root), *log_days(spark, root))
     return _materialise(spark, df, "user_snapshots", snap.USER_SNAPSHOT_SCHEMA,
                         snap.USER_SNAPSHOT_COLUMNS, out_dir)
 
 
 def shop_snapshot_backfill(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write one shop snapshot partition per day of the log and return the table."""
-    df = snap.shop_snapshots(raw_events(spark, root))
+    df = snap.shop_snapshots(lifecycle_events(spark, root), *log_days(spark, root))
     return _materialise(spark, df, "shop_snapshots", snap.SHOP_SNAPSHOT_SCHEMA,
                         snap.SHOP_SNAPSHOT_COLUMNS, out_dir)
 
 
 def snapshot_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    return snap.snapshot_row_counts(raw_events(spark, root))
+    return snap.snapshot_row_counts(lifecycle_events(spark, root), *log_days(spark, root))
 
 
 def users_created_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return snap.created_by_day(snap.user_facts(raw_events(spark, root)), snap.USER_KEYS, "users")
+    return snap.created_by_day(snap.user_facts(lifecycle_events(spark, root)), snap.USER_KEYS, "users")
 
 
 def shops_created_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return snap.created_by_day(snap.shop_facts(raw_events(spark, root)), snap.SHOP_KEYS, "shops")
+    return snap.created_by_day(snap.shop_facts(lifecycle_events(spark, root)), snap.SHOP_KEYS, "shops")
 
 
 def users_and_shops_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -58,27 +63,31 @@ def users_and_shops_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state_as_of(spark: SparkSession, root: str, as_of=STATE_INSTANT) -> DataFrame:
-    return snap.state_as_of(raw_events(spark, root), as_of)
+    return snap.state_as_of(lifecycle_events(spark, root), as_of)
 
 
 def active_set(spark: SparkSession, root: str, day=ACTIVE_SET_DAY) -> DataFrame:
     return snap.active_set(lifecycle_events(spark, root), day)
 
 
+def _counters(spark: SparkSession, root: str) -> DataFrame:
+    return snap.lifecycle_counters(lifecycle_events(spark, root), *log_days(spark, root))
+
+
 def lifecycle_counters(spark: SparkSession, root: str) -> DataFrame:
-    return snap.lifecycle_counters(raw_events(spark, root))
+    return _counters(spark, root)
 
 
 def daily_changes(spark: SparkSession, root: str) -> DataFrame:
-    return snap.daily_changes(snap.lifecycle_counters(raw_events(spark, root)))
+    return snap.daily_changes(_counters(spark, root))
 
 
 def trend_report(spark: SparkSession, root: str) -> DataFrame:
-    return snap.trend_report(snap.lifecycle_counters(raw_events(spark, root)))
+    return snap.trend_report(_counters(spark, root))
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
-    return snap.reconcile_counts(snap.lifecycle_counters(raw_events(spark, root)))
+    return snap.reconcile_counts(_counters(spark, root))
 
 
 def users_with_shops(spark: SparkSession, root: str, user_status=None, shop_status=None) -> DataFrame:
@@ -125,10 +134,10 @@ def _snapshot_day(spark: SparkSession, root: str, entity: str, day, previous: Da
     fold_day = snap.user_snapshot if entity == "user" else snap.shop_snapshot
     schema = snap.USER_SNAPSHOT_SCHEMA if entity == "user" else snap.SHOP_SNAPSHOT_SCHEMA
     columns = snap.USER_SNAPSHOT_COLUMNS if entity == "user" else snap.SHOP_SNAPSHOT_COLUMNS
-    events = raw_events(spark, root)
+    events = lifecycle_events(spark, root)
     the_day = date.fromisoformat(str(day))
     if previous is None:
-        lo, _ = snap.log_bounds(events)
+        lo, _ = log_days(spark, root)
         before = the_day - timedelta(days=1)
         if lo is not None and lo <= before:
             previous = (snap.backfill_snapshots(events, entity, lo, before)
