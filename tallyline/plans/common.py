@@ -81,17 +81,24 @@ LIFECYCLE_EVENT_TYPES = [
 ]
 
 
-def lifecycle_events(spark: SparkSession, root: str) -> DataFrame:
+def lifecycle_slice(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """The raw account and shop events (optionally narrowed by ``where``, for example a
+    time range), as a lazy scan whose type and time predicates reach Parquet."""
+    raw = raw_events(spark, root).filter(F.col("event_type").isin(stored_names(LIFECYCLE_EVENT_TYPES)))
+    return raw if where is None else raw.filter(where)
+
+
+def lifecycle_events(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
     """The raw account and shop events, read from the log once and stored.
 
     Lifecycle jobs use them in several branches; stored in the shared checkpoint
     folder, the branches read this small slice instead of scanning the whole
     event log again each. Rows keep their stored type names and payloads, so
     every rule that applies to the raw log applies unchanged. Jobs whose day
-    range spans the whole log take their bounds from the log itself.
+    range spans the whole log take their bounds from the log itself; jobs over a
+    date range pass it as ``where`` so only that range is read and stored.
     """
-    raw = raw_events(spark, root).filter(F.col("event_type").isin(stored_names(LIFECYCLE_EVENT_TYPES)))
-    return cut_lineage(raw)
+    return cut_lineage(lifecycle_slice(spark, root, where))
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -15,6 +15,14 @@ STREAMS = {"event_stream_ingest", "stream_user_snapshots", "stream_entity_state"
 BATCH_JOBS = [n for n in reference_sql_names() if n not in STREAMS]
 
 
+@pytest.fixture(autouse=True)
+def full_plan_text(spark):
+    """Print scan metadata (pushed filters) in full rather than cut at 100 characters."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    yield
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -27,7 +35,6 @@ def test_no_python_and_no_cartesian_product(spark, name):
 
 
 @pytest.mark.parametrize("name,pushed", [
-    ("lifecycle_flow", "GreaterThanOrEqual(event_time"),
     ("error_events", "In(event_type"),
     ("security_events", "In(event_type"),
     ("rollup_status", "In(event_type"),
@@ -38,10 +45,18 @@ def test_no_python_and_no_cartesian_product(spark, name):
 ])
 def test_filters_reach_the_scan(spark, name, pushed):
     plan = _plan(job(name)(spark, data_root("sf0.001")))
-    scans = re.findall(r"FileScan parquet [^\n]*PushedFilters: \[([^\]]*)", plan)
+    scans = re.findall(r"FileScan parquet [^\n]*PushedFilters: \[(.*?), ReadSchema", plan)
     assert any(pushed in s for s in scans), f"{name}: {scans}"
 
 
+def test_lifecycle_slice_reads_only_its_types_and_range(spark):
+    from tallyline.plans.common import lifecycle_slice
+    from tallyline.plans.dashboard import dated_within
+    plan = _plan(lifecycle_slice(spark, data_root("sf0.001"), dated_within("2025-01-01", "2025-03-31")))
+    scans = re.findall(r"FileScan parquet [^\n]*PushedFilters: \[(.*?), ReadSchema", plan)
+    assert scans and "In(event_type" in scans[0] and "GreaterThanOrEqual(event_time" in scans[0]
+
+
 def test_event_landing_shuffles_once(spark):
     from tallyline.operators import events as ev
     from tallyline.sources.tables import read_table
