@@ -70,3 +70,30 @@ def test_merge_payload_new_values_win(spark):
     assert _one(spark, payload(F.col("x"), "user_id"), out) == "5"
     assert _one(spark, payload(F.col("x"), "k"), out) == "v"
     assert _one(spark, payload(F.col("x"), "note"), out) == "n"
+
+
+def test_request_validation_by_kind(spark):
+    from tallyline.operators.quality import validate_requests
+    # Made-up request bodies for the test, valid and invalid ones per kind.
+    rows = [
+        ("create_user", '{"email": "someone@example.com"}', True),
+        ("create_user", '{"email": "not-an-email"}', False),
+        ("deactivate_user", '{"identifier": "12345"}', True),
+        ("deactivate_user", '{"identifier": "3f2b8c1e-9d4a-4b6e-8f1a-2c3d4e5f6a7b"}', True),
+        ("deactivate_user", '{"identifier": "??"}', False),
+        ("create_shop", '{"shop_owner_id": 7, "shop_name": "Corner"}', True),
+        ("create_shop", '{"shop_owner_id": 7}', False),
+        ("create_invoice", '{"user_id": 1, "shop_id": 2, "invoice_amount": 10.5, "event_time": "2024-01-05T10:00:00"}',
+         True),
+        ("create_invoice", '{"user_id": 1, "shop_id": 2, "invoice_amount": -3}', False),
+        ("create_invoice", '{"user_id": 1, "shop_id": 2, "invoice_amount": 3, "event_time": "Aug 1 2024"}', False),
+        ("pay_invoice", '{"invoice_id": 5, "payment_amount": 1}', True),
+        ("event", '{"event_type": "ORDER_PLACED", "event_metadata": {"order_id": 1}}', True),
+        ("event", "not json", False),
+        ("mystery", "{}", False),
+    ]
+    df = spark.createDataFrame([(k, b) for k, b, _ in rows], "kind string, body string")
+    got = [(r.kind, r.valid, r.reject_reason) for r in validate_requests(df).collect()]
+    assert [v for _, v, _ in got] == [ok for _, _, ok in rows]
+    assert all((reason is None) == valid for _, valid, reason in got)
+    assert got[-1][2].startswith("unknown request kind")
