@@ -19,12 +19,17 @@ def seeded_hash(seed: int, *cols) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def sample_size(n: int, fraction: float, cap: int | None) -> int:
+def sample_size(n: int, fraction: float, cap: int | None, max_fraction: float | None = None) -> int:
+    """``min(floor(n * fraction), cap)``, the fraction first capped at ``max_fraction``
+    (cohorts drawn for churn, for example, never exceed a tenth of their population)."""
+    if max_fraction is not None:
+        fraction = min(fraction, max_fraction)
     k = int(math.floor(n * fraction))
     return max(0, min(k, cap) if cap is not None else k)
 
 
-def sample_exact(df: DataFrame, fraction: float, seed: int, key: str, cap: int | None = None) -> DataFrame:
+def sample_exact(df: DataFrame, fraction: float, seed: int, key: str, cap: int | None = None,
+                 max_fraction: float | None = None) -> DataFrame:
     """Exactly ``min(floor(n * fraction), cap)`` distinct rows, chosen by seeded hash.
 
     Rows are ranked by ``(hash(seed, key), key)``. One pass counts rows per hash
@@ -40,7 +45,7 @@ def sample_exact(df: DataFrame, fraction: float, seed: int, key: str, cap: int |
     counts = sorted((row["_b"], row["_n"]) for row in
                     hashed.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect())
     n = sum(c for _, c in counts)
-    k = sample_size(n, fraction, cap)
+    k = sample_size(n, fraction, cap, max_fraction)
     if k == 0:
         return df.limit(0)
     taken = 0

@@ -20,7 +20,8 @@ def _write_metric_table(spark: SparkSession, df: DataFrame, job: str, columns,
     dated = df.withColumn("bucket_date", F.to_date("bucket"))
     (spread_by(dated, "bucket_date", columns[0]).write.mode("overwrite")
      .partitionBy("bucket_date").parquet(path))
-    return spark.read.parquet(path).select(*columns)
+    # Read back with the schema the job produced: no file is opened for inference.
+    return spark.read.schema(dated.schema).parquet(path).select(*columns)
 
 
 def _reader(spark: SparkSession, root: str):

@@ -31,3 +31,9 @@ def test_shuffle_is_a_seeded_permutation(spark):
     assert first == again
     assert sorted(first) == sorted(r.key for r in df.collect())
     assert first != sorted(first)
+
+
+def test_fraction_cap(spark):
+    df = spark.range(1000).selectExpr("id", "concat('k', id) AS key")
+    assert sampling.sample_exact(df, 0.5, 3, "key", max_fraction=0.1).count() == 100
+    assert sampling.sample_size(1000, 0.05, None, 0.1) == 50
