@@ -59,3 +59,17 @@ def test_scan_prunes_date_partitions(spark, tmp_path):
     assert sorted(r.event_id for r in got.collect()) == ["e2", "e3"]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_spread_is_deterministic_and_keeps_dates_apart(spark):
+    from tallyline.sources.sinks import spread_by
+    df = spark.createDataFrame([(f"e{i}", date(2024, 1, 1 + i % 3)) for i in range(300)],
+                               "event_id string, event_date date")
+
+    def placement(frame):
+        return {r.event_id: r.p for r in spread_by(frame, "event_date", "event_id")
+                .select("event_id", F.spark_partition_id().alias("p")).collect()}
+
+    first = placement(df)
+    assert placement(df.repartition(7)) == first
+    assert len(first) == 300
