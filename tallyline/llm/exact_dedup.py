@@ -33,24 +33,26 @@ def mark_exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "do
     equal to each other. Columns of ``docs`` named like an added one are
     replaced. An empty table gives an empty table.
     """
+    return (_grouped(docs, text, doc_id).drop("keep_id", "group_size", "kept")
+            .withColumn("kept", F.col(doc_id).eqNullSafe(F.col("_keep_id")))
+            .withColumnsRenamed({"_keep_id": "keep_id", "_group_size": "group_size"}))
+
+
+def drop_exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that stay, one for each distinct text, with the columns of ``docs``."""
+    return _grouped(docs, text, doc_id).where(F.col(doc_id).eqNullSafe(F.col("_keep_id"))).select(docs.columns)
+
+
+def _grouped(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """``docs`` with the id that stays of each row's group, and the group's size."""
     body = normalised(F.col(text))
-    keyed = (docs.drop("keep_id", "group_size", "kept")
-             .withColumn("_length", F.length(body))
+    keyed = (docs.withColumn("_length", F.length(body))
              .withColumn("_prefix", F.xxhash64(F.substring(body, 1, PREFIX_CHARS))))
     started_alike = keyed.groupBy("_length", "_prefix").agg(F.count("*").alias("_rows"))
-    shared = started_alike.where("_rows > 1")
     key = F.struct("_length", "_prefix")
-    marked = maybe_in(keyed, key, key_map(shared, key))
+    marked = maybe_in(keyed, key, key_map(started_alike.where("_rows > 1"), key))
     hashed = marked.withColumn("_full", F.when(F.col("_maybe"), F.sha2(body, 256)).otherwise("")).drop("_maybe")
     keys = ["_length", "_prefix", "_full"]
-    best = F.min(F.struct(-F.length(F.coalesce(F.col(text), F.lit(""))), F.col(doc_id)))
-    groups = hashed.groupBy(keys).agg(best.alias("_best"), F.count("*").alias("group_size"))
-    return (hashed.join(groups, keys)
-            .withColumn("keep_id", F.col(f"_best.{doc_id}"))
-            .withColumn("kept", F.col(doc_id).eqNullSafe(F.col("keep_id")))
-            .drop(*keys, "_best"))
-
-
-def drop_exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that stay, one for each distinct text, with the columns of ``docs``."""
-    return mark_exact_duplicates(docs, text, doc_id).where("kept").select(docs.columns)
+    best = F.min(F.struct(-F.length(F.coalesce(F.col(text), F.lit(""))), F.col(doc_id).alias("id")))
+    groups = hashed.groupBy(keys).agg(best.alias("_best"), F.count("*").alias("_group_size"))
+    return hashed.join(groups, keys).withColumn("_keep_id", F.col("_best.id")).drop(*keys, "_best")

@@ -4,8 +4,9 @@ thins them, and full shingle sets confirm the rest.
 1. Documents with equal shingle sets become one representative.
 2. Each representative gets a MinHash signature. Representatives that agree on a
    whole band of it share a bucket.
-3. Every member of a bucket is compared with the bucket's smallest id. This joins
-   groups of copies, however large, with one pair for each member.
+3. Every member of a bucket is compared with the member that shares buckets with the
+   most others, usually the text that the others were copied from. This joins groups
+   of copies, however large, with a pair or two for each member.
 4. Buckets that still hold several components are compared in full, in blocks,
    across components only: a pair inside one component could add nothing.
 5. A comparison reads the signatures a batch of values at a time and stops once
@@ -29,16 +30,16 @@ from tallyline.llm.storage import key_map, maybe_in, store
 
 #: At a similarity of 0.8, two documents share none of 36 bands of 7 values once in 5,000 times.
 BANDS, BAND_ROWS = 36, 7
-#: Signature values compared before each decision.
-BATCH = 28
+#: Values of a signature, which the bands use the first of, and how many are compared before each decision.
+VALUES, BATCH = 512, 32
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 1024
 
-_FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def near_duplicate_components(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5,
-                              percent: int = 80, miss: float = 1e-6) -> DataFrame:
+                              percent: int = 80, miss: float = 1e-4) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
     Two documents are linked when 100 * shared shingles >= ``percent`` * shingles
@@ -54,16 +55,20 @@ def near_duplicate_components(docs: DataFrame, text: str = "text", doc_id: str =
                    .agg(F.min("id").alias("id"), F.min_by("bands", "id").alias("bands"),
                         F.min_by("signature", "id").alias("signature")).where("id is not null"), "copies")
     members = store(copies.select("id", "n_shingles", F.posexplode("bands").alias("band", "value")), "bands")
-    shared = members.groupBy("band", "value").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    sizes = members.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
+    members = store(members.join(sizes, ["band", "value"]), "buckets")
+    central = members.groupBy("id").agg(F.sum("size").alias("_shared"))
+    pivots = (members.join(central, "id").groupBy("band", "value")
+              .agg(F.max_by("id", F.struct("_shared", F.xxhash64("id"))).alias("pivot")))
     size = copies.select(F.col("id").alias("pivot"), F.col("n_shingles").alias("_n"), F.col("signature").alias("_other"))
-    near = (members.join(shared, ["band", "value"]).where("id <> pivot").select("id", "pivot").distinct()
+    near = (members.join(pivots, ["band", "value"]).where("id <> pivot").select("id", "pivot").distinct()
             .join(copies.select("id", "n_shingles", "signature"), "id").join(size, "pivot")
             .where(_sizes_allow("n_shingles", "_n", percent)))
     pairs = store(_plausible(near, percent / 100, miss), "pairs")
     sets_of = (docs, text, doc_id, words)
     links = store(confirm(pairs, *sets_of, percent), "links")
     found = connected_components(links)
-    rest = store(_between_components(members, shared, copies, found, percent, miss), "pairs")
+    rest = store(_between_components(members, copies, found, percent, miss), "pairs")
     if not rest.isEmpty():
         found = connected_components(links.union(confirm(rest, *sets_of, percent)))
     groups = (copies.select(*sets, "id").join(found, "id", "left")
@@ -104,7 +109,7 @@ def _sketch_one(shingles: np.ndarray) -> tuple:
     for k in range(0, len(shingles), 512):
         np.minimum(least, np.multiply.outer(_FACTORS, shingles[k:k + 512]).min(axis=1), out=least)
     factors = _FACTORS[:BAND_ROWS]
-    bands = mix((least.reshape(BANDS, BAND_ROWS) * factors).sum(axis=1, dtype=np.uint64))
+    bands = mix((least[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS) * factors).sum(axis=1, dtype=np.uint64))
     a = shingles.sum(dtype=np.uint64)
     b = mix(shingles).sum(dtype=np.uint64)
     return len(shingles), int(a.view(np.int64)), int(b.view(np.int64)), bands.view(np.int64), mix(least).astype(np.uint8).tobytes()
@@ -124,7 +129,7 @@ def least_matches(threshold: float, miss: float) -> list[tuple[int, int]]:
     """
     grid = (np.arange(20000) + 0.5) / 20000
     limits = []
-    for n in range(BATCH, BANDS * BAND_ROWS + 1, BATCH):
+    for n in range(BATCH, VALUES + 1, BATCH):
         for m in range(n + 1):
             density = np.exp(m * np.log(grid) + (n - m) * np.log1p(-grid)
                              + math.lgamma(n + 2) - math.lgamma(m + 1) - math.lgamma(n - m + 1))
@@ -145,7 +150,7 @@ def _surviving(left: np.ndarray, right: np.ndarray, limits: list[tuple[int, int]
 
 
 def _matrix(signatures) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, BANDS * BAND_ROWS)
+    return np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, VALUES)
 
 
 def _plausible(pairs: DataFrame, threshold: float, miss: float) -> DataFrame:
@@ -162,7 +167,7 @@ def _plausible(pairs: DataFrame, threshold: float, miss: float) -> DataFrame:
     return pairs.select("id", "pivot", "signature", "_other").mapInPandas(run, f"a {kind}, b {kind}")
 
 
-def _between_components(members: DataFrame, shared: DataFrame, copies: DataFrame, found: DataFrame,
+def _between_components(members: DataFrame, copies: DataFrame, found: DataFrame,
                         percent: int, miss: float) -> DataFrame:
     """Plausible pairs (a, b) that share a bucket and lie in different components.
 
@@ -170,7 +175,7 @@ def _between_components(members: DataFrame, shared: DataFrame, copies: DataFrame
     group, so a bucket of any size is spread over many bounded groups.
     """
     limits = least_matches(percent / 100, miss)
-    placed = (members.join(shared.where("size > 2").select("band", "value", "size"), ["band", "value"])
+    placed = (members.where("size > 2")
               .join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
     mixed = (placed.groupBy("band", "value").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
              .where("_low <> _high").select("band", "value"))

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +42,6 @@ def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     first = np.cumsum(counts) - counts
     features = np.zeros((counts.sum(), _N * _N), np.float32)
     if len(data):
-        passage = np.repeat(first - offsets[:-1] // PASSAGE_BYTES, sizes)
         within = np.arange(len(data)) - np.repeat(offsets[:-1], sizes)
         passage = np.repeat(first, sizes) + within // PASSAGE_BYTES
         kinds = _KIND[data]
@@ -149,11 +147,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text",
 
 def quality_score(text: Column, model: QualityModel) -> Column:
     """Score from 0 to 1 of whole texts; null counts as empty."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        scores = [model.forward(*encode_passages(data, offsets))["score"]
-                  for _, data, offsets in text_blocks(pa.array(texts, pa.large_string(), from_pandas=True))]
-        return pd.Series(np.concatenate(scores) if scores else np.zeros(0))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = [model.forward(*encode_passages(data, offsets))["score"] for _, data, offsets in text_blocks(texts)]
+        return pa.array(np.concatenate(scores) if scores else np.zeros(0))
 
     return score(text)
 

@@ -8,8 +8,10 @@ from array import array
 
 from pyspark.sql import SparkSession
 
-#: Distinct words whose ids a Python worker remembers, some 150 bytes each.
-CACHED_WORDS = 1_200_000
+#: Distinct words whose ids a Python worker remembers, some 200 bytes each.
+CACHED_WORDS = 600_000
+#: Longer words rarely come back and aren't remembered.
+CACHED_LENGTH = 13
 
 _WHITE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
@@ -44,7 +46,11 @@ class Encoder:
             part = new[start:start + 5000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in chunks]
+        encoded = [b"".join(map(self.known.__getitem__, words)) for words in chunks]
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                del self.known[word]
+        return encoded
 
 
 def _chunks(text: str) -> list[str]:
