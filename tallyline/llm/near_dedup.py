@@ -172,7 +172,8 @@ def _between_components(members: DataFrame, copies: DataFrame, found: DataFrame,
     """Plausible pairs (a, b) that share a bucket and lie in different components.
 
     A bucket's members are dealt into blocks by hash. Each pair of blocks is one
-    group, so a bucket of any size is spread over many bounded groups.
+    group, so a bucket of any size is spread over many bounded groups. A pair that
+    shares several buckets is compared in the first of them only.
     """
     limits = least_matches(percent / 100, miss)
     placed = (members.where("size > 2")
@@ -181,7 +182,7 @@ def _between_components(members: DataFrame, copies: DataFrame, found: DataFrame,
              .where("_low <> _high").select("band", "value"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    dealt = (placed.join(mixed, ["band", "value"]).join(copies.select("id", "signature"), "id")
+    dealt = (placed.join(mixed, ["band", "value"]).join(copies.select("id", "signature", "bands"), "id")
              .withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
@@ -190,16 +191,19 @@ def _between_components(members: DataFrame, copies: DataFrame, found: DataFrame,
         left, right = frame[frame["own"] == frame["low"]], frame[frame["own"] == frame["high"]]
         a_sig, b_sig = _matrix(left["signature"]), _matrix(right["signature"])
         ids, n, component = (right[c].to_numpy() for c in ("id", "n_shingles", "component"))
+        band = int(frame["band"].iloc[0])
+        a_bands, b_bands = (np.array(side["bands"].tolist(), np.int64).reshape(len(side), BANDS)[:, :band] for side in (left, right))
         found_a, found_b = [], []
         for i, (a, size, group) in enumerate(zip(left["id"], left["n_shingles"], left["component"])):
             other = np.flatnonzero((component != group) & (np.minimum(n, size) * 100 >= np.maximum(n, size) * percent))
+            other = other[~(b_bands[other] == a_bands[i]).any(axis=1)]
             alive = other[_surviving(np.broadcast_to(a_sig[i], (len(other), a_sig.shape[1])), b_sig[other], limits)]
             found_a += [a] * len(alive)
             found_b += ids[alive].tolist()
         return type(frame)({"a": found_a, "b": found_b})
 
     kind = copies.schema["id"].dataType.simpleString()
-    pairs = (dealt.select("band", "value", "low", "high", "own", "id", "n_shingles", "component", "signature")
+    pairs = (dealt.select("band", "value", "low", "high", "own", "id", "n_shingles", "component", "signature", "bands")
              .groupBy("band", "value", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}"))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
