@@ -47,17 +47,25 @@ def payload_has(col, key: str, value) -> Column:
 def is_json_object(col) -> Column:
     """True when the whole text is one JSON object.
 
-    Spark's JSON reader stops at the end of the first value, so the text must
-    also begin with ``{`` and end with ``}``.
+    Spark's JSON reader stops at the end of the first value. Read as the only
+    element of an array, the text can't go on behind its object. Single quotes
+    and NaN are not JSON.
     """
     c = _c(col)
-    return parse_payload(c).isNotNull() & c.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    alone = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{_MAP_SCHEMA}>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(parse_payload(c).isNotNull() & c.rlike(r"^\s*\{[\s\S]*\}\s*$")
+                      & (F.size(alone) == 1) & alone.getItem(0).isNotNull(), F.lit(False))
 
 
 def merge_payload(col, **fields) -> Column:
-    """Add keys to a payload; new values win. The result is JSON text."""
-    parsed = F.coalesce(parse_payload(col), F.create_map().cast(_MAP_SCHEMA))
+    """Add keys to a payload; new values win. The result is JSON text.
+
+    Numbers, arrays and nested objects of the payload stay what they are.
+    """
+    kind = "map<string,variant>"
+    parsed = F.coalesce(F.from_json(_c(col), kind), F.from_json(F.lit("{}"), kind))
     kept = F.map_filter(parsed, lambda k, v: ~k.isin(list(fields)))
     added = F.create_map(*[x for k, v in fields.items()
-                           for x in (F.lit(k), (v if isinstance(v, Column) else F.lit(v)).cast("string"))])
+                           for x in (F.lit(k), (v if isinstance(v, Column) else F.lit(v)).cast("variant"))])
     return F.to_json(F.map_concat(kept, added))

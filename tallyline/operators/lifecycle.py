@@ -121,8 +121,8 @@ def flow_nodes(edges: DataFrame) -> DataFrame:
 # Identity repair and registries ----------------------------------------------------------------
 
 def _earliest(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    """Per ``key``, ``value`` of the row with the smallest ``(event_time, event_id)``."""
-    return (df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
+    """Per ``key``, ``value`` of the row with the smallest ``(event_time, event_id)``, null if that row has none."""
+    return (df.filter(F.col(key).isNotNull())
             .groupBy(key)
             .agg(F.min(F.struct("event_time", "event_id", F.col(value).alias("v"))).alias("_m"))
             .select(F.col(key), F.col("_m.v").alias(alias)))

@@ -386,8 +386,8 @@ def business_kpis_daily(orders: DataFrame, order_payments: DataFrame, invoice_pa
     spark = orders.sparkSession
     bounds = orders.agg(F.min(F.to_date("ordered_time")).alias("lo"),
                         F.max(F.to_date("ordered_time")).alias("hi")).first()
-    opening = products.agg(F.sum(F.greatest(F.col("stock_quantity"), F.lit(0))
-                                 * F.coalesce(F.col("cost_price"), F.lit(0.0))).alias("v")).first().v
+    exact_cost = F.coalesce(F.col("cost_price").cast("decimal(20,4)"), F.lit(0).cast("decimal(20,4)"))
+    opening = products.agg(F.sum(F.greatest(F.col("stock_quantity"), F.lit(0)) * exact_cost).alias("v")).first().v
     if bounds is None or bounds.lo is None:
         return spark.createDataFrame([], "day date, payment_success_rate double, new_customers bigint, "
                                          "inventory_turnover double")
@@ -405,10 +405,10 @@ def business_kpis_daily(orders: DataFrame, order_payments: DataFrame, invoice_pa
                     .agg(F.count(F.lit(1)).alias("new_customers")))
 
     cost = products.select(F.col("id").alias("product_id"),
-                           F.coalesce("cost_price", F.lit(0.0)).alias("_cost"))
+                           exact_cost.alias("_cost"))
     sold = (logs.filter(F.col("change_type") == "SALE").join(cost, "product_id", "left")
             .groupBy(F.to_date("event_time").alias("day"))
-            .agg(F.sum(F.abs(F.col("quantity_change")) * F.coalesce(F.col("_cost"), F.lit(0.0)))
+            .agg(F.sum(F.abs(F.col("quantity_change")) * F.col("_cost")).cast("double")
                  .alias("_cogs")))
     if ledger is None:
         ledger = stock_ledger(products, logs)
@@ -419,15 +419,15 @@ def business_kpis_daily(orders: DataFrame, order_payments: DataFrame, invoice_pa
           .groupBy("day").agg(F.sum("_dv").alias("_dv")))
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     days = (spine.join(dv, "day", "left")
-            .withColumn("_value", F.lit(float(opening or 0.0))
-                        + F.sum(F.coalesce("_dv", F.lit(0.0))).over(upto)))
+            .withColumn("_value", F.lit(opening or 0).cast("decimal(38,4)")  # sold-out stock is worth exactly 0
+                        + F.coalesce(F.sum("_dv").over(upto), F.lit(0).cast("decimal(38,4)"))))
     out = days.join(rate, "day", "left").join(first_orders, "day", "left").join(sold, "day", "left")
     ok, fail = F.coalesce("_ok", F.lit(0)), F.coalesce("_fail", F.lit(0))
     return out.select(
         "day",
         F.when(ok + fail > 0, ok / (ok + fail)).cast("double").alias("payment_success_rate"),
         F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
-        F.when(F.col("_value") != 0, F.coalesce(F.col("_cogs"), F.lit(0.0)) / F.col("_value"))
+        F.when(F.col("_value") != 0, F.coalesce(F.col("_cogs"), F.lit(0.0)) / F.col("_value").cast("double"))
         .cast("double").alias("inventory_turnover"))
 
 

@@ -33,16 +33,16 @@ shp AS (
   FROM raw WHERE t IN ('SHOP_CREATED', 'SHOP_DELETED')
 ),
 id_by_email AS (
-  SELECT email, arg_min(id, (event_time, event_id)) AS id FROM acc
-  WHERE t = 'ACCOUNT_CREATED' AND email IS NOT NULL AND id IS NOT NULL GROUP BY email
+  SELECT email, arg_min_null(id, (event_time, event_id)) AS id FROM acc
+  WHERE t = 'ACCOUNT_CREATED' AND email IS NOT NULL GROUP BY email
 ),
 email_by_id AS (
-  SELECT id, arg_min(email, (event_time, event_id)) AS email FROM acc
-  WHERE t = 'ACCOUNT_CREATED' AND email IS NOT NULL AND id IS NOT NULL GROUP BY id
+  SELECT id, arg_min_null(email, (event_time, event_id)) AS email FROM acc
+  WHERE t = 'ACCOUNT_CREATED' AND id IS NOT NULL GROUP BY id
 ),
 owner_by_shop AS (
-  SELECT shop_id, arg_min(owner, (event_time, event_id)) AS owner FROM shp
-  WHERE t = 'SHOP_CREATED' AND shop_id IS NOT NULL AND owner IS NOT NULL GROUP BY shop_id
+  SELECT shop_id, arg_min_null(owner, (event_time, event_id)) AS owner FROM shp
+  WHERE t = 'SHOP_CREATED' AND shop_id IS NOT NULL GROUP BY shop_id
 ),
 closing AS (SELECT DISTINCT * FROM acc WHERE t IN ('ACCOUNT_DELETED', 'ACCOUNT_DEACTIVATED')),
 accounts AS (

@@ -62,15 +62,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
-def work_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """A fresh folder for one run of ``job``.
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate tables and checkpoints, the same for every job of a session.
 
-    With ``out_dir`` the caller chooses the location. Otherwise a new folder is
-    taken under the shared checkpoint folder, so reruns never collide and no
-    earlier output is touched.
+    On a cluster it has to be configured. A session on a single machine gets a
+    scratch folder the first time any job needs one.
     """
-    if out_dir:
-        return out_dir
     root = checkpoint_dir(spark)
     if not root:
         master = spark.sparkContext.master or ""
@@ -82,6 +79,19 @@ def work_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
         import tempfile
         root = tempfile.mkdtemp(prefix="tallyline-")
         spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def work_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """A fresh folder for one run of ``job``.
+
+    With ``out_dir`` the caller chooses the location. Otherwise a new folder is
+    taken under the shared checkpoint folder, so reruns never collide and no
+    earlier output is touched.
+    """
+    if out_dir:
+        return out_dir
+    root = shared_root(spark)
     return f"{root.rstrip('/')}/tallyline/{job}/{uuid.uuid4().hex}"
 
 
@@ -91,12 +101,13 @@ def cut_lineage(df):
     Used where one intermediate feeds several branches of a plan, so each branch
     reads the stored rows instead of re-scanning and re-shuffling the inputs, and
     a lost executor recomputes from the checkpoint rather than from the sources.
-    Without a configured checkpoint folder the plan is returned unchanged. The
-    rows are persisted while the checkpoint is written, so the inputs are
+    The rows are persisted while the checkpoint is written, so the inputs are
     computed once, not once for the job and again for the checkpoint files.
     """
-    if not checkpoint_dir(df.sparkSession):
-        return df
+    spark = df.sparkSession
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     df.persist()
     try:
         return df.checkpoint(eager=True)

@@ -54,14 +54,8 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, *key_cols: s
     """Write a table partitioned by ``partition_col``; days present in ``df`` replace
     their folders, other folders stay (dynamic partition overwrite). ``key_cols``
     spread each day over tasks (see :func:`spread_by`)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (spread_by(df, partition_col, *key_cols).write.mode("overwrite")
-         .partitionBy(partition_col).parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (spread_by(df, partition_col, *key_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
 
 
 def replace_day(df: DataFrame, path: str, day, partition_col: str = "snapshot_date") -> None:

@@ -38,7 +38,9 @@ def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         df = spark.read.schema(schema).parquet(path)
         df.limit(1).collect()
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -134,13 +136,8 @@ def snapshot_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
     later = (spark.read.schema(FACT_SCHEMA).parquet(f"{out_dir}/facts")
              .filter(F.col("day") >= F.lit(str(start)).cast("date")).drop("batch_id"))
     rebuilt = fold_snapshots(later, USER_KEYS, start, last_day, seed=seed).select(*USER_SNAPSHOT_COLUMNS)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (spread_by(rebuilt, "snapshot_date", "id").write.mode("overwrite")
-         .partitionBy("snapshot_date").parquet(snap_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (spread_by(rebuilt, "snapshot_date", "id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_date").parquet(snap_path))
 
 
 def start_user_snapshots(events: DataFrame, out_dir: str, available_now: bool = True):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import re
 
 from pyspark.sql import functions as F
@@ -65,6 +67,19 @@ def test_payload_parsing(spark):
     assert rows[0].email == "A@x.io "
 
 
+def test_only_one_whole_json_object_is_accepted(spark):
+    # Made-up payloads that a lenient reader takes for objects.
+    texts = ["{'a': 1}", '{"a": NaN}', '{"a":1}{"b":2}', '{"a":1} x }', '{"a":1},{"b":2}', "", ' {"a": [1, {"b": null}]}\n', "{}"]
+    df = spark.createDataFrame([(t,) for t in texts], "m string")
+    assert [r.ok for r in df.select(is_json_object("m").alias("ok")).collect()] == [False] * 6 + [True] * 2
+
+
+def test_merge_payload_keeps_kinds_of_values(spark):
+    out = _one(spark, merge_payload(F.col("x"), n=3), '{"a": {"b": [1, "2"]}, "k": 1.5, "t": true}')
+    assert json.loads(out) == {"a": {"b": [1, "2"]}, "k": 1.5, "t": True, "n": 3}
+    assert json.loads(_one(spark, merge_payload(F.col("x"), n="v"), "not json")) == {"n": "v"}
+
+
 def test_merge_payload_new_values_win(spark):
     out = _one(spark, merge_payload(F.col("x"), user_id=F.lit(5), note="n"), '{"user_id": 1, "k": "v"}')
     assert _one(spark, payload(F.col("x"), "user_id"), out) == "5"
