@@ -9,13 +9,13 @@ from array import array
 from pyspark.sql import SparkSession
 
 #: Distinct words whose ids a Python worker remembers, some 200 bytes each.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 900_000
 #: Longer words rarely come back and aren't remembered.
-CACHED_LENGTH = 13
+CACHED_LENGTH = 16
 
 _WHITE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_RARE_WHITE = re.compile(r"[\0\t\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_RARE_WHITE = re.compile(r"[\0\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _encoders: dict[str, Encoder] = {}
 
 
@@ -32,11 +32,13 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use the cores
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
+        #: Whether neither the case of a word nor the white space before it changes its ids.
+        self.plain = len({tuple(self.tokenizer.encode(x, add_special_tokens=False).ids) for x in ("a b", " A\nB")}) == 1
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        chunks = [_chunks(text) if text else [] for text in texts]
+        chunks = [_chunks(text, self.plain) if text else [] for text in texts]
         new = set().union(*chunks).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
@@ -53,8 +55,10 @@ class Encoder:
         return encoded
 
 
-def _chunks(text: str) -> list[str]:
-    """The words of a text, each with the white space before it."""
+def _chunks(text: str, plain: bool) -> list[str]:
+    """The words of a text, each with the white space before it, or bare and in lower case if ``plain``."""
+    if plain and not _RARE_WHITE.search(text):
+        return text.encode().lower().decode().split()
     if any(pair in text for pair in ("  ", " \n", "\n ", "\n\n")) or _RARE_WHITE.search(text):
         return _CHUNK.findall(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
