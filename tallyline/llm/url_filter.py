@@ -23,6 +23,8 @@ COMMON_WORDS = ("best", "bonus", "buy", "cheap", "farm", "free", "live", "news",
 #: Distinct words the model keeps, the most frequent ones.
 VOCABULARY = 50_000
 LONGEST_WORD = 24
+#: Share of unwanted addresses to expect at least; many have none of the words that mark them.
+LEAST_PRIOR = 0.1
 
 
 def host_of(url: Column) -> Column:
@@ -109,13 +111,15 @@ def train_url_model(pages: DataFrame, url: str = "url", unwanted: tuple[str, ...
     names = F.array_union(_words(F.col("host")), _words(F.col("path")))
     marked = rows.select(names.alias("words")).withColumn("bad", F.arrays_overlap("words", F.array(*map(F.lit, unwanted))))
     n_bad, n = marked.agg(F.count_if("bad"), F.count("*")).first()
-    prior = (n_bad + 1) / (n + 2)
+    prior = max((n_bad + 1) / (n + 2), LEAST_PRIOR)
     counted = (marked.select("bad", F.explode("words").alias("word")).groupBy("word")
                .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
                .orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(VOCABULARY).collect())
     bad, good = Counter({r["word"]: r["bad"] for r in counted if r["bad"]}), Counter({r["word"]: r["good"] for r in counted if r["good"]})
     least = max(1, (sum(bad.values()) + sum(good.values())) // 10_000)
-    frequency = Counter({w: n for w, n in (bad + good).items() if len(w) > 1})
+    # A name that known words make up is to be split, however often it occurs.
+    joined = re.compile(f"(?:{'|'.join(map(re.escape, (*unwanted, *COMMON_WORDS)))}){{2,}}")
+    frequency = Counter({w: n for w, n in (bad + good).items() if len(w) > 1 and not joined.fullmatch(w)})
     for word in (*unwanted, *COMMON_WORDS):
         frequency[word] += least
     for word in unwanted:

@@ -104,7 +104,8 @@ def test_rules_come_before_words(spark):
     # Made-up addresses.
     urls = ["http://a.Example.org/es/1", "https://x.com/de/2?a=/fr/", "http://cheappills.net/shop", "http://garden.net/roses", None, "no scheme",
             "http://news.org", "http://free-bets.net/a", "http://garden.net/tulips"]
-    df = spark.createDataFrame([(k, u, "old") for k, u in enumerate(urls)], "page_id long, url string, rule string")
+    usual = [(100 + k, f"http://garden.net/{flower}/care", "old") for k, flower in enumerate(["rose", "tulip", "lily", "iris"] * 50)]
+    df = spark.createDataFrame([(k, u, "old") for k, u in enumerate(urls)] + usual, "page_id long, url string, rule string")
     found = {r.page_id: r for r in judge_urls(df, train_url_model(df), {"org/": "allow", "example.org/es/": "block", "com/de/": "block"}).collect()}
     assert [(found[k].rule, found[k].verdict) for k in range(len(urls))] == [
         ("example.org/es/", "block"), ("com/de/", "block"), (None, "block"), (None, "allow"), (None, "allow"), (None, "allow"),
