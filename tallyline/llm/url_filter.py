@@ -25,6 +25,8 @@ VOCABULARY = 50_000
 LONGEST_WORD = 24
 #: Share of unwanted addresses to expect at least; many have none of the words that mark them.
 LEAST_PRIOR = 0.1
+#: Words of average text that smooth each class.
+SMOOTHING = 2
 
 
 def host_of(url: Column) -> Column:
@@ -91,13 +93,15 @@ class UrlModel:
 
     def score(self, host: str, path: str) -> float:
         """Probability that an address is unwanted."""
-        size = len(self.unwanted.keys() | self.other.keys()) + 1
-        of_unwanted, of_other = sum(self.unwanted.values()) + size, sum(self.other.values()) + size
+        n_unwanted, n_other = sum(self.unwanted.values()), sum(self.other.values())
         odds = math.log(self.prior / (1 - self.prior))
         for name in re.split("[^a-z]+", f"{host}/{path.lower()}"):
             for word in self.split(name) if name else ():
-                if word in self.unwanted or word in self.other:
-                    odds += math.log((self.unwanted.get(word, 0) + 1) / of_unwanted * of_other / (self.other.get(word, 0) + 1))
+                bad, good = self.unwanted.get(word, 0), self.other.get(word, 0)
+                if bad or good:
+                    # Smoothed towards the word's overall share, so that a rare word isn't held against an address.
+                    usual = SMOOTHING * (bad + good) / (n_unwanted + n_other)
+                    odds += math.log((bad + usual) / (n_unwanted + SMOOTHING) * (n_other + SMOOTHING) / (good + usual))
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
 
 
