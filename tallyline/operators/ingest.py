@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.json import is_json_object
 from tallyline.functions.text import EMAIL_PATTERN, new_id
-from tallyline.functions.time import parse_event_time
+from tallyline.functions.time import parse_event_time, partition_key
 from tallyline.operators.builders import build_events
 
 
@@ -133,3 +134,30 @@ def ingest_invoices(requests: DataFrame, now) -> tuple[DataFrame, DataFrame]:
         F.col("_time").alias("event_time"),
         F.date_format(F.col("_time"), "yyyy-MM-dd").alias("partition_key"))
     return invoices, bad.drop("_time", "_time_ok")
+
+
+def requested_events(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(request_id, received_time, body)`` requests become events stamped with their arrival.
+
+    The body must be a JSON object with a text ``event_type`` and an object
+    ``event_metadata``, whose values are kept exactly. Times in the body are
+    ignored. Other requests are rejected with a reason.
+    """
+    sent = F.try_parse_json("body")
+
+    def field(key: str):
+        return F.try_variant_get(sent, f"$.{key}", "variant")
+
+    def kind(key: str):
+        return F.coalesce(F.schema_of_variant(field(key)), F.lit("VOID"))
+
+    event_type = F.try_variant_get(sent, "$.event_type", "string")
+    ok, bad = _split(requests, F.when(~is_json_object("body"), F.lit("body is not a JSON object"))
+                     .when((kind("event_type") != "STRING") | (F.trim(event_type) == ""),
+                           F.lit("invalid event_type"))
+                     .when(~kind("event_metadata").startswith("OBJECT"), F.lit("invalid event_metadata")))
+    events = ok.select("request_id", new_id(F.lit("LOG_EVENT"), "request_id").alias("event_id"),
+                       F.col("received_time").alias("event_time"), event_type.alias("event_type"),
+                       F.to_json(field("event_metadata")).alias("event_metadata"),
+                       partition_key("received_time").alias("partition_key"))
+    return events, bad

@@ -110,3 +110,22 @@ def inventory_movement_analysis(logs: DataFrame, shop_id=None, product_id=None,
                       F.col("total_change").cast("bigint"),
                       (F.col("total_change") / F.col("movements")).alias("mean_change"),
                       F.col("positive").cast("bigint"), F.col("negative").cast("bigint"))
+
+
+def stock_alerts(ledger: DataFrame, products: DataFrame) -> DataFrame:
+    """Movements that change a product's stock level between fine, low and out.
+
+    Out is 0 or less; low is above 0 and at most the product's threshold; a product
+    without a threshold is never low.
+    """
+    limits = products.select(F.col("id").alias("product_id"), F.col("shop_id").alias("_shop"),
+                             F.col("low_stock_threshold").alias("_threshold"))
+
+    def level(stock: str):
+        return (F.when(F.col(stock) <= 0, F.lit("INVENTORY_OUT"))
+                .when(F.col(stock) <= F.col("_threshold"), F.lit("INVENTORY_LOW"))
+                .otherwise(F.lit("INVENTORY_RESTOCKED")))
+
+    return (ledger.join(limits, "product_id").filter(level("stock_before") != level("stock_after"))
+            .select("id", "product_id", F.col("_shop").alias("shop_id"), "event_time",
+                    level("stock_after").alias("event_type"), F.col("stock_after").cast("bigint").alias("stock")))

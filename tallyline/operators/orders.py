@@ -168,3 +168,33 @@ def product_order_lines(products: DataFrame, items: DataFrame, orders: DataFrame
             .select("product_id", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
                     F.coalesce("units", F.lit(0.0)).cast("double").alias("units"),
                     F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews")))
+
+
+def order_line_facts(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Every order line with its order and product, values as stored.
+
+    Lines whose order or product is unknown stay, with nulls. An order or product
+    stored more than once is matched once, so lines never multiply.
+    """
+    order = orders.groupBy(F.col("id").alias("order_id")).agg(
+        F.min(F.struct("user_id", "shop_id", F.col("status").alias("order_status"), "ordered_time")).alias("_o"))
+    product = products.groupBy(F.col("id").alias("product_id")).agg(
+        F.min(F.struct(F.col("name").alias("product_name"), "category")).alias("_p"))
+    return (items.join(order, "order_id", "left").join(product, "product_id", "left")
+            .select("id", "order_id", "product_id", "_o.user_id", "_o.shop_id", "_o.order_status",
+                    "_o.ordered_time", "_p.product_name", "_p.category", "quantity", "total_amount",
+                    "is_cancelled", "is_refunded"))
+
+
+def order_refund_totals(payments: DataFrame) -> DataFrame:
+    """Refunds per order, shop and UTC day.
+
+    Only full refunds add to ``refunded_amount``: a partially refunded payment
+    doesn't say how much of it was paid back.
+    """
+    full = F.col("status") == "REFUNDED"
+    return (payments.filter(F.col("status").isin("REFUNDED", "PARTIALLY_REFUNDED"))
+            .groupBy("order_id", "shop_id", F.to_date("event_time").alias("day"))
+            .agg(F.count_if(full).alias("full_refunds"), F.count_if(~full).alias("partial_refunds"),
+                 F.coalesce(F.sum(F.when(full, _exact("amount"))).cast("double"), F.lit(0.0))
+                 .alias("refunded_amount")))

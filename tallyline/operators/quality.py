@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.json import parse_payload
-from tallyline.functions.text import EMAIL_PATTERN, UUID4_PATTERN
+from tallyline.functions.json import parse_payload, payload_id
+from tallyline.functions.text import EMAIL_PATTERN, UUID4_PATTERN, new_id
 from tallyline.functions.time import EVENT_TIME_FORMATS
-from tallyline.schemas import PRODUCT_CATEGORIES, PRODUCT_STATUSES
+from tallyline.schemas import (
+    ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES, PAYMENT_TERMS, PRODUCT_CATEGORIES, PRODUCT_STATUSES,
+    SHIPPING_METHODS,
+)
 
 #: Foreign keys between the commerce tables: (child, column, parent, column).
 FOREIGN_KEYS = [
@@ -78,13 +81,8 @@ PRODUCT_ENUMS = {"category": PRODUCT_CATEGORIES, "status": PRODUCT_STATUSES}
 PRODUCT_LENGTHS = {"sku": 50, "name": 255, "description": 1000}
 
 
-def conform(df: DataFrame, key: str, required, enums, lengths):
-    """Check rows against required columns, enum values and string lengths.
-
-    Returns ``(conforming, rejected, failures)``: rows passing every check
-    unchanged, failing rows with a ``reject_reason`` listing the failed
-    columns, and one ``(key, failed_check)`` row per failure.
-    """
+def failed_checks(required, enums, lengths) -> F.Column:
+    """The columns of a row that fail a check, each once; an empty array when none does."""
     checks = []
     for c in required:
         checks.append(F.when(F.col(c).isNull(), F.lit(c)))
@@ -92,8 +90,17 @@ def conform(df: DataFrame, key: str, required, enums, lengths):
         checks.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(list(values)), F.lit(c)))
     for c, n in lengths.items():
         checks.append(F.when(F.length(F.col(c)) > n, F.lit(c)))
-    failed = F.array_distinct(F.filter(F.array(*checks), lambda x: x.isNotNull()))
-    marked = df.withColumn("_failed", failed)
+    return F.array_distinct(F.filter(F.array(*checks), lambda x: x.isNotNull()))
+
+
+def conform(df: DataFrame, key: str, required, enums, lengths):
+    """Check rows against required columns, enum values and string lengths.
+
+    Returns ``(conforming, rejected, failures)``: rows passing every check
+    unchanged, failing rows with a ``reject_reason`` listing the failed
+    columns, and one ``(key, failed_check)`` row per failure.
+    """
+    marked = df.withColumn("_failed", failed_checks(required, enums, lengths))
     conforming = marked.filter(F.size("_failed") == 0).drop("_failed")
     rejected = (marked.filter(F.size("_failed") > 0)
                 .withColumn("reject_reason", F.concat(F.lit("failed checks: "), F.array_join("_failed", ", ")))
@@ -106,6 +113,88 @@ def conform_products(products: DataFrame):
     return conform(products, "id", PRODUCT_REQUIRED, PRODUCT_ENUMS, PRODUCT_LENGTHS)
 
 
+_PAYMENT_RULES = {
+    "required": ["status", "method"],
+    "enums": {"status": PAYMENT_STATUSES, "method": PAYMENT_METHODS},
+    "lengths": {"transaction_reference": 100, "notes": 1000},
+    "defaults": ["transaction_fee"],
+}
+#: Per commerce table: columns that must be present, allowed values, greatest lengths,
+#: and the amounts that are 0 when absent.
+COMMERCE_RULES = {
+    "shop_orders": {
+        "required": ["status"],
+        "enums": {"status": ORDER_STATUSES, "shipping_method": SHIPPING_METHODS},
+        "lengths": {"order_number": 50, "shipping_city": 100, "shipping_country": 100, "tracking_number": 100},
+        "defaults": ["tax_amount", "shipping_amount", "discount_amount"],
+    },
+    "invoices": {
+        "required": ["status", "payment_terms"],
+        "enums": {"status": PAYMENT_STATUSES, "payment_terms": PAYMENT_TERMS},
+        "lengths": {"invoice_number": 50, "notes": 1000},
+        "defaults": ["tax_amount", "discount_amount"],
+    },
+    "shop_order_payments": _PAYMENT_RULES,
+    "invoice_payments": _PAYMENT_RULES,
+}
+
+
+def conform_commerce(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Check one commerce table: ``(conforming, rejected, counts)``.
+
+    Conforming rows have their absent amounts filled with 0, rejected ones carry
+    a reason, and ``counts`` is one row, also for an empty table.
+    """
+    rules = COMMERCE_RULES[name]
+    checks = (rules["required"], rules["enums"], rules["lengths"])
+    conforming, rejected, _ = conform(df, df.columns[0], *checks)
+    passes = F.size(failed_checks(*checks)) == 0
+    absent = F.exists(F.array(*[F.col(c).isNull() for c in rules["defaults"]]), lambda x: x)
+    counts = df.agg(F.count_if(passes).alias("conforming"), F.count_if(~passes).alias("rejected"),
+                    F.count_if(passes & absent).alias("filled"))
+    return (conforming.fillna(0.0, rules["defaults"]), rejected,
+            counts.select(F.lit(name).alias("table_name"), "conforming", "rejected", "filled"))
+
+
+#: Per table: the event its rows start with, the payload key of the row's id, the row's
+#: own id and time columns, and whether the payload names the shop.
+CREATION_EVENTS = {
+    "shop_products": ("PRODUCT_CREATED", "product_id", "id", "created_time", True),
+    "shop_orders": ("ORDER_PLACED", "order_id", "id", "ordered_time", False),
+    "invoices": ("INVOICE_CREATED", "invoice_id", "invoice_id", "issue_date", False),
+    "shop_reviews": ("REVIEW_POSTED", "review_id", "id", "created_time", False),
+    "shop_promotions": ("PROMOTION_CREATED", "promotion_id", "id", "created_time", True),
+}
+
+
+def missing_creation_events(tables: dict[str, DataFrame], events: DataFrame) -> DataFrame:
+    """Events for the rows whose creation the log doesn't hold, one per row id.
+
+    All tables meet the log in one anti-join on event type and id, so the log is
+    read once. Event ids derive from type and id: a rerun gives the same ones.
+    """
+    rows, logged_id = None, None
+    payload = parse_payload("event_metadata")
+    for source, (event_type, key, id_col, time_col, with_shop) in CREATION_EVENTS.items():
+        df = tables[source]
+        user = F.col("user_id") if "user_id" in df.columns and not with_shop else F.lit(None)
+        part = df.select(
+            F.lit(source).alias("source"), F.col(id_col).alias("entity_id"),
+            F.col(time_col).cast("timestamp").alias("event_time"), F.lit(event_type).alias("event_type"),
+            user.cast("bigint").alias("user_id"), F.lit(key).alias("_key"),
+            (F.col("shop_id") if with_shop else F.lit(None)).cast("bigint").alias("_shop"))
+        rows = part if rows is None else rows.unionByName(part)
+        match = F.col("event_type") == event_type
+        logged_id = (F.when(match, payload_id(payload, key)) if logged_id is None
+                     else logged_id.when(match, payload_id(payload, key)))
+    logged = events.select("event_type", logged_id.alias("entity_id"))
+    ids = F.create_map(F.col("_key"), F.col("entity_id"), F.lit("shop_id"), F.col("_shop"))
+    return (rows.join(logged, ["event_type", "entity_id"], "left_anti").dropDuplicates(["source", "entity_id"])
+            .select("source", "entity_id", new_id("event_type", "entity_id").alias("event_id"), "event_time",
+                    "event_type", "user_id",
+                    F.to_json(F.map_filter(ids, lambda k, v: v.isNotNull())).alias("event_metadata")))
+
+
 def partition_coverage(df: DataFrame, grain: str, start, end, time_col: str = "event_time") -> DataFrame:
     """Every hour or day bucket of ``[start, end]`` with its row count, gaps included."""
     unit = {"hour": "hour", "hourly": "hour", "day": "day", "daily": "day"}[grain]

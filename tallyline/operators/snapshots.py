@@ -515,3 +515,51 @@ def journey_funnel(stages: DataFrame) -> DataFrame:
     return (names.join(F.broadcast(counts), "stage", "left")
             .select("stage", F.coalesce("_n", F.lit(0)).cast("bigint").alias("users"))
             .withColumn("percent", F.coalesce(F.try_divide(F.col("users") * 100.0, total), F.lit(0.0))))
+
+
+def journey_conversion(users: DataFrame, shops_created: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per signup date: users, how many opened a shop and paid, and the mean days until then.
+
+    ``users`` holds ``user_id, created_time``; ``shops_created`` holds
+    ``shop_owner_id, event_time``. A first shop or payment counts whenever it
+    happened, even before the signup.
+    """
+    shop = (shops_created.filter(F.col("shop_owner_id").isNotNull())
+            .groupBy(F.col("shop_owner_id").alias("user_id")).agg(F.min("event_time").alias("_shop")))
+    paid = (payments.filter((F.col("status") == "COMPLETED") & F.col("completed_time").isNotNull())
+            .groupBy("user_id").agg(F.min("completed_time").alias("_paid")))
+
+    def days(until: str):
+        return (F.unix_micros(until) - F.unix_micros("created_time")) / F.lit(86_400_000_000.0)
+
+    return (users.join(shop, "user_id", "left").join(paid, "user_id", "left")
+            .groupBy(F.to_date("created_time").alias("signup_date"))
+            .agg(F.count(F.lit(1)).alias("users"), F.count("_shop").alias("opened_shop"),
+                 F.count("_paid").alias("paid"), F.avg(days("_shop")).alias("mean_days_to_shop"),
+                 F.avg(days("_paid")).alias("mean_days_to_payment")))
+
+
+def customer_overview(stages: DataFrame, shops: DataFrame, orders: DataFrame, order_payments: DataFrame,
+                      invoice_states: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per user of ``stages`` with shops, orders, spending, unpaid invoices and reviews.
+
+    Each source is counted per user before it is joined, so a busy user's rows
+    meet the user list as one row.
+    """
+    settled = F.coalesce(F.col("status").isin("PAID", "CANCELLED", "REFUNDED"), F.lit(False))
+    parts = [
+        shops.filter(F.col("status")).groupBy(F.col("shop_owner_id").alias("user_id"))
+        .agg(F.countDistinct("id").alias("open_shops")),
+        orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"),
+                                      F.max("ordered_time").alias("last_order_time")),
+        order_payments.filter(F.col("status") == "COMPLETED").groupBy("user_id")
+        .agg(F.sum(F.col("amount").cast("decimal(24,2)")).cast("double").alias("amount_paid")),
+        invoice_states.filter(~settled).groupBy("user_id").agg(F.count(F.lit(1)).alias("unpaid_invoices")),
+        reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews")),
+    ]
+    out = stages.select("user_id", "stage")
+    for part in parts:
+        out = out.join(part, "user_id", "left")
+    zero = {"open_shops": 0, "orders": 0, "amount_paid": 0.0, "unpaid_invoices": 0, "reviews": 0}
+    return out.fillna(zero).select("user_id", "stage", "open_shops", "orders", "last_order_time", "amount_paid",
+                                   "unpaid_invoices", "reviews")

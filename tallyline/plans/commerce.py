@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import inventory, orders, promotions, reviews
+from tallyline.operators.builders import build_events
 from tallyline.plans.common import clean_event_log, table
-from tallyline.session import work_dir
-from tallyline.sources.sinks import append_partitioned
+from tallyline.session import cut_lineage, work_dir
+from tallyline.sources.sinks import append_partitioned, write_partitioned
 
 #: Instant of the shipped promotion-validity report.
 PROMOTION_INSTANT = "2025-03-01 00:00:00"
@@ -68,6 +69,27 @@ def ledger_mismatches(spark: SparkSession, root: str) -> DataFrame:
         table(spark, root, "shop_products"), table(spark, root, "shop_inventory_logs")))
 
 
+def stock_alerts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts for products that run low, run out or recover; one event each is landed."""
+    products = table(spark, root, "shop_products")
+    ledger = inventory.stock_ledger(products, table(spark, root, "shop_inventory_logs"))
+    alerts = cut_lineage(inventory.stock_alerts(ledger, products))
+    events = build_events(alerts, F.col("event_type"), ["id"],
+                          {"product_id": F.col("product_id"), "shop_id": F.col("shop_id")})
+    write_partitioned(events.withColumn("event_date", F.to_date("event_time")),
+                      f"{work_dir(spark, 'stock_alerts', out_dir)}/alert_events", "event_date", "event_id")
+    return alerts
+
+
+def order_line_facts(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_line_facts(table(spark, root, "shop_order_items"), table(spark, root, "shop_orders"),
+                                   table(spark, root, "shop_products"))
+
+
+def order_refund_totals(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_refund_totals(table(spark, root, "shop_order_payments"))
+
+
 def _busiest(df: DataFrame, key: str):
     row = inventory.most_frequent(df, key).first()
     return None if row is None else row[key]
@@ -133,3 +155,8 @@ def review_helpfulness(spark: SparkSession, root: str) -> DataFrame:
 def apply_review_status(spark: SparkSession, root: str) -> DataFrame:
     changes = clean_event_log(spark, root, ["REVIEW_STATUS_CHANGED"])
     return reviews.apply_review_status(table(spark, root, "shop_reviews"), changes)
+
+
+def review_vote_tally(spark: SparkSession, root: str) -> DataFrame:
+    """Each review's counters with the votes that were not counted yet."""
+    return reviews.review_vote_tally(table(spark, root, "shop_reviews"), table(spark, root, "shop_review_votes"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import metrics
+from tallyline.operators.inventory import most_frequent
 from tallyline.plans.common import table
 from tallyline.session import work_dir
 from tallyline.sources.sinks import spread_by
@@ -81,3 +82,22 @@ def business_kpis_daily(spark: SparkSession, root: str) -> DataFrame:
     t = _reader(spark, root)
     return metrics.business_kpis_daily(t("shop_orders"), t("shop_order_payments"), t("invoice_payments"),
                                        t("shop_inventory_logs"), t("shop_products"))
+
+
+#: Range of the shipped single-entity report (inclusive bucket starts).
+METRICS_START, METRICS_END = "2025-02-01 00:00:00", "2025-02-28 00:00:00"
+
+
+def metrics_between(spark: SparkSession, root: str, entity: str = "user", entity_id=None, grain: str = "daily",
+                    start=METRICS_START, end=METRICS_END) -> DataFrame:
+    """One user's or product's metric rows over a range of time.
+
+    Without an id, the one with the most rows in the metric table is read.
+    """
+    build, key = {"user": (_user, "user_id"), "product": (_product, "product_id")}[entity]
+    grain = "daily" if grain == "daily" else "hourly"
+    stored = build(spark, root, grain, None)
+    if entity_id is None:
+        busiest = most_frequent(stored, key).first()
+        entity_id = busiest and busiest[key]
+    return metrics.metrics_between({grain: stored}, key, entity_id, grain, start, end)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.operators import quality
-from tallyline.plans.common import PERIOD_FIRST_INSTANT, raw_events, table
-from tallyline.session import work_dir
+from tallyline.operators.builders import operational_events
+from tallyline.plans.common import PERIOD_FIRST_INSTANT, clean_event_log, raw_events, table
+from tallyline.session import cut_lineage, work_dir
+from tallyline.sources.sinks import append_partitioned
 
 #: Last hour bucket of the shipped coverage report.
 COVERAGE_LAST_HOUR = "2025-03-31 23:00:00"
@@ -31,6 +34,34 @@ def conform_products(spark: SparkSession, root: str, out_dir: str | None = None)
     return failures
 
 
+def conform_commerce(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Check orders, invoices and payments: pass conforming rows on with absent amounts
+    filled, set the others apart, and log one validation event per table."""
+    path = work_dir(spark, "conform_commerce", out_dir)
+    report = None
+    for name in quality.COMMERCE_RULES:
+        conforming, rejected, counts = quality.conform_commerce(table(spark, root, name), name)
+        conforming.write.mode("overwrite").parquet(f"{path}/{name}")
+        rejected.write.mode("overwrite").parquet(f"{path}/{name}_rejected")
+        report = counts if report is None else report.unionByName(counts)
+    report = cut_lineage(report)
+    done = report.select(F.col("table_name").alias("validation_type"), F.current_timestamp().alias("event_time"),
+                         F.struct("conforming", "rejected", "filled").alias("results"))
+    append_partitioned(operational_events(done, "validation", "DATA_VALIDATION_COMPLETED",
+                                          ["validation_type", "event_time"]), f"{path}/validation_events")
+    return report
+
+
+def repair_event_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Find rows whose creation event the log lacks, and land the missing events."""
+    types = [rule[0] for rule in quality.CREATION_EVENTS.values()]
+    missing = cut_lineage(quality.missing_creation_events(
+        {name: table(spark, root, name) for name in quality.CREATION_EVENTS}, clean_event_log(spark, root, types)))
+    append_partitioned(missing.drop("source", "entity_id"),
+                       f"{work_dir(spark, 'repair_event_log', out_dir)}/events")
+    return missing
+
+
 def partition_coverage(spark: SparkSession, root: str, grain: str = "hour",
                        start=PERIOD_FIRST_INSTANT, end=COVERAGE_LAST_HOUR) -> DataFrame:
     return quality.partition_coverage(raw_events(spark, root), grain, start, end)

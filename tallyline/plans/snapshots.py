@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import billing
 from tallyline.operators import snapshots as snap
-from tallyline.plans.common import AS_OF, lifecycle_events, raw_events, table
-from tallyline.session import work_dir
+from tallyline.operators.lifecycle import entity_registry, shop_fields
+from tallyline.plans.common import (
+    AS_OF, LIFECYCLE_EVENT_TYPES, clean_event_log, lifecycle_events, raw_events, table,
+)
+from tallyline.session import cut_lineage, work_dir
 from tallyline.sources.sinks import read_partitioned, replace_day, write_partitioned
 
 #: Instant of the shipped point-in-time state report.
@@ -109,9 +112,11 @@ def shops_per_user(spark: SparkSession, root: str) -> DataFrame:
 def journey_stages(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Funnel stage of every user as of an instant."""
     events = lifecycle_events(spark, root)
-    invoices = table(spark, root, "invoices")
     payments = table(spark, root, "invoice_payments")
-    status = billing.invoice_status(invoices, payments, as_of)
+    return _stages(events, billing.invoice_status(table(spark, root, "invoices"), payments, as_of), payments)
+
+
+def _stages(events: DataFrame, status: DataFrame, payments: DataFrame) -> DataFrame:
     overdue = status.filter(F.col("status") == "OVERDUE").select("user_id")
     paying = payments.filter(F.col("status") == "COMPLETED").select("user_id")
     return snap.journey_stages(snap.last_day_users(events), snap.last_day_shops(events),
@@ -123,6 +128,25 @@ def journey_funnel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return snap.journey_funnel(journey_stages(spark, root, as_of))
 
 
+def customer_overview(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Each user's journey stage, shops, orders, spending, unpaid invoices and reviews."""
+    events = lifecycle_events(spark, root)
+    payments = table(spark, root, "invoice_payments")
+    states = billing.invoice_status(table(spark, root, "invoices"), payments, as_of)
+    return snap.customer_overview(_stages(events, states, payments), snap.last_day_shops(events),
+                                  table(spark, root, "shop_orders"), table(spark, root, "shop_order_payments"),
+                                  states, table(spark, root, "shop_reviews"))
+
+
+def journey_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """By signup date, how many users went on to open a shop and to pay, and how soon."""
+    events = cut_lineage(clean_event_log(spark, root, LIFECYCLE_EVENT_TYPES))
+    users = (entity_registry(events).filter((F.col("entity_type") == "USER") & F.col("created_time").isNotNull())
+             .select(F.col("entity_id").alias("user_id"), "created_time"))
+    return snap.journey_conversion(users, shop_fields(events, ["SHOP_CREATED"]),
+                                   table(spark, root, "invoice_payments"))
+
+
 #: Day of the shipped incremental snapshot job.
 SNAPSHOT_DAY = "2025-02-01"
 

@@ -37,8 +37,16 @@ def stream_user_snapshots(spark: SparkSession, root: str, out_dir: str | None =
     """Keep daily user snapshots current as events stream in."""
     prepare(spark)
     path = work_dir(spark, "stream_user_snapshots", out_dir)
-    jobs.start_user_snapshots(stream_table(spark, root, "global_events"), path).awaitTermination()
-    return jobs.read_snapshots(spark, path)
+    jobs.start_snapshots(stream_table(spark, root, "global_events"), path, jobs.USERS).awaitTermination()
+    return jobs.read_snapshots(spark, path, jobs.USERS)
+
+
+def stream_shop_snapshots(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Keep daily shop snapshots current as events stream in."""
+    prepare(spark)
+    path = work_dir(spark, "stream_shop_snapshots", out_dir)
+    jobs.start_snapshots(stream_table(spark, root, "global_events"), path, jobs.SHOPS).awaitTermination()
+    return jobs.read_snapshots(spark, path, jobs.SHOPS)
 
 
 def stream_entity_state(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,9 @@ and every timestamp is UTC.
 from __future__ import annotations
 
 TABLE_SCHEMAS: dict[str, str] = {
+    "service_requests": "request_id BIGINT, received_time TIMESTAMP, kind STRING, body STRING",
+    "shop_review_votes": ("id BIGINT, review_id BIGINT, user_id BIGINT, is_helpful BOOLEAN, "
+                          "created_time TIMESTAMP, event_time TIMESTAMP"),
     "global_events": (
         "event_id STRING, event_time TIMESTAMP, event_type STRING, event_metadata STRING, "
         "caller_entity_id BIGINT, user_id BIGINT, extra_data STRING"),
@@ -136,6 +139,11 @@ ORDER_STATUSES = [
 
 # Payment terms and the days each adds to the issue date; CUSTOM uses payment_term_days.
 PAYMENT_TERM_DAYS = {"IMMEDIATE": 0, "NET_15": 15, "NET_30": 30, "NET_45": 45, "NET_60": 60}
+PAYMENT_TERMS = [*PAYMENT_TERM_DAYS, "CUSTOM"]
+
+# Payment methods (5) and shipping methods (5).
+PAYMENT_METHODS = ["CREDIT_CARD", "DEBIT_CARD", "BANK_ACCOUNT", "DIGITAL_WALLET", "CRYPTO_WALLET"]
+SHIPPING_METHODS = ["STANDARD", "EXPRESS", "OVERNIGHT", "LOCAL_PICKUP", "INTERNATIONAL"]
 
 # Product categories (11) and product statuses (4), in declaration order.
 PRODUCT_CATEGORIES = [

@@ -5,7 +5,7 @@ micro-batch replayed after a failure (the checkpoint records a batch only after
 its sink call returns) neither loses nor doubles rows:
 
 * event ingest appends only event ids not already in the touched date folders;
-* user snapshots rewrite, from the earliest day a batch touches, every later day;
+* snapshots rewrite every day from the earliest account or shop fact of a batch on;
 * entity state is a stateful aggregation whose updates are idempotent maxima;
 * request counts write each batch's partial counts into that batch's own folder.
 
@@ -15,6 +15,8 @@ for lateness.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +25,11 @@ from pyspark.sql.utils import AnalysisException
 
 from tallyline.operators.events import clean_events
 from tallyline.operators.snapshots import (
-    USER_KEYS, USER_SNAPSHOT_COLUMNS, USER_SNAPSHOT_SCHEMA, fold_snapshots, shop_facts, user_facts,
+    SHOP_KEYS, SHOP_SNAPSHOT_COLUMNS, SHOP_SNAPSHOT_SCHEMA, USER_KEYS, USER_SNAPSHOT_COLUMNS,
+    USER_SNAPSHOT_SCHEMA, fold_snapshots, shop_facts, user_facts,
 )
 from tallyline.schemas import CLEAN_EVENT_COLUMNS
-from tallyline.sources.sinks import spread_by
+from tallyline.sources.sinks import spread_by, write_partitioned
 
 CLEAN_EVENT_SCHEMA = ("event_id STRING, event_time TIMESTAMP, event_type STRING, event_metadata STRING, "
                       "caller_entity_id BIGINT, user_id BIGINT, extra_data STRING, partition_key STRING, "
@@ -91,64 +94,80 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(CLEAN_EVENT_SCHEMA).parquet(f"{out_dir}/events").select(*CLEAN_EVENT_COLUMNS)
 
 
-# User snapshots --------------------------------------------------------------------------------
+# Daily snapshots -------------------------------------------------------------------------------
 
-FACT_SCHEMA = ("id BIGINT, email STRING, day DATE, created TIMESTAMP, deleted TIMESTAMP, "
-               "event_time TIMESTAMP, batch_id BIGINT")
 DAYS_SCHEMA = "day DATE, batch_id BIGINT"
 
 
-def snapshot_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Fold one batch of events into the user snapshot table.
+@dataclass(frozen=True)
+class SnapshotKind:
+    """What a snapshot stream keeps: how to read its facts, and the table they fold into."""
+
+    facts: Callable[[DataFrame], DataFrame]
+    fact_schema: str
+    keys: list[str]
+    columns: list[str]
+    schema: str
+    with_name: bool = False
+
+
+_FACT_TIMES = "day DATE, created TIMESTAMP, deleted TIMESTAMP, event_time TIMESTAMP, batch_id BIGINT"
+USERS = SnapshotKind(user_facts, f"id BIGINT, email STRING, {_FACT_TIMES}", USER_KEYS, USER_SNAPSHOT_COLUMNS,
+                     USER_SNAPSHOT_SCHEMA)
+SHOPS = SnapshotKind(shop_facts, f"id BIGINT, shop_owner_id BIGINT, shop_name STRING, {_FACT_TIMES}", SHOP_KEYS,
+                     SHOP_SNAPSHOT_COLUMNS, SHOP_SNAPSHOT_SCHEMA, with_name=True)
+
+
+def snapshot_batch(batch: DataFrame, out_dir: str, batch_id: int, kind: SnapshotKind) -> None:
+    """Fold one batch of events into a daily snapshot table.
 
     The batch's facts and event dates are stored first (per-batch folders, so a
-    replay overwrites rather than adds). Then every day from the earliest one the
-    batch touches (or the first new day) to the log's last day is rebuilt from
-    the snapshot of the day before plus the facts from that day on.
+    replay overwrites rather than adds). Then every day from the batch's earliest
+    fact (or the first new day) to the log's last day is rebuilt from the
+    snapshot of the day before plus the facts from that day on. Late events that
+    are no facts, such as logins, rebuild nothing.
     """
     spark = batch.sparkSession
-    facts = user_facts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    facts.write.mode("overwrite").parquet(f"{out_dir}/facts/batch_id={batch_id}")
+    (kind.facts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").parquet(f"{out_dir}/facts/batch_id={batch_id}"))
     days = batch.select(F.to_date("event_time").alias("day")).distinct()
     (days.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").parquet(f"{out_dir}/log_days/batch_id={batch_id}"))
 
-    all_days = spark.read.schema(DAYS_SCHEMA).parquet(f"{out_dir}/log_days")
-    bounds = all_days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"),
-                          F.min(F.when(F.col("batch_id") == batch_id, F.col("day"))).alias("touched"),
-                          F.max(F.when(F.col("batch_id") < batch_id, F.col("day"))).alias("prev_hi")).first()
+    facts = spark.read.schema(kind.fact_schema).parquet(f"{out_dir}/facts")
+    touched = facts.filter(F.col("batch_id") == batch_id).agg(F.min("day")).first()[0]
+    bounds = spark.read.schema(DAYS_SCHEMA).parquet(f"{out_dir}/log_days").agg(
+        F.min("day").alias("lo"), F.max("day").alias("hi"),
+        F.max(F.when(F.col("batch_id") < batch_id, F.col("day"))).alias("prev_hi")).first()
     if bounds.lo is None:
         return
-    first_day, last_day = bounds.lo, bounds.hi
-    starts = [d for d in (bounds.touched,
-                          (bounds.prev_hi + timedelta(days=1)) if bounds.prev_hi else first_day) if d]
-    start = max(min(starts), first_day)
-    if start > last_day:
+    first_new = bounds.prev_hi + timedelta(days=1) if bounds.prev_hi else bounds.lo
+    start = min(first_new, touched or first_new)
+    if start > bounds.hi:
         return
 
     snap_path = f"{out_dir}/snapshots"
     seed = None
-    if start > first_day:
-        existing = _read_or_none(spark, snap_path, USER_SNAPSHOT_SCHEMA)
+    if start > bounds.lo:
+        existing = _read_or_none(spark, snap_path, kind.schema)
         if existing is not None:
             seed = existing.filter(F.col("snapshot_date") == F.lit(str(start - timedelta(days=1))).cast("date"))
             seed = seed.checkpoint(eager=True)
-    later = (spark.read.schema(FACT_SCHEMA).parquet(f"{out_dir}/facts")
-             .filter(F.col("day") >= F.lit(str(start)).cast("date")).drop("batch_id"))
-    rebuilt = fold_snapshots(later, USER_KEYS, start, last_day, seed=seed).select(*USER_SNAPSHOT_COLUMNS)
-    (spread_by(rebuilt, "snapshot_date", "id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(snap_path))
+    later = facts.filter(F.col("day") >= F.lit(str(start)).cast("date")).drop("batch_id")
+    rebuilt = fold_snapshots(later, kind.keys, start, bounds.hi, with_name=kind.with_name, seed=seed)
+    write_partitioned(rebuilt.select(*kind.columns), snap_path, "snapshot_date", "id")
 
 
-def start_user_snapshots(events: DataFrame, out_dir: str, available_now: bool = True):
+def start_snapshots(events: DataFrame, out_dir: str, kind: SnapshotKind, available_now: bool = True):
+    """Keep the daily snapshots of ``kind`` (``USERS`` or ``SHOPS``) current from the event stream."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        snapshot_batch(batch, out_dir, batch_id)
+        snapshot_batch(batch, out_dir, batch_id, kind)
+
     return _run(events, handle, f"{out_dir}/_checkpoint", available_now)
 
 
-def read_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(USER_SNAPSHOT_SCHEMA).parquet(f"{out_dir}/snapshots").select(
-        *USER_SNAPSHOT_COLUMNS)
+def read_snapshots(spark: SparkSession, out_dir: str, kind: SnapshotKind) -> DataFrame:
+    return spark.read.schema(kind.schema).parquet(f"{out_dir}/snapshots").select(*kind.columns)
 
 
 # Entity state ------------------------------------------------------------------------------------

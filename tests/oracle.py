@@ -14,7 +14,7 @@ import pandas as pd
 TABLES = [
     "global_events", "shop_products", "shop_orders", "shop_order_items", "shop_order_payments",
     "invoice_payments", "invoices", "shop_inventory_logs", "shop_promotions",
-    "shop_promotion_usages", "shop_reviews", "request_response_logs",
+    "shop_promotion_usages", "shop_reviews", "shop_review_votes", "request_response_logs", "service_requests",
 ]
 
 

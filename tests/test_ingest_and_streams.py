@@ -72,7 +72,9 @@ def test_stream_ingest_equals_batch_across_restart(spark, small_root, tmp_path):
     assert _rows(got, CLEAN_EVENT_COLUMNS) == _rows(want, CLEAN_EVENT_COLUMNS)
 
 
-def test_stream_snapshots_equal_backfill_across_restart(spark, small_root, tmp_path):
+@pytest.mark.parametrize("kind, fold", [(jobs.USERS, snap.user_snapshots), (jobs.SHOPS, snap.shop_snapshots)],
+                         ids=["users", "shops"])
+def test_stream_snapshots_equal_backfill_across_restart(spark, small_root, tmp_path, kind, fold):
     src = tmp_path / "src"
     files = _split(f"{small_root}/global_events.parquet", tmp_path / "all", 3)
     src.mkdir()
@@ -81,10 +83,10 @@ def test_stream_snapshots_equal_backfill_across_restart(spark, small_root, tmp_p
         for f in batch:
             (src / f.name).write_bytes(f.read_bytes())
         stream = stream_folder(spark, str(src), TABLE_SCHEMAS["global_events"], max_files_per_trigger=1)
-        jobs.start_user_snapshots(stream, out).awaitTermination()
-    got = jobs.read_snapshots(spark, out)
-    want = snap.user_snapshots(read_table(spark, small_root, "global_events"))
-    assert _rows(got, snap.USER_SNAPSHOT_COLUMNS) == _rows(want, snap.USER_SNAPSHOT_COLUMNS)
+        jobs.start_snapshots(stream, out, kind).awaitTermination()
+    got = jobs.read_snapshots(spark, out, kind)
+    want = fold(read_table(spark, small_root, "global_events"))
+    assert _rows(got, kind.columns) == _rows(want, kind.columns)
 
 
 def test_stream_entity_state_equals_last_snapshot_day(spark, small_root, tmp_path):
