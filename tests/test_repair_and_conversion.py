@@ -80,3 +80,17 @@ def test_vote_tally_equals_counting_by_hand(spark, root):
             expected[v.review_id][0 if v.is_helpful else 1] += 1
     got = {r.review_id: [r.helpful_votes, r.not_helpful_votes] for r in review_vote_tally(spark, root).collect()}
     assert got == expected
+
+
+def test_overview_has_zeros_for_users_without_rows(spark):
+    stages = spark.createDataFrame([(1, "Customer"), (2, "Lead")], "user_id BIGINT, stage STRING")
+    shops = spark.createDataFrame([(5, 1, True), (5, 1, True), (6, 1, False), (7, 3, True)],
+                                  "id BIGINT, shop_owner_id BIGINT, status BOOLEAN")
+    orders = spark.createDataFrame([(1, DAY), (1, None)], "user_id BIGINT, ordered_time TIMESTAMP")
+    payments = spark.createDataFrame([(1, "COMPLETED", 0.1), (1, "COMPLETED", 0.2), (1, "FAILED", 9.0)],
+                                     "user_id BIGINT, status STRING, amount DOUBLE")
+    invoices = spark.createDataFrame([(1, "PAID"), (1, "OVERDUE"), (1, None)], "user_id BIGINT, status STRING")
+    reviews = spark.createDataFrame([(1,)], "user_id BIGINT")
+    got = {tuple(r) for r in
+           snapshots.customer_overview(stages, shops, orders, payments, invoices, reviews).collect()}
+    assert got == {(1, "Customer", 1, 2, DAY, 0.3, 2, 1), (2, "Lead", 0, 0, None, 0.0, 0, 0)}
