@@ -18,11 +18,17 @@ from pyspark.sql import functions as F
 #: Words that mark an address as unwanted when the model learns; other words are learned from their company.
 UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "casino", "escort", "gambling", "loan", "lottery", "malware", "phishing", "pills",
                   "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "warez", "xxx")
-#: Words that often stand beside them in run-together names.
-COMMON_WORDS = ("best", "bonus", "buy", "cheap", "farm", "free", "live", "news", "online", "shop", "site", "track", "web", "win", "world")
+#: Sites on which a word has to occur before names are split into it; a name of its own occurs on fewer.
+LEAST_SITES = 3
+#: A name is made up of words if each is on so many times as many sites as the name.
+MORE_COMMON = 5
 #: Distinct words the model keeps, the most frequent ones.
 VOCABULARY = 50_000
-LONGEST_WORD = 24
+SHORTEST_WORD, LONGEST_WORD = 3, 24
+#: Least sum of word frequencies, so that a word of a small table doesn't pass for a very common one.
+LEAST_TOTAL = 10_000
+#: Least share of the words that mark an address: enough to part four letters from an unknown word, not three.
+MARK_SHARE = 1 / 5000
 #: Share of unwanted addresses to expect at least; many have none of the words that mark them.
 LEAST_PRIOR = 0.1
 #: Words of average text that smooth each class.
@@ -40,6 +46,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def site_of(host: Column) -> Column:
+    """Name of a site without subdomains and ending, so that its mirrors count as one."""
+    return F.regexp_extract(host, r"([^.]+)(?:\.(?:ac|co|com|edu|gov|net|org))?\.[^.]+$", 1)
+
+
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest of ``rules`` (``host/path``) that fits, or null.
 
@@ -61,13 +72,13 @@ def _words(text: Column) -> Column:
 class UrlModel:
     """Word frequencies for splitting names, and word counts of unwanted and other addresses."""
 
-    frequency: dict[str, int]
+    frequency: dict[str, float]
     unwanted: dict[str, int] = field(default_factory=dict)
     other: dict[str, int] = field(default_factory=dict)
     prior: float = 0.5
 
     def __post_init__(self) -> None:
-        self.total = sum(self.frequency.values()) + 1
+        self.total = max(sum(self.frequency.values()), LEAST_TOTAL)
         self._split: dict[str, list[str]] = {}
 
     def split(self, name: str) -> list[str]:
@@ -87,33 +98,65 @@ class UrlModel:
         return self._split[name]
 
     def _chance(self, word: str) -> float:
-        """Log probability; an unknown word loses a factor of ten with each letter."""
+        """Log probability; an unknown word loses a factor of ten with each letter, and a very short one no less than three."""
         known = self.frequency.get(word)
-        return math.log(known / self.total) if known else math.log(10 / self.total) - len(word) * math.log(10)
+        return math.log(known / self.total) if known else -(1 + max(len(word), SHORTEST_WORD)) * math.log(10)
+
+    def words(self, host: str, path: str) -> list[str]:
+        """The words of an address, with its names split."""
+        return [word for name in re.split("[^a-z]+", f"{host}/{path.lower()}") if name for word in self.split(name)]
 
     def score(self, host: str, path: str) -> float:
         """Probability that an address is unwanted."""
         n_unwanted, n_other = sum(self.unwanted.values()), sum(self.other.values())
         odds = math.log(self.prior / (1 - self.prior))
-        for name in re.split("[^a-z]+", f"{host}/{path.lower()}"):
-            for word in self.split(name) if name else ():
-                bad, good = self.unwanted.get(word, 0), self.other.get(word, 0)
-                if bad or good:
-                    # Smoothed towards the word's overall share, so that a rare word isn't held against an address.
-                    usual = SMOOTHING * (bad + good) / (n_unwanted + n_other)
-                    odds += math.log((bad + usual) / (n_unwanted + SMOOTHING) * (n_other + SMOOTHING) / (good + usual))
+        for word in self.words(host, path):
+            bad, good = self.unwanted.get(word, 0), self.other.get(word, 0)
+            if bad or good:
+                # Smoothed towards the word's overall share, so that a rare word isn't held against an address.
+                usual = SMOOTHING * (bad + good) / (n_unwanted + n_other)
+                odds += math.log((bad + usual) / (n_unwanted + SMOOTHING) * (n_other + SMOOTHING) / (good + usual))
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
 
 
+def splitting_words(rows: DataFrame, unwanted: tuple[str, ...]) -> dict[str, float]:
+    """Words into which names are split, with the number of sites that have them.
+
+    A word of the language is on many sites, a name on its own. Names that became
+    known on other sites too are left out where far more common words make them up.
+    """
+    names = F.array_union(_words(F.col("host")), _words(F.col("path")))
+    counted = (rows.select(site_of(F.col("host")).alias("site"), F.explode(names).alias("word"))
+               .where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD))
+               .groupBy("word").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= LEAST_SITES))
+    sites = {r["word"]: r["sites"] for r in counted.collect()}
+    least = max(sum(sites.values()), LEAST_TOTAL) * MARK_SHARE
+    sites |= {word: max(sites.get(word, 0), least) for word in unwanted}
+    return {word: n for word, n in sites.items() if word in unwanted or not _made_up(word, sites)}
+
+
+def _made_up(name: str, sites: dict[str, float]) -> bool:
+    """Whether words that are far more common than ``name`` make it up."""
+    least, reached = MORE_COMMON * sites[name], [True]
+    for end in range(1, len(name) + 1):
+        reached.append(any(reached[start] and sites.get(name[start:end], 0) >= least for start in range(end - SHORTEST_WORD + 1)))
+    return reached[-1]
+
+
 def train_url_model(pages: DataFrame, url: str = "url", unwanted: tuple[str, ...] = UNWANTED_WORDS) -> UrlModel:
     """Learn from all addresses of ``pages``.
 
-    Word frequencies come from names that are already separated. Addresses with a
-    word of ``unwanted`` teach which words keep such company, all others which don't.
+    Names are split first. Addresses with a word of ``unwanted`` then teach which
+    words keep such company, all others which don't.
     """
     rows = pages.select(host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    names = F.array_union(_words(F.col("host")), _words(F.col("path")))
-    marked = rows.select(names.alias("words")).withColumn("bad", F.arrays_overlap("words", F.array(*map(F.lit, unwanted))))
+    splitter = UrlModel(splitting_words(rows, unwanted))
+
+    @F.pandas_udf("array<string>")
+    def words(hosts: pd.Series, paths: pd.Series) -> pd.Series:
+        return pd.Series([sorted(set(splitter.words(h, p))) for h, p in zip(hosts, paths)], dtype="object")
+
+    marked = rows.select(words("host", "path").alias("words")).withColumn("bad", F.arrays_overlap("words", F.array(*map(F.lit, unwanted))))
     n_bad, n = marked.agg(F.count_if("bad"), F.count("*")).first()
     prior = max((n_bad + 1) / (n + 2), LEAST_PRIOR)
     counted = (marked.select("bad", F.explode("words").alias("word")).groupBy("word")
@@ -121,14 +164,9 @@ def train_url_model(pages: DataFrame, url: str = "url", unwanted: tuple[str, ...
                .orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(VOCABULARY).collect())
     bad, good = Counter({r["word"]: r["bad"] for r in counted if r["bad"]}), Counter({r["word"]: r["good"] for r in counted if r["good"]})
     least = max(1, (sum(bad.values()) + sum(good.values())) // 10_000)
-    # A name that known words make up is to be split, however often it occurs.
-    joined = re.compile(f"(?:{'|'.join(map(re.escape, (*unwanted, *COMMON_WORDS)))}){{2,}}")
-    frequency = Counter({w: n for w, n in (bad + good).items() if len(w) > 1 and not joined.fullmatch(w)})
-    for word in (*unwanted, *COMMON_WORDS):
-        frequency[word] += least
     for word in unwanted:
         bad[word] += least
-    return UrlModel(dict(frequency), dict(bad), dict(good), prior)
+    return UrlModel(splitter.frequency, dict(bad), dict(good), prior)
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: dict[str, str], url: str = "url", block_from: float = 0.5) -> DataFrame:

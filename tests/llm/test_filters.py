@@ -111,3 +111,21 @@ def test_rules_come_before_words(spark):
         ("example.org/es/", "block"), ("com/de/", "block"), (None, "block"), (None, "allow"), (None, "allow"), (None, "allow"),
         (None, "allow"), (None, "block"), (None, "allow")]
     assert (found[1].host, found[1].path, found[4].host, found[6].path) == ("x.com", "/de/2", "", "")
+
+
+def test_names_are_split_however_many_pages_they_have(spark):
+    # Made-up addresses.
+    urls = ([f"http://luckycasino.net/en/{k}" for k in range(30)] + [f"http://www.megabets.org/{k}" for k in range(30)]
+            + [f"http://{site}.example.com/en/{k}" for site in ("garden", "essex", "sloan", "alphabet") for k in range(100)]
+            + [f"http://{site}.net/{path}" for site in ("red", "green", "blue") for path in ("velvet-rope", "alphabet")])
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    model = train_url_model(df)
+    assert [r.url for r in judge_urls(df, model, {}).where("verdict = 'block'").orderBy("page_id").collect()] == urls[:60]
+    assert model.split("velvetrope") == ["velvet", "rope"] and model.split("alphabet") == ["alphabet"]
+
+
+def test_names_known_elsewhere_are_split_into_far_more_common_words(spark):
+    # Made-up addresses.
+    urls = [f"http://s{chr(97 + k)}.net/{path}" for k in range(20) for path in ("velvet", "rope", *["velvetrope", "ropeladder"] * (k < 4))]
+    model = train_url_model(spark.createDataFrame([(u,) for u in urls], "url string"))
+    assert model.split("velvetrope") == ["velvet", "rope"] and model.split("ropeladder") == ["ropeladder"]
