@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.llm.storage import store
+
 #: Words that mark an address as unwanted when the model learns; other words are learned from their company.
 UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "casino", "escort", "gambling", "loan", "lottery", "malware", "phishing", "pills",
                   "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "warez", "xxx")
@@ -22,8 +23,8 @@ UNWANTED_WORDS = ("ads", "adult", "bet", "bets", "casino", "escort", "gambling",
 LEAST_SITES = 3
 #: A name is made up of words if each is on so many times as many sites as the name.
 MORE_COMMON = 5
-#: Distinct words the model keeps, the most frequent ones.
-VOCABULARY = 50_000
+#: Words with this share of all occurrences are looked up in memory, at most 10,000 and the marks; the others are joined.
+COMMON_SHARE = 1 / 10_000
 SHORTEST_WORD, LONGEST_WORD = 3, 24
 #: Least sum of word frequencies, so that a word of a small table doesn't pass for a very common one.
 LEAST_TOTAL = 10_000
@@ -31,7 +32,7 @@ LEAST_TOTAL = 10_000
 MARK_SHARE = 1 / 5000
 #: Share of unwanted addresses to expect at least; many have none of the words that mark them.
 LEAST_PRIOR = 0.1
-#: Words of average text that smooth each class.
+#: Occurrences added to each word, dealt to the classes by size, so that a word seen once tells little in a table of any size.
 SMOOTHING = 2
 
 
@@ -70,12 +71,12 @@ def _words(text: Column) -> Column:
 
 @dataclass
 class UrlModel:
-    """Word frequencies for splitting names, and word counts of unwanted and other addresses."""
+    """Word frequencies for splitting names, and the log odds that each word gives an address of being unwanted."""
 
     frequency: dict[str, float]
-    unwanted: dict[str, int] = field(default_factory=dict)
-    other: dict[str, int] = field(default_factory=dict)
     prior: float = 0.5
+    common: dict[str, float] = field(default_factory=dict)
+    rare: DataFrame | None = None  # (word, odds) of all words that aren't in ``common``
 
     def __post_init__(self) -> None:
         self.total = max(sum(self.frequency.values()), LEAST_TOTAL)
@@ -106,17 +107,11 @@ class UrlModel:
         """The words of an address, with its names split."""
         return [word for name in re.split("[^a-z]+", f"{host}/{path.lower()}") if name for word in self.split(name)]
 
-    def score(self, host: str, path: str) -> float:
-        """Probability that an address is unwanted."""
-        n_unwanted, n_other = sum(self.unwanted.values()), sum(self.other.values())
-        odds = math.log(self.prior / (1 - self.prior))
-        for word in self.words(host, path):
-            bad, good = self.unwanted.get(word, 0), self.other.get(word, 0)
-            if bad or good:
-                # Smoothed towards the word's overall share, so that a rare word isn't held against an address.
-                usual = SMOOTHING * (bad + good) / (n_unwanted + n_other)
-                odds += math.log((bad + usual) / (n_unwanted + SMOOTHING) * (n_other + SMOOTHING) / (good + usual))
-        return 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
+    def read(self, host: str, path: str) -> tuple[float, list[str]]:
+        """Log odds of an address by its common words, and its other words."""
+        words = self.words(host, path)
+        return (math.log(self.prior / (1 - self.prior)) + sum(self.common.get(w, 0.0) for w in words),
+                [w for w in words if w not in self.common])
 
 
 def splitting_words(rows: DataFrame, unwanted: tuple[str, ...]) -> dict[str, float]:
@@ -159,14 +154,18 @@ def train_url_model(pages: DataFrame, url: str = "url", unwanted: tuple[str, ...
     marked = rows.select(words("host", "path").alias("words")).withColumn("bad", F.arrays_overlap("words", F.array(*map(F.lit, unwanted))))
     n_bad, n = marked.agg(F.count_if("bad"), F.count("*")).first()
     prior = max((n_bad + 1) / (n + 2), LEAST_PRIOR)
-    counted = (marked.select("bad", F.explode("words").alias("word")).groupBy("word")
-               .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
-               .orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(VOCABULARY).collect())
-    bad, good = Counter({r["word"]: r["bad"] for r in counted if r["bad"]}), Counter({r["word"]: r["good"] for r in counted if r["good"]})
-    least = max(1, (sum(bad.values()) + sum(good.values())) // 10_000)
-    for word in unwanted:
-        bad[word] += least
-    return UrlModel(splitter.frequency, dict(bad), dict(good), prior)
+    # Words of ``unwanted`` get a row each, whether they occur or not.
+    marks = pages.sparkSession.range(1).select(F.lit(None).cast("boolean").alias("bad"), F.explode(F.array(*map(F.lit, unwanted))).alias("word"))
+    counts = store(marked.select("bad", F.explode("words").alias("word")).union(marks).groupBy("word")
+                   .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")), "url_words")
+    n_unwanted, n_other = counts.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
+    total = n_unwanted + n_other
+    share, least = (n_unwanted + 1) / (total + 2), max(1, total // 10_000)
+    bad = F.col("bad") + F.when(F.col("word").isin(*unwanted), least).otherwise(0)
+    odds = F.log((bad / share + SMOOTHING) / (F.col("good") / (1 - share) + SMOOTHING))
+    is_common = F.col("word").isin(*unwanted) | (F.col("bad") + F.col("good") >= max(total, 1) * COMMON_SHARE)
+    common = {r["word"]: r["odds"] for r in counts.where(is_common).select("word", odds.alias("odds")).collect()}
+    return UrlModel(splitter.frequency, prior, common, counts.where(~is_common).select("word", odds.alias("odds")))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: dict[str, str], url: str = "url", block_from: float = 0.5) -> DataFrame:
@@ -177,11 +176,26 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: dict[str, str], url: st
     ``://`` have no host and no path, and are allowed. Columns named like an added one
     are replaced.
     """
-    @F.pandas_udf("double")
-    def score(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([model.score(h, p) for h, p in zip(hosts, paths)], dtype="float64")
-
-    named = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
-    judged = named.withColumns({"rule": matching_rule(F.col("host"), F.col("path"), rules), "score": score("host", "path")})
+    reader = replace(model, rare=None)
+
+    @F.pandas_udf("odds double, rare array<string>")
+    def read(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([reader.read(h, p) for h, p in zip(hosts, paths)], columns=["odds", "rare"])
+
+    named = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))}).withColumn("_read", read("host", "path"))
+    odds = F.col("_read.odds")
+    if model.rare is not None:
+        # Addresses without rare words match nothing: a number of their own spreads them over the tasks.
+        named = named.withColumn("_address", F.when(F.size("_read.rare") > 0, F.concat("host", "path"))
+                                 .otherwise(F.monotonically_increasing_id().cast("string")))
+        # Decimals add up to the same sum in any order.
+        rare = (named.where(F.size("_read.rare") > 0).select("_address", "_read.rare").dropDuplicates(["_address"])
+                .select("_address", F.explode("rare").alias("word")).join(model.rare, "word")
+                .groupBy("_address").agg(F.sum(F.col("odds").cast("decimal(20,12)")).cast("double").alias("_rare_odds")))
+        named = named.join(rare, "_address", "left")
+        odds += F.coalesce("_rare_odds", F.lit(0.0))
+    judged = (named.withColumns({"rule": matching_rule(F.col("host"), F.col("path"), rules),
+                                 "score": 1 / (1 + F.exp(-F.greatest(F.lit(-50.0), F.least(F.lit(50.0), odds))))})
+              .drop("_read", "_address", "_rare_odds"))
     by_rule = F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule")) if rules else F.lit(None)
     return judged.withColumn("verdict", F.coalesce(by_rule, F.when(F.col("score") >= block_from, "block").otherwise("allow")))

@@ -129,3 +129,14 @@ def test_names_known_elsewhere_are_split_into_far_more_common_words(spark):
     urls = [f"http://s{chr(97 + k)}.net/{path}" for k in range(20) for path in ("velvet", "rope", *["velvetrope", "ropeladder"] * (k < 4))]
     model = train_url_model(spark.createDataFrame([(u,) for u in urls], "url string"))
     assert model.split("velvetrope") == ["velvet", "rope"] and model.split("ropeladder") == ["ropeladder"]
+
+
+def test_rare_words_count_in_a_table_of_any_size(spark):
+    # Made-up addresses.
+    urls = ["http://velvet-casino.net/", "http://velvet-ochre.net/", "http://velvet-ochre.net/", "http://quilt-ochre.net/", None]
+    few = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for fillers in (500, 60_000):
+        word = F.translate(F.lower(F.hex(F.col("id") % fillers + 65_536)), "0123456789", "ghijklmnop")
+        df = few.union(spark.range(4 * fillers).select(F.col("id") + 100, F.concat(F.lit("http://garden.net/"), word)))
+        found = judge_urls(df, train_url_model(df), {}).where("page_id < 100").orderBy("page_id").collect()
+        assert [r.verdict for r in found] == ["block", "block", "block", "allow", "allow"]
