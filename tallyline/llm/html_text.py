@@ -4,7 +4,8 @@ Each element gets its characters per tag, lowered by the share of characters and
 tags that belong to links. The element whose children have the largest sum of
 densities holds the main text. Neighbours of it and of its ancestors belong to
 the text too when they are no less dense than the sparsest element on the path
-from the body. Elements that are page furniture by name or by class never count.
+from the body. Page furniture never counts: elements that are so by tag, and those
+named so by class, id or role unless they hold the article or most of the text.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion "
     "related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Those of them whose elements can be as dense as an article.
+FOREIGN_WORDS = set("ad ads advert advertisement adverts comment comments consent cookie cookies respond sponsor sponsored".split())
 #: Open elements that a start tag ends.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
@@ -43,6 +46,7 @@ class _Page:
 
     def __init__(self, source: str) -> None:
         self.tags, self.parents, self.furniture = ["html"], [-1], [False]
+        self.names: dict[int, set[str]] = {}  # words of elements that are named like furniture
         self.pieces: list[tuple[int, str]] = []  # (element, text); a space stands for the edge of a block
         self.open, at = [0], 0
         for token in _TOKEN.finditer(source):
@@ -51,6 +55,8 @@ class _Page:
             if token[3]:
                 (self._end if token[2] else self._start)(token[3].lower(), token[4])
         self._text(source[at:])
+        if self.names:
+            self._judge_names()
 
     def _text(self, text: str) -> None:
         if text:
@@ -65,17 +71,51 @@ class _Page:
         node, parent = len(self.tags), self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.furniture.append(self.furniture[parent] or self._is_furniture(tag, attributes))
+        self.furniture.append(self.furniture[parent] or self._is_furniture(node, tag, attributes))
         self.open.append(node)
 
-    def _is_furniture(self, tag: str, attributes: str) -> bool:
+    def _is_furniture(self, node: int, tag: str, attributes: str) -> bool:
+        """Whether an element is furniture by its tag; names are kept until the whole page is known."""
         if tag in ("body", "main"):
             return False
-        words = {w for value in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())} if attributes else set()
+        words = {w for value in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", value.lower()) if w} if attributes else set()
         found = words & FURNITURE_WORDS
         if tag == "header" or found == {"header"}:  # an article's own header has its title
-            return not any(self.tags[i] in ("article", "main") for i in self.open)
-        return tag in FURNITURE or bool(found) or "hidden" in attributes.lower().split()
+            if any(self.tags[i] in ("article", "main") for i in self.open):
+                return False
+        if found:
+            self.names[node] = words
+        return tag in FURNITURE or tag == "header" or "hidden" in attributes.lower().split()
+
+    def _judge_names(self) -> None:
+        """Make furniture of the elements named so, except those that hold the article or read like it."""
+        size = len(self.tags)
+        chars, tags, linked, inside = [0] * size, [1] * size, [False] * size, [False] * size
+        holds = [tag in ("article", "main") and not self.furniture[n] for n, tag in enumerate(self.tags)]
+        for node in range(1, size):
+            parent = self.parents[node]
+            linked[node] = linked[parent] or self.tags[node] == "a"
+            inside[node] = inside[parent] or self.tags[parent] in ("article", "main")
+        for node, text in self.pieces:
+            if not linked[node] and not self.furniture[node]:
+                chars[node] += len(text.strip())
+        for node in range(size - 1, 0, -1):
+            if not self.furniture[node]:
+                parent = self.parents[node]
+                chars[parent] += chars[node]
+                tags[parent] += tags[node]
+                holds[parent] |= holds[node]
+
+        def stays(node: int, words: set[str]) -> bool:
+            most = 2 * chars[node] > chars[0]
+            if holds[node]:
+                return most or not inside[node]
+            if inside[node]:  # a section such as "related-work" has text, one such as "related-posts" has links
+                return not words & FOREIGN_WORDS and (most or not words <= FURNITURE_WORDS and chars[node] * tags[0] >= chars[0] * tags[node])
+            return most and not holds[0]
+
+        for node in range(1, size):
+            self.furniture[node] |= self.furniture[self.parents[node]] or node in self.names and not stays(node, self.names[node])
 
     def _close(self, tags: set[str]) -> None:
         """End the innermost open element among ``tags``, unless a container lies between."""

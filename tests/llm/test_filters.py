@@ -30,6 +30,19 @@ def test_main_text(source, text):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "header-fixed", "nav-open", "no-ads"])
+def test_names_of_wrappers_do_not_hide_the_text(name):
+    around = f"<div class='sidebar'>Side</div><div class='{name}'>%s</div><div class='ad'>Buy</div>"
+    assert main_text(around % f"<article><p>{PARAGRAPH}</p></article>") == PARAGRAPH.strip()
+    assert main_text(around % f"<div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div>") == (PARAGRAPH * 2).strip()
+
+
+def test_sections_of_an_article_are_judged_by_density():
+    page = (f"<nav><a href=/>Home</a></nav><article><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p><section id='related-work'><p>{PARAGRAPH * 2}</p></section>"
+            f"<div class='related-posts'><a href=/a>{PARAGRAPH}</a></div><div class='comment-list'><p>{PARAGRAPH * 2}</p></div></article>")
+    assert main_text(page) == (PARAGRAPH * 4).strip()
+
+
 def test_main_text_of_a_column(spark):
     df = spark.createDataFrame([("<p>a</p>",), (None,)], "html string")
     assert [r.t for r in df.select(extract_main_text(F.col("html")).alias("t")).collect()] == ["a", ""]
