@@ -2,9 +2,9 @@
 
 Each element gets its characters per tag, lowered by the share of characters and
 tags that belong to links. The element whose children have the largest sum of
-densities holds the main text. Neighbours of it and of its ancestors belong to
-the text too when they are no less dense than the sparsest element on the path
-from the body. Page furniture never counts: elements that are so by tag, and those
+densities holds the main text. Neighbours of it and of its ancestors, and text that
+stands directly in an ancestor, belong to the text too when they are no less dense
+than the sparsest element on the path from the body. Page furniture never counts: elements that are so by tag, and those
 named so by class, id or role unless they hold the article or most of the text.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column
@@ -138,8 +139,17 @@ class _Page:
                 return
 
 
-def _densities(page: _Page) -> tuple[list[float], list[float]]:
-    """Density of each element, and the sum over its children."""
+def _density(chars: int, tags: int, link_chars: int, link_tags: int, share: float) -> float:
+    """Composite text density; ``share`` is that of link characters in the page."""
+    if not chars:
+        return 0.0
+    tags, link_tags = max(tags, 1), max(link_tags, 1)
+    base = math.log(chars / max(chars - link_chars, 1) * link_chars + share * chars + math.e)
+    return chars / tags * math.log(max(chars / max(link_chars, 1) * tags / link_tags, 1.0)) / math.log(base + 1)
+
+
+def _densities(page: _Page) -> tuple[list[float], list[float], float]:
+    """Density of each element, the sum over its children, and the share of link characters in the page."""
     size = len(page.tags)
     chars, tags, link_chars, link_tags = ([0] * size for _ in range(4))
     for node, text in page.pieces:
@@ -157,13 +167,34 @@ def _densities(page: _Page) -> tuple[list[float], list[float]]:
     share = link_chars[0] / max(chars[0], 1)
     density, sums = [0.0] * size, [0.0] * size
     for node in range(size - 1, -1, -1):
-        c, t, lc, lt = chars[node], max(tags[node], 1), link_chars[node], max(link_tags[node], 1)
-        if c and not page.furniture[node]:
-            base = math.log(c / max(c - lc, 1) * lc + share * c + math.e)
-            density[node] = c / t * math.log(max(c / max(lc, 1) * t / lt, 1.0)) / math.log(base + 1)
+        if not page.furniture[node]:
+            density[node] = _density(chars[node], tags[node], link_chars[node], link_tags[node], share)
         if node:
             sums[page.parents[node]] += density[node]
-    return density, sums
+    return density, sums, share
+
+
+def _dense_runs(page: _Page, path: set[int], best: int, threshold: float, share: float) -> tuple[set[int], list[bool]]:
+    """Pieces of text that stand directly in the ancestors of ``best`` and are dense enough, and which elements are part of such text."""
+    size = len(page.tags)
+    inline = [tag in INLINE for tag in page.tags]
+    for node in range(size - 1, 0, -1):  # one that holds a block is a block
+        inline[page.parents[node]] &= inline[node]
+    home, linked = list(range(size)), [False] * size
+    for node in range(1, size):
+        if inline[node] and node not in path:
+            home[node] = home[page.parents[node]]
+            linked[node] = linked[page.parents[node]] or page.tags[node] == "a"
+    dense: set[int] = set()
+    for block, run in groupby(range(len(page.pieces)), lambda k: home[page.pieces[k][0]]):
+        if block in path and block != best and not page.furniture[block]:
+            pieces = [k for k in run if not page.furniture[page.pieces[k][0]]]
+            nodes = {page.pieces[k][0] for k in pieces} - {block}
+            chars = sum(len(page.pieces[k][1].strip()) for k in pieces)
+            link_chars = sum(len(page.pieces[k][1].strip()) for k in pieces if linked[page.pieces[k][0]])
+            if chars and _density(chars, len(nodes), link_chars, sum(linked[n] for n in nodes), share) >= threshold:
+                dense.update(pieces)
+    return dense, inline
 
 
 def main_text(source: str | None) -> str:
@@ -171,27 +202,28 @@ def main_text(source: str | None) -> str:
     if not source:
         return ""
     page = _Page(source)
-    density, sums = _densities(page)
+    density, sums, share = _densities(page)
     best = max(range(len(sums)), key=lambda n: (sums[n] or density[n], density[n], -n))
     path = [best]
     while page.parents[path[-1]] >= 0:
         path.append(page.parents[path[-1]])
     threshold = min(density[n] for n in path)
-    taken = {best}
+    taken, direct = {best}, set()
     whole = next((n for n in path if page.tags[n] == "article"), None) or next((n for n in path if page.tags[n] == "main"), None)
     if whole is not None:
         taken.add(whole)
     else:
         on_path = set(path)
+        direct, inline = _dense_runs(page, on_path, best, threshold, share)
         for node, parent in enumerate(page.parents):
-            if parent in on_path and node not in on_path and (
-                    page.tags[node] in _HEADINGS or sums[node] and density[node] >= threshold):
+            if parent in on_path and node not in on_path and not inline[node] and (
+                    page.tags[node] in _HEADINGS or density[node] and density[node] >= threshold):
                 taken.add(node)
     inside = [False] * len(page.tags)
     for node, parent in enumerate(page.parents):
         inside[node] = node in taken or parent >= 0 and inside[parent]
-    return " ".join("".join(text if inside[node] and not page.furniture[node] else " "
-                            for node, text in page.pieces).split())
+    return " ".join("".join(text if (inside[node] or k in direct) and not page.furniture[node] else " "
+                            for k, (node, text) in enumerate(page.pieces)).split())
 
 
 def extract_main_text(source: Column) -> Column:

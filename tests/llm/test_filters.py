@@ -43,6 +43,15 @@ def test_sections_of_an_article_are_judged_by_density():
     assert main_text(page) == (PARAGRAPH * 4).strip()
 
 
+def test_dense_text_beside_the_main_block_belongs_to_it():
+    lead, closing, middle = "Lead. " + PARAGRAPH * 5, "Closing. " + PARAGRAPH * 3, f"<div>{f'<p>{PARAGRAPH * 2}</p>' * 10}</div>"
+    whole = " ".join((lead + PARAGRAPH * 20 + closing).split())
+    menu = "<div><a href=/>Home</a> | <a href=/b>About</a></div>"
+    assert main_text(f"<body>{menu}<div><p>{lead}</p>{middle}<p>{closing}</p></div><p>Imprint</p></body>") == whole
+    in_place = lead.replace("Lead", "<b>Lead</b>")
+    assert main_text(f"<body>{menu}<div>{in_place}{middle}{closing}</div>Imprint</body>") == whole
+
+
 def test_main_text_of_a_column(spark):
     df = spark.createDataFrame([("<p>a</p>",), (None,)], "html string")
     assert [r.t for r in df.select(extract_main_text(F.col("html")).alias("t")).collect()] == ["a", ""]
