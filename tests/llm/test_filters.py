@@ -25,6 +25,7 @@ PARAGRAPH = "A sentence that is long enough to count as running text, with sever
      + "</p><div class='comments'><p>Reader</p></div><form>Mail <input></form></main><aside>Side</aside>", "Title " + PARAGRAPH.strip()),
     (f"<div id=menu><a href=/>x</a></div><div><h1>T</h1><div><p>{PARAGRAPH}</p><p>Short.</p></div></div><div class='cookie-notice'>{PARAGRAPH}</div>",
      "T " + PARAGRAPH + "Short."),
+    ("<article><p>a<svg class='x>y' viewBox=\"0 0 1 1\" />b</p><p>c<svg/>d</p><svg><title>no</title><path d='M0'/></svg><p>e</p></article>", "ab cd e"),
 ])
 def test_main_text(source, text):
     assert main_text(source) == text
