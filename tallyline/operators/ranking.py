@@ -5,15 +5,21 @@ of the group to a single task. Here rows are first counted per time bucket
 (hour or day); a window over those small counts gives each bucket its starting
 offset, and rows are numbered only within ``(group, bucket)``. The result equals
 one sequential numbering of the whole group.
+
+Where no such bucket bounds the rows that sort together, :func:`range_row_number`
+cuts the order itself into ranges of about equal size and numbers those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.session import cut_lineage
+
 
 def _orders(cols: Sequence[str], descending: bool) -> list[Column]:
     return [F.col(c).desc() if descending else F.col(c).asc() for c in cols]
@@ -46,6 +52,42 @@ def bucketed_row_number(df: DataFrame, order_cols: Sequence[str], bucket: Column
     return ranked.drop("_bucket", "_offset")
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the columns ``on``, where a null equals a null; ``right`` only adds its other columns."""
+    named = right.withColumnsRenamed({c: f"_right_{c}" for c in on})
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in on])
+    return left.join(named, same, how).drop(*[f"_right_{c}" for c in on])
+
+
+def range_row_number(df: DataFrame, order_cols: Sequence[str], partition_cols: Sequence[str] = (),
+                     descending: bool = False, out: str = "rank") -> DataFrame:
+    """Add ``out``, the 1-based position of each row within ``partition_cols``.
+
+    Rows are laid out once by range of ``(partition_cols, order_cols)``, so that a
+    task holds one range whatever group or time it belongs to, and the sorted rows
+    are checkpointed: every later read then sees the same ranges. A row's position
+    is its place in its range plus the rows of the ranges before it. Those are
+    counted from one row per range, and only these counts are broadcast. Rows that
+    tie on all order columns get consecutive positions in any order. Nulls sort
+    first, or last if ``descending``.
+    """
+    keys = [F.col(c).asc() for c in partition_cols] + _orders(order_cols, descending)
+    laid = cut_lineage(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                       .withColumn("_range_place", F.monotonically_increasing_id()))
+    # The id holds the partition's number in its upper bits and the place within it in the lower 33.
+    placed = laid.withColumn("_range", F.shiftright("_range_place", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_range_place").alias("_least"))
+              .select("_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_least") + 1).alias("_shift")))
+    numbered = (placed.join(F.broadcast(shifts), "_range")
+                .withColumn(out, F.col("_range_place") + F.col("_shift")).drop("_range", "_range_place", "_shift"))
+    if not partition_cols:
+        return numbered
+    starts = numbered.groupBy(*partition_cols).agg(F.min(out).alias("_start"))
+    return (null_safe_join(numbered, starts, partition_cols)
+            .withColumn(out, F.col(out) - F.col("_start") + 1).drop("_start"))
+
+
 def bucketed_running_sum(df: DataFrame, value: Column, order_cols: Sequence[str], bucket: Column,
                          partition_cols: Sequence[str] = (), out: str = "running",
                          min_out: str | None = None) -> DataFrame:
