@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.chat_format import format_conversations, read_turns, unescape
+from tallyline.llm.collocations import collocations
 from tallyline.llm.decontamination import contained_items
 from tallyline.llm.exact_dedup import mark_exact_duplicates, normalised
 from tallyline.llm.html_text import extract_main_text
@@ -143,3 +144,8 @@ def token_records(spark: SparkSession, root: str) -> DataFrame:
     out_dir = work_dir(spark, "token_records")
     index = write_token_records(table(spark, root, "documents"), vocabulary(BYTE_VOCABULARY), out_dir)
     return read_token_records(index, out_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def set_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of each language."""
+    return collocations(table(spark, root, "documents"))

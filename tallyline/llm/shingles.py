@@ -40,8 +40,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) of successive runs of rows; null counts as empty."""
+def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, offsets) of successive runs of rows of about ``size`` bytes; null counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -50,17 +50,17 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        last = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
         last = min(max(last, row + 1), len(column))
         yield row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row]
         row = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a block, and the number of words before each text."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of all words of a block; ``breaks`` marks the bytes that stand between words."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    inside = ~breaks[data]
     follows = np.zeros(len(data) + 1, bool)  # position continues the word of the byte before it
     follows[1:-1] = inside[1:] & inside[:-1]
     follows[offsets] = False
@@ -69,7 +69,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LOWER[data] * _power_table(_BASE, len(data)), out=sums[1:])
     back = _power_table(pow(_BASE, -1, 1 << 64), len(data))
-    return mix((sums[ends] - sums[starts]) * back[starts]), np.searchsorted(starts, offsets)
+    return starts, ends, mix((sums[ends] - sums[starts]) * back[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a block, and the number of words before each text."""
+    starts, _, hashes = word_spans(data, offsets)
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int,
