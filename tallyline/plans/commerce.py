@@ -77,7 +77,7 @@ def stock_alerts(spark: SparkSession, root: str, out_dir: str | None = None) ->
     events = build_events(alerts, F.col("event_type"), ["id"],
                           {"product_id": F.col("product_id"), "shop_id": F.col("shop_id")})
     write_partitioned(events.withColumn("event_date", F.to_date("event_time")),
-                      f"{work_dir(spark, 'stock_alerts', out_dir)}/alert_events", "event_date", "event_id")
+                      f"{work_dir(spark, 'stock_alerts', out_dir)}/alert_events", "event_date")
     return alerts
 
 

@@ -19,7 +19,7 @@ def _write_metric_table(spark: SparkSession, df: DataFrame, job: str, columns,
                         out_dir: str | None) -> DataFrame:
     path = work_dir(spark, job, out_dir)
     dated = df.withColumn("bucket_date", F.to_date("bucket"))
-    (spread_by(dated, "bucket_date", columns[0]).write.mode("overwrite")
+    (spread_by(dated, "bucket_date").write.mode("overwrite")
      .partitionBy("bucket_date").parquet(path))
     # Read back with the schema the job produced: no file is opened for inference.
     return spark.read.schema(dated.schema).parquet(path).select(*columns)

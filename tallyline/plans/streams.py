@@ -18,7 +18,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep large per-entity state off the JVM heap, unless a provider is already chosen."""
+    """Keep large state, such as all event ids, off the JVM heap, unless a provider is already chosen."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
@@ -28,6 +28,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
 def event_stream_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Capture the event log continuously into the date-partitioned event table."""
     prepare(spark)
+    _use_rocksdb(spark)
     path = work_dir(spark, "event_stream_ingest", out_dir)
     jobs.start_event_ingest(stream_table(spark, root, "global_events"), path).awaitTermination()
     return jobs.read_ingested(spark, path)
@@ -86,6 +87,7 @@ def stream_error_rate(spark: SparkSession, root: str, out_dir: str | None = None
 def stream_events_by_day_and_type(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Distinct events per UTC date and stored type, kept current from the event stream."""
     prepare(spark)
+    _use_rocksdb(spark)
     path = work_dir(spark, "stream_events_by_day_and_type", out_dir)
     jobs.start_event_counts(stream_table(spark, root, "global_events"), path).awaitTermination()
     return jobs.read_event_counts(spark, path)

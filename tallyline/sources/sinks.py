@@ -11,24 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.time import partition_key
+from tallyline.operators.ranking import null_safe_join
 
 
-def spread_by(df: DataFrame, partition_col: str, *key_cols: str) -> DataFrame:
-    """Shuffle rows for a write partitioned by ``partition_col`` without sending a
-    whole partition (a day of a large table) to one task.
+#: Rows of one output file where the number of files is planned from row counts.
+ROWS_PER_FILE = 1_000_000
 
-    Rows go to ``(partition_col, salt)`` groups, the salt being a hash of the row's
-    key (or of the whole row) over as many values as there are shuffle partitions.
-    The hash is deterministic, so a retried task writes exactly the rows it wrote
-    before. Adaptive execution merges the small groups of a small table into few
-    tasks, which keeps the file count low there, while a large day stays spread
-    over many tasks.
+
+def spread_by(df: DataFrame, partition_col: str) -> DataFrame:
+    """Lay rows out for a write partitioned by ``partition_col``: files follow the size of each partition.
+
+    The rebalancing shuffle is planned once its sizes are known. A large day is split
+    over as many tasks as it fills at ``spark.sql.adaptive.advisoryPartitionSizeInBytes``,
+    and small days share a task, so each gets a single file. Only a small day that is
+    hashed together with a large one is split along with it.
+    """
+    return df.hint("rebalance", F.col(partition_col))
+
+
+def spread_by_size(df: DataFrame, partition_col: str, *key_cols: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """The same for micro-batches of a stream, whose shuffles can't be planned at run time.
+
+    One count per value of ``partition_col`` tells over how many salts, by a hash of
+    the row's key, its rows are dealt. ``df`` is read twice, so persist it. The hash
+    keeps a retried task's rows the same.
     """
-    spark = df.sparkSession
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = list(key_cols) or df.columns
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts))
-    return df.repartition(F.col(partition_col), salt)
+    sizes = df.groupBy(partition_col).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    salt = F.pmod(F.xxhash64(*key_cols), F.col("_files"))
+    return null_safe_join(df, sizes, [partition_col]).repartition(F.col(partition_col), salt).drop("_files")
 
 
 def append_partitioned(df: DataFrame, path: str, partition_col: str = "event_date",
@@ -36,8 +46,7 @@ def append_partitioned(df: DataFrame, path: str, partition_col: str = "event_dat
     """Append rows into ``partition_col`` folders, deriving the column when missing.
 
     A missing time falls back to ``now``; the hourly ``partition_key`` is added
-    when absent. Rows are grouped by partition (spread over salts, see
-    :func:`spread_by`) so each folder gets few files.
+    when absent. Each folder gets as many files as its rows fill (see :func:`spread_by`).
     """
     out = df
     if time_col is not None and now is not None:
@@ -50,11 +59,10 @@ def append_partitioned(df: DataFrame, path: str, partition_col: str = "event_dat
      .partitionBy(partition_col).parquet(path))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, *key_cols: str) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Write a table partitioned by ``partition_col``; days present in ``df`` replace
-    their folders, other folders stay (dynamic partition overwrite). ``key_cols``
-    spread each day over tasks (see :func:`spread_by`)."""
-    (spread_by(df, partition_col, *key_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    their folders, other folders stay (dynamic partition overwrite)."""
+    (spread_by(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 

@@ -1,13 +1,14 @@
 """Streaming jobs.
 
-All four jobs use ``foreachBatch`` with writes that are safe to repeat, so a
+All of them use ``foreachBatch`` with writes that are safe to repeat, so a
 micro-batch replayed after a failure (the checkpoint records a batch only after
 its sink call returns) neither loses nor doubles rows:
 
-* event ingest appends only event ids not already in the touched date folders;
+* event ingest and event counts drop repeated ids by Spark's state store, which
+  keeps the ids seen so far on disk and restores the state of the batch it replays;
 * snapshots rewrite every day from the earliest account or shop fact of a batch on;
 * entity state is a stateful aggregation whose updates are idempotent maxima;
-* request counts write each batch's partial counts into that batch's own folder.
+* every batch writes into folders of its own, which a replay overwrites.
 
 No watermark is used where late rows must still count, so nothing is dropped
 for lateness.
@@ -29,7 +30,7 @@ from tallyline.operators.snapshots import (
     USER_SNAPSHOT_SCHEMA, fold_snapshots, shop_facts, user_facts,
 )
 from tallyline.schemas import CLEAN_EVENT_COLUMNS
-from tallyline.sources.sinks import spread_by, write_partitioned
+from tallyline.sources.sinks import spread_by_size
 
 CLEAN_EVENT_SCHEMA = ("event_id STRING, event_time TIMESTAMP, event_type STRING, event_metadata STRING, "
                       "caller_entity_id BIGINT, user_id BIGINT, extra_data STRING, partition_key STRING, "
@@ -57,37 +58,45 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 
 # Event ingest ---------------------------------------------------------------------------------
 
-def ingest_batch(batch: DataFrame, table_path: str, quarantine_path: str, batch_id: int) -> None:
-    """Clean one batch and append the events whose ids the table does not hold yet.
+class Streams:
+    """Streaming queries that belong together and are waited for or stopped as one."""
 
-    Only the date folders the batch touches are read (partition pruning), since
-    copies of an event share its time and therefore its folder.
+    def __init__(self, *queries) -> None:
+        self.queries = queries
+
+    def awaitTermination(self) -> None:  # named like the method of a single query
+        for query in self.queries:
+            query.awaitTermination()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def start_event_ingest(events: DataFrame, out_dir: str, available_now: bool = True) -> Streams:
+    """Continuously land a raw event stream into the date-partitioned event table.
+
+    The state store holds the id of every event that was accepted, so a batch reads
+    no stored events to find repeats, however late they are and whether or not they
+    have a time. Rejected rows need no state and go to the quarantine in a stream
+    of their own, repeats included.
     """
-    spark = batch.sparkSession
-    accepted, rejected = clean_events(batch)
-    accepted = accepted.persist()
-    try:
-        dates = [r.event_date for r in accepted.select("event_date").distinct().collect()]
-        existing = _read_or_none(spark, table_path, CLEAN_EVENT_SCHEMA)
-        fresh = accepted
-        if existing is not None and dates:
-            seen = existing.filter(F.col("event_date").isin(dates)).select("event_id")
-            fresh = accepted.join(seen, "event_id", "left_anti")
-        (spread_by(fresh.select(*CLEAN_EVENT_COLUMNS), "event_date", "event_id").write.mode("append")
-         .partitionBy("event_date").parquet(table_path))
-        (rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{quarantine_path}/batch_id={batch_id}"))
-    finally:
-        accepted.unpersist()
+    accepted, rejected = clean_events(events, dedup=False)
 
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+        try:
+            (spread_by_size(rows, "event_date", "event_id").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("event_date", "batch_id").parquet(f"{out_dir}/events"))
+        finally:
+            rows.unpersist()
 
-def start_event_ingest(events: DataFrame, out_dir: str, available_now: bool = True):
-    """Continuously land a raw event stream into the date-partitioned event table."""
-    table_path, quarantine = f"{out_dir}/events", f"{out_dir}/rejected"
+    def set_apart(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, table_path, quarantine, batch_id)
-    return _run(events, handle, f"{out_dir}/_checkpoint", available_now)
+    return Streams(_run(accepted.dropDuplicates(["event_id"]), land, f"{out_dir}/_checkpoint", available_now),
+                   _run(rejected, set_apart, f"{out_dir}/_checkpoint_rejected", available_now))
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -155,7 +164,12 @@ def snapshot_batch(batch: DataFrame, out_dir: str, batch_id: int, kind: Snapshot
             seed = seed.checkpoint(eager=True)
     later = facts.filter(F.col("day") >= F.lit(str(start)).cast("date")).drop("batch_id")
     rebuilt = fold_snapshots(later, kind.keys, start, bounds.hi, with_name=kind.with_name, seed=seed)
-    write_partitioned(rebuilt.select(*kind.columns), snap_path, "snapshot_date", "id")
+    rebuilt = rebuilt.select(*kind.columns).persist()
+    try:
+        (spread_by_size(rebuilt, "snapshot_date", "id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(snap_path))
+    finally:
+        rebuilt.unpersist()
 
 
 def start_snapshots(events: DataFrame, out_dir: str, kind: SnapshotKind, available_now: bool = True):
@@ -271,42 +285,24 @@ def read_request_rates(spark: SparkSession, out_dir: str, seconds: int = 300) ->
 
 # Distinct events per day and type -----------------------------------------------------------------
 
-SEEN_SCHEMA = "event_id STRING, event_date DATE, batch_id BIGINT"
 DAY_TYPE_SCHEMA = "event_date DATE, event_type STRING, n BIGINT, batch_id BIGINT"
 
 
 def start_event_counts(events: DataFrame, out_dir: str, available_now: bool = True):
     """Distinct event ids per UTC date and stored type, kept current from the event stream.
 
-    Each batch keeps the ids that no earlier batch recorded (an anti-join against
-    the ids of earlier batches, read only for the dates the batch touches, since
-    copies of an event share its date), stores them under its own batch folder and
-    writes its per-(date, type) counts of those ids. A replayed batch overwrites its
-    own folders and still compares only with earlier batches, so nothing is lost or
-    counted twice; a late copy of an old event is recognised whatever its delay.
+    The state store lets each id through once, whatever the delay of its copies and
+    whether or not they have a time. Each batch writes the counts of its new ids into
+    its own folder.
     """
+    fresh = (events.select("event_id", F.to_date("event_time").alias("event_date"), "event_type")
+             .dropDuplicates(["event_id"]))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = (batch.select("event_id", F.to_date("event_time").alias("event_date"), "event_type")
-                .dropDuplicates(["event_id"]).persist())
-        try:
-            dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
-            seen = _read_or_none(spark, f"{out_dir}/seen", SEEN_SCHEMA)
-            fresh = rows
-            if seen is not None and dates:
-                earlier = (seen.filter(F.col("event_date").isin(dates) & (F.col("batch_id") < batch_id))
-                           .select("event_id"))
-                fresh = rows.join(earlier, "event_id", "left_anti")
-            fresh = fresh.persist()
-            (fresh.select("event_id", "event_date").write.mode("overwrite")
-             .partitionBy("event_date").parquet(f"{out_dir}/seen/batch_id={batch_id}"))
-            (fresh.groupBy("event_date", "event_type").agg(F.count(F.lit(1)).alias("n"))
-             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}"))
-            fresh.unpersist()
-        finally:
-            rows.unpersist()
-    return _run(events, handle, f"{out_dir}/_checkpoint", available_now)
+        (batch.groupBy("event_date", "event_type").agg(F.count(F.lit(1)).alias("n"))
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}"))
+    return _run(fresh, handle, f"{out_dir}/_checkpoint", available_now)
 
 
 def read_event_counts(spark: SparkSession, out_dir: str) -> DataFrame:

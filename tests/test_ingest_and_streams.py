@@ -178,3 +178,27 @@ def test_stream_event_counts_are_distinct_across_batches_and_replays(spark, smal
     got = _rows(jobs.read_event_counts(spark, out), cols)
     want = _rows(ev.events_by_day_and_type(read_table(spark, small_root, "global_events")), cols)
     assert got == want
+
+
+def test_repeats_without_a_time_are_dropped_in_later_batches(spark, tmp_path):
+    """Made-up events: copies arrive in later batches, before and after a restart, some without a time."""
+    from datetime import datetime as dt
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    schema = TABLE_SCHEMAS["global_events"]
+    names = [part.split()[0] for part in schema.split(",")] if isinstance(schema, str) else schema.names
+    events = [("a", None, "LOGIN"), ("b", dt(2025, 1, 1), "LOGIN"), ("c", None, " "), ("a", None, "LOGIN")]
+
+    def deliver(rows):
+        values = [dict(zip(("event_id", "event_time", "event_type"), r)) for r in rows]
+        (spark.createDataFrame([tuple(v.get(n) for n in names) for v in values], schema)
+         .coalesce(1).write.mode("append").parquet(str(src)))
+
+    for rows in (events, events[:2], [("d", None, "LOGIN"), *events]):
+        deliver(rows)
+        stream = stream_folder(spark, str(src), schema, max_files_per_trigger=1)
+        jobs.start_event_ingest(stream, f"{out}/ingest").awaitTermination()
+        jobs.start_event_counts(stream, f"{out}/counts").awaitTermination()
+    assert sorted(r.event_id for r in jobs.read_ingested(spark, f"{out}/ingest").collect()) == ["a", "b", "d"]
+    assert spark.read.parquet(f"{out}/ingest/rejected").count() == 2
+    counts = {(r.event_date is None, r.event_type): r["count"] for r in jobs.read_event_counts(spark, f"{out}/counts").collect()}
+    assert counts == {(True, "LOGIN"): 2, (False, "LOGIN"): 1, (True, " "): 1}

@@ -18,7 +18,7 @@ SCHEMA = "id BIGINT, v STRING, snapshot_date DATE"
 def test_replace_day_is_repeatable_and_clears(spark, tmp_path):
     path = str(tmp_path / "t")
     rows = spark.createDataFrame([(1, "a", date(2024, 1, 1)), (2, "b", date(2024, 1, 2))], SCHEMA)
-    write_partitioned(rows, path, "snapshot_date", "id")
+    write_partitioned(rows, path, "snapshot_date")
     fresh = spark.createDataFrame([(3, "c", date(2024, 1, 2))], SCHEMA)
     replace_day(fresh, path, "2024-01-02")
     replace_day(fresh, path, "2024-01-02")
@@ -61,15 +61,41 @@ def test_scan_prunes_date_partitions(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan
 
 
-def test_spread_is_deterministic_and_keeps_dates_apart(spark):
-    from tallyline.sources.sinks import spread_by
-    df = spark.createDataFrame([(f"e{i}", date(2024, 1, 1 + i % 3)) for i in range(300)],
-                               "event_id string, event_date date")
-
-    def placement(frame):
-        return {r.event_id: r.p for r in spread_by(frame, "event_date", "event_id")
-                .select("event_id", F.spark_partition_id().alias("p")).collect()}
-
-    first = placement(df)
-    assert placement(df.repartition(7)) == first
-    assert len(first) == 300
+def _files(path):
+    return {folder.name.split("=")[1]: len(list(folder.glob("*.parquet"))) for folder in path.glob("*=*")}
+
+
+def test_files_of_a_day_follow_its_size(spark, tmp_path):
+    """One day holds nearly all rows: it gets several files, every other day one."""
+    df = spark.range(60_000).repartition(12).select(
+        "id", F.sha2(F.col("id").cast("string"), 256).alias("v"),
+        F.when(F.col("id") % 1000 < 990, F.lit("2024-01-01")).otherwise(F.concat(F.lit("2024-02-0"), F.col("id") % 5 + 1))
+        .cast("date").alias("snapshot_date"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        write_partitioned(df, str(tmp_path / "t"), "snapshot_date")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    found = _files(tmp_path / "t")
+    assert found.pop("2024-01-01") > 4
+    assert len(found) == 5 and set(found.values()) == {1}
+    assert read_partitioned(spark, str(tmp_path / "t"), SCHEMA).count() == 60_000
+
+
+def test_planned_files_follow_row_counts(spark, tmp_path):
+    from tallyline.sources.sinks import spread_by_size
+    days = [date(2024, 1, 1)] * 950 + [date(2024, 1, 2)] * 49 + [None]
+    df = spark.createDataFrame([(k, "", d) for k, d in enumerate(days)], SCHEMA)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a streaming micro-batch
+    try:
+        laid = spread_by_size(df, "snapshot_date", "id", rows_per_file=100)
+        assert laid.columns == df.columns
+        laid.write.partitionBy("snapshot_date").parquet(str(tmp_path / "t"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    found = _files(tmp_path / "t")
+    assert 4 < found["2024-01-01"] <= 10 and found["2024-01-02"] == found["__HIVE_DEFAULT_PARTITION__"] == 1
