@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.functions.json import is_json_object, parse_payload, payload
 from tallyline.functions.text import normalize_event_type
 from tallyline.functions.time import partition_key
-from tallyline.operators.ranking import bucketed_row_number
+from tallyline.operators.ranking import null_safe_join, range_row_number
 from tallyline.schemas import (
     CLEAN_EVENT_COLUMNS, ERROR_EVENT_TYPES, EVENT_TYPES, LEGACY_EVENT_TYPES, ROLLUP_EVENT_TYPES,
     SECURITY_EVENT_TYPES, SYSTEM_HEALTH_EVENT_TYPES,
@@ -111,9 +111,9 @@ def event_by_id(events: DataFrame, event_id: str) -> DataFrame:
 
 def timeline(events: DataFrame) -> DataFrame:
     """Newest-first numbering: ``rank`` by ``(event_time, event_id)`` descending."""
-    ranked = bucketed_row_number(events, ["event_time", "event_id"],
-                                 F.date_trunc("hour", "event_time"), descending=True)
-    return ranked.select("rank", "event_id", "event_time", "event_type", "event_metadata")
+    shown = events.select("event_id", "event_time", "event_type", "event_metadata")
+    return (range_row_number(shown, ["event_time", "event_id"], descending=True)
+            .select("rank", *shown.columns))
 
 
 def user_events(events: DataFrame, user_id, types=None, start=None, end=None) -> DataFrame:
@@ -163,15 +163,22 @@ def security_events(events: DataFrame, user_id=None, start=None, end=None) -> Da
 def page_events(events: DataFrame, skip: int = 0, limit: int = 10) -> DataFrame:
     """Offset paging in ``(event_time, event_id)`` order; ``rank`` is the 1-based position.
 
-    Only the hour buckets that overlap the page are sorted.
+    Events are counted per hour. Only the hours that overlap the page are put in
+    order, by range, so a busy hour is spread over many tasks.
     """
+    shown = events.select("event_id", "event_time", "event_type", "event_metadata")
     if limit <= 0:
-        return events.limit(0).select(F.lit(0).cast("bigint").alias("rank"), "event_id",
-                                      "event_time", "event_type", "event_metadata")
-    ranked = bucketed_row_number(events, ["event_time", "event_id"],
-                                 F.date_trunc("hour", "event_time"),
-                                 keep_range=(skip + 1, skip + limit))
-    return ranked.select("rank", "event_id", "event_time", "event_type", "event_metadata")
+        return shown.limit(0).select(F.lit(0).cast("bigint").alias("rank"), *shown.columns)
+    timed = shown.withColumn("_hour", F.date_trunc("hour", "event_time"))
+    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (timed.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+             .filter((F.col("_before") < skip + limit) & (F.col("_before") + F.col("_n") > skip)))
+    kept = null_safe_join(timed, hours.select("_hour", "_before"), ["_hour"])
+    ranked = range_row_number(kept, ["event_time", "event_id"])
+    first = ranked.agg(F.min("_before")).first()[0] or 0
+    return (ranked.withColumn("rank", F.col("rank") + first)
+            .filter(F.col("rank").between(skip + 1, skip + limit)).select("rank", *shown.columns))
 
 
 # Statistics ----------------------------------------------------------------------------------
@@ -214,7 +221,6 @@ def system_health_stats(events: DataFrame, start=None, end=None) -> DataFrame:
     names = _names_frame(events.sparkSession, SYSTEM_HEALTH_EVENT_TYPES)
     joined = names.join(F.broadcast(counts), "event_type", "left").withColumn(
         "events", F.coalesce("events", F.lit(0)).cast("bigint"))
-    from pyspark.sql import Window
     return joined.withColumn("total_events", F.sum("events").over(Window.partitionBy()).cast("bigint"))
 
 

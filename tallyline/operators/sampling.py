@@ -7,12 +7,16 @@ on the seed and the data, never on partitioning or task order.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Hash buckets used to find the sampling threshold without sorting all rows.
-THRESHOLD_BUCKETS = 1 << 16
+#: Bits of the hash by which each round narrows the sampling threshold, and so at most
+#: 65,536 counts that reach the driver.
+ROUND_BITS = 16
+#: Rows around the threshold that may be put in order; more are narrowed down further.
+EDGE_ROWS = 10_000
 
 
 def seeded_hash(seed: int, *cols) -> Column:
@@ -32,32 +36,33 @@ def sample_exact(df: DataFrame, fraction: float, seed: int, key: str, cap: int |
                  max_fraction: float | None = None) -> DataFrame:
     """Exactly ``min(floor(n * fraction), cap)`` distinct rows, chosen by seeded hash.
 
-    Rows are ranked by ``(hash(seed, key), key)``. One pass counts rows per hash
-    bucket (the top bits of the hash; at most ``THRESHOLD_BUCKETS`` small rows reach
-    the driver, and their sum is ``n``). Every bucket below the threshold bucket is
-    kept whole, and only the threshold bucket, about ``n / THRESHOLD_BUCKETS``
-    rows, is ranked to take the remainder. No task ever gathers a top-k from
-    every partition.
+    Rows are ranked by ``(hash(seed, key), key)``. One pass counts rows per value of
+    the hash's first bits (the counts' sum is ``n``) and finds the value at which the
+    sample ends. Rows below it are kept whole. If more than ``EDGE_ROWS`` rows share
+    it, the next bits narrow them down in the same way, so however large the table
+    is, no task puts more rows in order.
     """
     hashed = df.withColumn("_h", seeded_hash(seed, key))
-    shift = 64 - int(math.log2(THRESHOLD_BUCKETS))
-    bucket = F.shiftright(F.col("_h"), shift)
-    counts = sorted((row["_b"], row["_n"]) for row in
-                    hashed.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect())
-    n = sum(c for _, c in counts)
-    k = sample_size(n, fraction, cap, max_fraction)
-    if k == 0:
-        return df.limit(0)
-    taken = 0
-    threshold = None
-    for b, c in counts:
-        if taken + c >= k:
-            threshold = b
+    edge, kept, wanted = hashed, [], None
+    for shift in range(64 - ROUND_BITS, -1, -ROUND_BITS):
+        start = F.shiftright(F.col("_h"), shift)
+        counts = sorted((row["_b"], row["_n"]) for row in
+                        edge.groupBy(start.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect())
+        if wanted is None:
+            wanted = sample_size(sum(n for _, n in counts), fraction, cap, max_fraction)
+            if wanted == 0:
+                return df.limit(0)
+        for last, rows in counts:
+            if rows >= wanted:
+                break
+            wanted -= rows
+        kept.append(edge.filter(start < F.lit(last)))
+        edge = edge.filter(start == F.lit(last))
+        if rows <= EDGE_ROWS:
             break
-        taken += c
-    below = hashed.filter(bucket < F.lit(threshold))
-    edge = hashed.filter(bucket == F.lit(threshold)).orderBy("_h", key).limit(k - taken)
-    return below.unionByName(edge).drop("_h")
+    # Rows that still share all bits of their hash are copies of one key.
+    chosen = edge.orderBy("_h", key).limit(wanted)
+    return reduce(DataFrame.unionByName, kept, chosen).drop("_h")
 
 
 def shuffle_rows(df: DataFrame, seed: int, key_cols) -> DataFrame:

@@ -40,7 +40,6 @@ def test_no_python_and_no_cartesian_product(spark, name):
     ("rollup_status", "In(event_type"),
     ("apply_review_status", "EqualTo(event_type"),
     ("system_health_stats", "In(event_type"),
-    ("user_events", "EqualTo(user_id"),
     ("status_codes_latest_hour", "GreaterThanOrEqual(event_time"),
 ])
 def test_filters_reach_the_scan(spark, name, pushed):
@@ -49,6 +48,14 @@ def test_filters_reach_the_scan(spark, name, pushed):
     assert any(pushed in s for s in scans), f"{name}: {scans}"
 
 
+def test_timeline_reads_only_its_user(spark):
+    """The rows that a timeline puts in order; numbering then starts from their stored copy."""
+    from pyspark.sql import functions as F
+    from tallyline.plans.common import clean_event_log
+    plan = _plan(clean_event_log(spark, data_root("sf0.001"), where=F.col("user_id") == 1))
+    assert re.search(r"FileScan parquet [^\n]*PushedFilters: \[[^\n]*EqualTo\(user_id", plan)
+
+
 def test_lifecycle_slice_reads_only_its_types_and_range(spark):
     from tallyline.plans.common import lifecycle_slice
     from tallyline.plans.dashboard import dated_within

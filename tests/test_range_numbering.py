@@ -43,3 +43,17 @@ def test_rows_of_one_instant_spread_over_tasks(spark):
 def test_empty_table(spark):
     assert range_row_number(spark.range(0), ["id"]).columns == ["id", "rank"]
     assert range_row_number(spark.range(0), ["id"]).count() == 0
+
+
+def test_pages_of_one_busy_hour(spark):
+    """Made-up events: all but three fall in one hour, and many tie."""
+    from tallyline.operators.events import page_events, timeline
+    rows = [(f"e{k:04d}", f"2025-01-01 10:{k % 7:02d}:00", "LOGIN", None) for k in range(900)]
+    rows += [("first", "2025-01-01 09:00:00", "LOGIN", None), ("last", "2025-01-01 11:00:00", "LOGIN", None), ("none", None, "LOGIN", None)]
+    df = (spark.createDataFrame(rows, "event_id string, event_time string, event_type string, event_metadata string")
+          .withColumn("event_time", F.col("event_time").cast("timestamp")).repartition(6))
+    ordered = [r[0] for r in sorted(rows, key=lambda r: (r[1] or "", r[0]))]
+    for skip, limit in ((0, 3), (1, 5), (400, 30), (895, 20), (2000, 5), (0, 0)):
+        found = {r["rank"]: r.event_id for r in page_events(df, skip, limit).collect()}
+        assert found == {k + 1: ordered[k] for k in range(skip, min(skip + limit, len(ordered)))}
+    assert {r["rank"]: r.event_id for r in timeline(df).collect()} == dict(enumerate(reversed(ordered), 1))

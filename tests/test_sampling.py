@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.operators import sampling
 
@@ -37,3 +38,13 @@ def test_fraction_cap(spark):
     df = spark.range(1000).selectExpr("id", "concat('k', id) AS key")
     assert sampling.sample_exact(df, 0.5, 3, "key", max_fraction=0.1).count() == 100
     assert sampling.sample_size(1000, 0.05, None, 0.1) == 50
+
+
+def test_narrowing_in_rounds_changes_nothing(spark, monkeypatch):
+    df = spark.range(3000).selectExpr("id", "concat('k', id) AS key")
+    whole = {r.key for r in sampling.sample_exact(df, 0.37, 7, "key").collect()}
+    monkeypatch.setattr(sampling, "EDGE_ROWS", 0)
+    monkeypatch.setattr(sampling, "ROUND_BITS", 4)
+    assert {r.key for r in sampling.sample_exact(df, 0.37, 7, "key").collect()} == whole
+    copies = df.withColumn("key", F.lit("same"))
+    assert sampling.sample_exact(copies, 0.5, 7, "key").count() == 1500
