@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.time import grain_unit
+from tallyline.operators.distinct import count_members, member_bits
 from tallyline.operators.inventory import REPLENISHING_TYPES, stock_ledger
 
 MONEY = "decimal(24,2)"
@@ -184,13 +185,17 @@ def shop_metrics(orders: DataFrame, items: DataFrame, order_payments: DataFrame,
         F.col("shop_id").alias("k"), _bucket("event_time", unit).alias("bucket"),
         F.lit(1).alias("o_n"), F.when(~live, 1).alias("o_cancel"),
         F.when(live, _money("total_amount")).alias("o_amt"), F.when(live, 1).alias("o_live"),
-        F.when(live, F.col("user_id")).alias("o_user"),
         F.when(live, _money("subtotal")).alias("o_gross"),
         F.when(live, F.coalesce(_money("discount_amount"), F.lit(0).cast(MONEY))).alias("o_disc"))
     it = _items_with_order(items, orders).filter(F.col("o_shop").isNotNull()).select(
         F.col("o_shop").alias("k"), _bucket("event_time", unit).alias("bucket"),
         F.when(F.col("live"), F.col("quantity")).alias("i_qty"),
         F.when(F.col("live"), F.col("product_id")).alias("i_product"))
+    key = ["k", "bucket"]
+    customers = count_members(member_bits(
+        orders.filter(live).select(F.col("shop_id").alias("k"), _bucket("event_time", unit).alias("bucket"), "user_id"),
+        key, "user_id"), key, "o_users")
+    sold = count_members(member_bits(it, key, "i_product"), key, "i_products")
     p = order_payments.select(
         F.col("shop_id").alias("k"), _bucket("event_time", unit).alias("bucket"),
         F.when(F.col("status") == "REFUNDED", _money("amount")).alias("p_refund"))
@@ -210,13 +215,13 @@ def shop_metrics(orders: DataFrame, items: DataFrame, order_payments: DataFrame,
         "d_low", "d_out", "d_value")
     m = logs.select(F.col("shop_id").alias("k"), _bucket("event_time", unit).alias("bucket"),
                     F.lit(1).alias("m_n"))
-    facts = _union([o, it, p, r, u, m]).filter(F.col("k").isNotNull())
+    facts = _union([o, it.drop("i_product"), p, r, u, m, customers, sold]).filter(F.col("k").isNotNull())
     agg = facts.groupBy("k", "bucket").agg(
         F.sum("o_n").alias("orders_received_count"), F.sum("o_cancel").alias("orders_cancelled_count"),
         F.sum("o_amt").alias("_amt"), F.sum("o_live").alias("_live"),
-        F.countDistinct("o_user").alias("unique_customers_count"),
+        F.sum("o_users").alias("unique_customers_count"),
         F.sum("o_gross").alias("_gross"), F.sum("o_disc").alias("_disc"),
-        F.sum("i_qty").alias("_qty"), F.countDistinct("i_product").alias("unique_products_sold"),
+        F.sum("i_qty").alias("_qty"), F.sum("i_products").alias("unique_products_sold"),
         F.sum("p_refund").alias("_refund"),
         F.sum("r_n").alias("reviews_received_count"), F.avg("r_rating").alias("avg_rating_received"),
         F.sum("r_one").alias("one_star_reviews_count"), F.sum("r_five").alias("five_star_reviews_count"),
@@ -287,6 +292,24 @@ PRODUCT_METRIC_COLUMNS = [
 ]
 
 
+def hourly_outages(ledger: DataFrame) -> DataFrame:
+    """Per product and hour with movements: the first, the last with the level it leaves,
+    the microseconds out of stock in between and the number of replenishments.
+
+    Longer spans follow from these summaries: only the time from one hour's last
+    movement to the next hour's first is missing, and its level is known. So no task
+    puts more than an hour of a product's movements in order.
+    """
+    in_hour = Window.partitionBy("product_id", "hour").orderBy("event_time", "id")
+    until = F.coalesce(F.lead("event_time").over(in_hour), F.col("event_time"))
+    moves = (ledger.withColumn("hour", _bucket("event_time", "hour"))
+             .withColumn("_out_us", F.when(F.col("stock_after") <= 0, F.unix_micros(until) - F.unix_micros("event_time"))
+                         .otherwise(0)))
+    return moves.groupBy("product_id", "hour").agg(
+        F.min("event_time").alias("first_move"), F.max(F.struct("event_time", "id", "stock_after")).alias("last_move"),
+        F.sum("_out_us").alias("out_us"), F.count_if(F.col("change_type").isin(REPLENISHING_TYPES)).alias("replenished"))
+
+
 def product_metrics(items: DataFrame, orders: DataFrame, logs: DataFrame, products: DataFrame,
                     reviews: DataFrame, grain: str = "hourly",
                     ledger: DataFrame | None = None) -> DataFrame:
@@ -295,7 +318,8 @@ def product_metrics(items: DataFrame, orders: DataFrame, logs: DataFrame, produc
     Out-of-stock time within a bucket is the sum of the segments between
     movements during which the level is at or below 0: the head segment from the
     bucket start at the level carried from earlier buckets, and one segment per
-    movement up to the next movement or the bucket end.
+    movement up to the next movement or the bucket end. Movements are summed up by
+    the hour first (see :func:`hourly_outages`), also for days.
     """
     unit = grain_unit(grain)
     step = F.expr(f"INTERVAL 1 {unit.upper()}")
@@ -319,17 +343,14 @@ def product_metrics(items: DataFrame, orders: DataFrame, logs: DataFrame, produc
 
     if ledger is None:
         ledger = stock_ledger(products, logs)
-    b = _bucket("event_time", unit)
-    in_bucket = Window.partitionBy("product_id", "bucket").orderBy("event_time", "id")
-    moves = (ledger.withColumn("bucket", b)
-             .withColumn("_seg_end", F.coalesce(F.lead("event_time").over(in_bucket), F.col("bucket") + step))
-             .withColumn("_out_us", F.when(F.col("stock_after") <= 0,
-                                           F.unix_micros("_seg_end") - F.unix_micros("event_time")))
-             .withColumn("_ord", F.struct("event_time", "id", "stock_after")))
-    m = moves.select(
-        F.col("product_id").alias("k"), "bucket", F.lit(1).alias("m_n"),
-        F.when(F.col("change_type").isin(REPLENISHING_TYPES), 1).alias("m_repl"),
-        F.col("_out_us").alias("m_out_us"), F.col("event_time").alias("m_time"), F.col("_ord").alias("m_ord"))
+    hours = hourly_outages(ledger).withColumn("bucket", _bucket("hour", unit))
+    in_bucket = Window.partitionBy("product_id", "bucket").orderBy("hour")
+    until = F.coalesce(F.lead("first_move").over(in_bucket), F.col("bucket") + step)
+    rest_us = F.when(F.col("last_move.stock_after") <= 0,
+                     F.unix_micros(until) - F.unix_micros("last_move.event_time")).otherwise(0)
+    m = hours.select(
+        F.col("product_id").alias("k"), "bucket", F.col("replenished").alias("m_repl"),
+        (F.col("out_us") + rest_us).alias("m_out_us"), F.col("first_move").alias("m_time"), F.col("last_move").alias("m_ord"))
 
     known = products.select(F.col("id").alias("k"), F.col("stock_quantity").alias("_start"))
     facts = _union([i, r, m]).join(known.select("k"), "k", "left_semi")
@@ -431,13 +452,18 @@ def business_kpis_daily(orders: DataFrame, order_payments: DataFrame, invoice_pa
         .cast("double").alias("inventory_turnover"))
 
 
-def metrics_between(tables: dict[str, DataFrame], key: str, entity_id, grain: str = "daily",
-                    start=None, end=None) -> DataFrame:
-    """One entity's rows of a metric table, daily or (for any other grain) hourly,
-    with buckets inside the inclusive bounds."""
-    df = tables["daily" if grain == "daily" else "hourly"].filter(F.col(key) == F.lit(entity_id))
+def metrics_between(stored: DataFrame, key: str, entity_id, start=None, end=None) -> DataFrame:
+    """One entity's rows of a metric table, with buckets inside the inclusive bounds.
+
+    ``stored`` may have the partition column ``bucket_date``; the bounds then also
+    choose the folders that are read.
+    """
+    df = stored.filter(F.col(key) == F.lit(entity_id))
+    dated = "bucket_date" in stored.columns
     if start is not None:
-        df = df.filter(F.col("bucket") >= F.lit(str(start)).cast("timestamp"))
+        first = F.lit(str(start)).cast("timestamp")
+        df = df.filter((F.col("bucket") >= first) & (F.col("bucket_date") >= F.to_date(first) if dated else F.lit(True)))
     if end is not None:
-        df = df.filter(F.col("bucket") <= F.lit(str(end)).cast("timestamp"))
-    return df
+        last = F.lit(str(end)).cast("timestamp")
+        df = df.filter((F.col("bucket") <= last) & (F.col("bucket_date") <= F.to_date(last) if dated else F.lit(True)))
+    return df.drop("bucket_date")

@@ -107,10 +107,10 @@ def test_duration_stats_and_metric_ranges(spark):
     assert (r.mean_seconds, r.min_seconds, r.max_seconds) == (2.0, 1.0, 3.0)
     daily = spark.createDataFrame([(1, dt(2024, 1, d)) for d in (1, 2, 3)] + [(2, dt(2024, 1, 2))],
                                   "user_id long, bucket timestamp")
-    got = metrics.metrics_between({"daily": daily, "hourly": daily.limit(0)}, "user_id", 1, "daily",
-                                  "2024-01-02", "2024-01-03")
-    assert got.count() == 2
-    assert metrics.metrics_between({"daily": daily, "hourly": daily.limit(0)}, "user_id", 1, "weekly").count() == 0
+    for stored in (daily, daily.withColumn("bucket_date", F.to_date("bucket"))):
+        got = metrics.metrics_between(stored, "user_id", 1, "2024-01-02", "2024-01-03")
+        assert got.count() == 2 and got.columns == daily.columns
+        assert metrics.metrics_between(stored, "user_id", 3).count() == 0
 
 
 def test_invoice_ingest_accepts_and_rejects(spark):
