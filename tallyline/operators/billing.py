@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.math import cents, money_sum
 from tallyline.functions.text import invoice_month, invoice_number, invoice_sequence
 from tallyline.operators.builders import build_events
-from tallyline.operators.ranking import bucketed_row_number
+from tallyline.operators.ranking import bucketed_row_number, range_row_number
 from tallyline.schemas import PAYMENT_STATUSES, PAYMENT_TERM_DAYS
 from tallyline.session import cut_lineage
 
@@ -130,6 +130,33 @@ def assign_invoice_numbers(new: DataFrame, existing: DataFrame) -> DataFrame:
                     .alias("invoice_number")))
 
 
+def complete_invoices(new: DataFrame, existing: DataFrame, payment_terms: str = "NET_30",
+                      order_key: str = "request_id") -> DataFrame:
+    """``new`` (``order_key``, ``issue_date``, ``invoice_amount``, ...) as full invoices.
+
+    They get an id behind the highest existing one, the next numbers of their issue
+    month in ``(issue_date, order_key)`` order, DRAFT as status, the amount as total,
+    and a due date by ``payment_terms``. Rows are put in order once, by range, and
+    both ids and numbers follow from that. The result is stored, so that appending
+    it to the table of ``existing`` invoices can't change it.
+    """
+    placed = (range_row_number(new, ["issue_date", order_key], out="_place")
+              .withColumn("_month", F.date_format("issue_date", "yyyyMM")))
+    starts = placed.groupBy("_month").agg(F.min("_place").alias("_start"))
+    used = (existing.select(invoice_month("invoice_number").alias("_month"), invoice_sequence("invoice_number").alias("_seq"))
+            .filter(F.col("_month").isNotNull()).groupBy("_month").agg(F.max("_seq").cast("bigint").alias("_used")))
+    last_id = existing.agg(F.max("invoice_id")).first()[0] or 0
+    sequence = F.col("_place") - F.col("_start") + 1 + F.coalesce("_used", F.lit(0))
+    terms = F.lit(payment_terms)
+    return cut_lineage(
+        placed.join(starts, "_month").join(used, "_month", "left")
+        .withColumns({"payment_terms": terms, "payment_term_days": F.lit(None).cast("int")})
+        .select(*new.columns, (F.col("_place") + last_id).alias("invoice_id"),
+                invoice_number(F.col("_month"), sequence).alias("invoice_number"),
+                F.col("invoice_amount").alias("total_amount"), F.lit("DRAFT").alias("status"), "payment_terms",
+                (F.col("issue_date") + F.make_dt_interval(days=term_days())).alias("due_date")))
+
+
 def invoice_totals(invoices: DataFrame) -> DataFrame:
     """Total = amount + tax - discount (NULLs as 0) in exact cents; ``differs`` from stored."""
     zero = F.lit(0).cast("decimal(20,2)")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.json import is_json_object
+from tallyline.functions.json import is_json_object, parse_payload
 from tallyline.functions.text import EMAIL_PATTERN, new_id
 from tallyline.functions.time import parse_event_time, partition_key
 from tallyline.operators.builders import build_events
@@ -136,6 +136,30 @@ def ingest_invoices(requests: DataFrame, now) -> tuple[DataFrame, DataFrame]:
     return invoices, bad.drop("_time", "_time_ok")
 
 
+def requested_invoices(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(request_id, received_time, body)`` requests become rows to invoice.
+
+    The body needs a user, a shop and a positive amount, as JSON numbers or text, and
+    may name its time, which otherwise is that of arrival. Other requests are
+    rejected with a reason.
+    """
+    sent = parse_payload("body")
+
+    def whole(key: str):
+        return F.when(sent[key].rlike(r"^[0-9]+$"), sent[key].try_cast("bigint"))
+
+    amount = sent["invoice_amount"].try_cast("double")
+    text = F.when(F.trim(sent["event_time"]) != "", sent["event_time"])
+    time, time_ok = parse_event_time(text, None)
+    ok, bad = _split(requests, F.when(~is_json_object("body"), F.lit("body is not a JSON object"))
+                     .when(whole("user_id").isNull(), F.lit("invalid user_id"))
+                     .when(whole("shop_id").isNull(), F.lit("invalid shop_id"))
+                     .when(~F.coalesce((amount > 0) & (amount < float("inf")), F.lit(False)), F.lit("invalid invoice_amount"))
+                     .when(text.isNotNull() & ~time_ok, F.lit("invalid event_time")))
+    return ok.select("request_id", whole("user_id").alias("user_id"), whole("shop_id").alias("shop_id"),
+                     amount.alias("invoice_amount"), F.coalesce(time, "received_time").alias("issue_date")), bad
+
+
 def requested_events(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(request_id, received_time, body)`` requests become events stamped with their arrival.
 

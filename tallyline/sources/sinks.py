@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tallyline.functions.time import partition_key
 from tallyline.operators.ranking import null_safe_join
@@ -82,6 +83,18 @@ def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(1).collect()
+        return df
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_report(df: DataFrame, path: str, line_format: str, *cols: str) -> None:
     """Save a report as JSON lines and as formatted text lines."""
     df.write.mode("overwrite").json(f"{path.rstrip('/')}/json")

@@ -22,7 +22,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tallyline.operators.events import clean_events
 from tallyline.operators.snapshots import (
@@ -30,24 +29,13 @@ from tallyline.operators.snapshots import (
     USER_SNAPSHOT_SCHEMA, fold_snapshots, shop_facts, user_facts,
 )
 from tallyline.schemas import CLEAN_EVENT_COLUMNS
-from tallyline.sources.sinks import spread_by_size
+from tallyline.sources.sinks import read_if_written, spread_by_size
 
 CLEAN_EVENT_SCHEMA = ("event_id STRING, event_time TIMESTAMP, event_type STRING, event_metadata STRING, "
                       "caller_entity_id BIGINT, user_id BIGINT, extra_data STRING, partition_key STRING, "
                       "event_date DATE")
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
          output_mode: str = "append"):
     writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
@@ -158,7 +146,7 @@ def snapshot_batch(batch: DataFrame, out_dir: str, batch_id: int, kind: Snapshot
     snap_path = f"{out_dir}/snapshots"
     seed = None
     if start > bounds.lo:
-        existing = _read_or_none(spark, snap_path, kind.schema)
+        existing = read_if_written(spark, snap_path, kind.schema)
         if existing is not None:
             seed = existing.filter(F.col("snapshot_date") == F.lit(str(start - timedelta(days=1))).cast("date"))
             seed = seed.checkpoint(eager=True)
