@@ -29,19 +29,22 @@ def promotion_products(promotions: DataFrame, products: DataFrame) -> DataFrame:
     Whole-shop modes join on the shop; list modes explode the list and join on
     ``(shop, product)`` or ``(shop, category)``, so no shop-wide pairing is
     produced only to be filtered away. A NULL or empty list matches nothing.
+    Repeats are dropped from the lists and the inputs, which are far smaller than
+    the result, so the result needs no further shuffle.
     """
-    p = products.select(F.col("id").alias("product_id"), "shop_id", "category")
+    p = products.select(F.col("id").alias("product_id"), "shop_id", "category").distinct()
     promo = promotions.select(F.col("id").alias("promotion_id"), "shop_id", "applicability",
                               "applicable_product_ids", "applicable_categories")
     whole = (promo.filter(F.col("applicability").isin("ALL_PRODUCTS", "MINIMUM_ORDER"))
+             .select("promotion_id", "shop_id").distinct()
              .join(p, "shop_id").select("promotion_id", "product_id"))
     by_id = (promo.filter(F.col("applicability") == "SPECIFIC_PRODUCTS")
-             .select("promotion_id", "shop_id", F.explode("applicable_product_ids").alias("product_id"))
+             .select("promotion_id", "shop_id", F.explode("applicable_product_ids").alias("product_id")).distinct()
              .join(p, ["shop_id", "product_id"]).select("promotion_id", "product_id"))
     by_category = (promo.filter(F.col("applicability") == "SPECIFIC_CATEGORIES")
-                   .select("promotion_id", "shop_id", F.explode("applicable_categories").alias("category"))
+                   .select("promotion_id", "shop_id", F.explode("applicable_categories").alias("category")).distinct()
                    .join(p, ["shop_id", "category"]).select("promotion_id", "product_id"))
-    return whole.unionByName(by_id).unionByName(by_category).distinct()
+    return whole.unionByName(by_id).unionByName(by_category)
 
 
 def promotion_eligibility(promotions: DataFrame, usages: DataFrame) -> DataFrame:

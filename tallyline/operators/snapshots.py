@@ -104,9 +104,33 @@ def expand_days(points: DataFrame, first_day, last_day) -> DataFrame:
             .withColumn("partition_key", F.date_format("snapshot_date", "yyyy-MM-dd")))
 
 
+#: Days that one task writes, from the change points that hold on them.
+SPAN_DAYS = 7
+
+
+def deal_spans(points: DataFrame, first_day, last_day) -> DataFrame:
+    """Cut states at the borders of spans of days and shuffle them by span.
+
+    What follows expands a state over the days of its span only, so a write by day
+    needs no shuffle of the expanded rows, which are about ``SPAN_DAYS`` times as
+    many. The shuffle is split by size, however many states hold on a span.
+    """
+    first, last = (F.lit(str(d)).cast("date") for d in (first_day, last_day))
+    lo = F.greatest(F.col("day"), first)
+    hi = F.least(F.coalesce(F.date_sub("next_day", 1), last), last)
+
+    def span(day):
+        return F.floor(F.date_diff(day, first) / SPAN_DAYS).cast("int")
+    start = F.date_add(first, F.col("_span") * SPAN_DAYS)
+    return (points.filter(lo <= hi).withColumns({"day": lo, "next_day": F.date_add(hi, 1)})
+            .withColumn("_span", F.explode(F.sequence(span(F.col("day")), span(F.date_sub("next_day", 1)))))
+            .withColumns({"day": F.greatest("day", start), "next_day": F.least("next_day", F.date_add(start, SPAN_DAYS))})
+            .hint("rebalance", F.col("_span")).drop("_span"))
+
+
 def fold_snapshots(facts: DataFrame, keys: Sequence[str], first_day, last_day,
-                   with_name: bool = False, seed: DataFrame | None = None) -> DataFrame:
-    """Daily snapshots for every day of ``[first_day, last_day]``.
+                   with_name: bool = False, seed: DataFrame | None = None, to_write: bool = False) -> DataFrame:
+    """Daily snapshots for every day of ``[first_day, last_day]``, laid out for a write by day if ``to_write``.
 
     ``seed`` is an earlier snapshot day (its rows act as facts dated that day),
     so a range can be rebuilt from the day before it instead of from the start.
@@ -117,38 +141,42 @@ def fold_snapshots(facts: DataFrame, keys: Sequence[str], first_day, last_day,
             F.col("snapshot_date").alias("day"), F.col("created_time").alias("created"),
             F.col("deactivated_time").alias("deleted"), "event_time")
         facts = facts.unionByName(seed_facts)
-    return expand_days(change_points(facts, keys, with_name), first_day, last_day)
+    points = change_points(facts, keys, with_name)
+    return expand_days(deal_spans(points, first_day, last_day) if to_write else points, first_day, last_day)
 
 
 def user_snapshots(events: DataFrame, first_day=None, last_day=None,
                    closing_types: Sequence[str] = ("ACCOUNT_DELETED",),
-                   seed: DataFrame | None = None) -> DataFrame:
+                   seed: DataFrame | None = None, to_write: bool = False) -> DataFrame:
     """User snapshots for every day of the log (or of the given range)."""
     if first_day is None or last_day is None:
         lo, hi = log_bounds(events)
         first_day = first_day or lo
         last_day = last_day or hi
-    out = fold_snapshots(user_facts(events, closing_types), USER_KEYS, first_day, last_day, seed=seed)
+    out = fold_snapshots(user_facts(events, closing_types), USER_KEYS, first_day, last_day, seed=seed, to_write=to_write)
     return out.select(*USER_SNAPSHOT_COLUMNS)
 
 
 def shop_snapshots(events: DataFrame, first_day=None, last_day=None,
-                   seed: DataFrame | None = None) -> DataFrame:
+                   seed: DataFrame | None = None, to_write: bool = False) -> DataFrame:
     """Shop snapshots for every day of the log; the name is the greatest seen so far."""
     if first_day is None or last_day is None:
         lo, hi = log_bounds(events)
         first_day = first_day or lo
         last_day = last_day or hi
     out = fold_snapshots(shop_facts(events), SHOP_KEYS, first_day, last_day, with_name=True,
-                         seed=seed)
+                         seed=seed, to_write=to_write)
     return out.select(*SHOP_SNAPSHOT_COLUMNS)
 
 
 def _fold_one_day(facts: DataFrame, previous: DataFrame | None, day, keys: Sequence[str],
                   with_name: bool) -> DataFrame:
-    """The previous snapshot's rows plus the day's facts, folded per pair with ``max``."""
+    """The previous snapshot's rows plus the day's facts, folded per pair with ``max``.
+
+    Without a previous snapshot, all facts up to the day are folded.
+    """
     day_lit = F.lit(str(day)).cast("date")
-    todays = facts.filter(F.col("day") == day_lit)
+    todays = facts.filter(F.col("day") <= day_lit if previous is None else F.col("day") == day_lit)
     parts = [todays.select(*keys, *(["shop_name"] if with_name else []), "created", "deleted", "event_time")]
     if previous is not None:
         parts.append(previous.select(*keys, *(["shop_name"] if with_name else []),

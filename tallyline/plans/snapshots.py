@@ -9,10 +9,10 @@ from tallyline.operators import billing
 from tallyline.operators import snapshots as snap
 from tallyline.operators.lifecycle import entity_registry, shop_fields
 from tallyline.plans.common import (
-    AS_OF, LIFECYCLE_EVENT_TYPES, clean_event_log, lifecycle_events, raw_events, table,
+    AS_OF, LIFECYCLE_EVENT_TYPES, clean_event_log, lifecycle_events, lifecycle_slice, raw_events, table,
 )
 from tallyline.session import cut_lineage, work_dir
-from tallyline.sources.sinks import read_partitioned, replace_day, write_partitioned
+from tallyline.sources.sinks import read_if_written, read_partitioned, replace_day
 
 #: Instant of the shipped point-in-time state report.
 STATE_INSTANT = "2025-02-15 12:00:00"
@@ -22,8 +22,9 @@ ACTIVE_SET_DAY = "2025-02-01"
 
 def _materialise(spark: SparkSession, df: DataFrame, job: str, schema: str, columns,
                  out_dir: str | None) -> DataFrame:
+    """Write snapshots that are already laid out by day, and read them back."""
     path = work_dir(spark, job, out_dir)
-    write_partitioned(df, path, "snapshot_date")
+    df.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
     return read_partitioned(spark, path, schema).select(*columns)
 
 
@@ -34,14 +35,14 @@ def log_days(spark: SparkSession, root: str) -> tuple:
 
 def user_snapshot_backfill(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write one user snapshot partition per day of the log and return the table."""
-    df = snap.user_snapshots(lifecycle_events(spark, root), *log_days(spark, root))
+    df = snap.user_snapshots(lifecycle_slice(spark, root), *log_days(spark, root), to_write=True)
     return _materialise(spark, df, "user_snapshots", snap.USER_SNAPSHOT_SCHEMA,
                         snap.USER_SNAPSHOT_COLUMNS, out_dir)
 
 
 def shop_snapshot_backfill(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write one shop snapshot partition per day of the log and return the table."""
-    df = snap.shop_snapshots(lifecycle_events(spark, root), *log_days(spark, root))
+    df = snap.shop_snapshots(lifecycle_slice(spark, root), *log_days(spark, root), to_write=True)
     return _materialise(spark, df, "shop_snapshots", snap.SHOP_SNAPSHOT_SCHEMA,
                         snap.SHOP_SNAPSHOT_COLUMNS, out_dir)
 
@@ -65,12 +66,17 @@ def users_and_shops_by_day(spark: SparkSession, root: str) -> DataFrame:
     return snap.users_and_shops_by_day(users, shops)
 
 
+def _before_end_of(day):
+    return F.col("event_time") < F.date_add(F.lit(str(day)).cast("date"), 1).cast("timestamp")
+
+
 def state_as_of(spark: SparkSession, root: str, as_of=STATE_INSTANT) -> DataFrame:
-    return snap.state_as_of(lifecycle_events(spark, root), as_of)
+    until = F.col("event_time") <= F.lit(str(as_of)).cast("timestamp")
+    return snap.state_as_of(lifecycle_slice(spark, root, until), as_of)
 
 
 def active_set(spark: SparkSession, root: str, day=ACTIVE_SET_DAY) -> DataFrame:
-    return snap.active_set(lifecycle_events(spark, root), day)
+    return snap.active_set(lifecycle_events(spark, root, _before_end_of(day)), day)
 
 
 def _counters(spark: SparkSession, root: str) -> DataFrame:
@@ -153,25 +159,24 @@ SNAPSHOT_DAY = "2025-02-01"
 
 def _snapshot_day(spark: SparkSession, root: str, entity: str, day, previous: DataFrame | None,
                   out_dir: str | None) -> DataFrame:
-    from datetime import date, timedelta
-
+    """Fold ``day`` into the snapshot of the day before; without one, fold the log up to ``day``."""
     fold_day = snap.user_snapshot if entity == "user" else snap.shop_snapshot
     schema = snap.USER_SNAPSHOT_SCHEMA if entity == "user" else snap.SHOP_SNAPSHOT_SCHEMA
     columns = snap.USER_SNAPSHOT_COLUMNS if entity == "user" else snap.SHOP_SNAPSHOT_COLUMNS
-    events = lifecycle_events(spark, root)
-    the_day = date.fromisoformat(str(day))
-    if previous is None:
-        lo, _ = log_days(spark, root)
-        before = the_day - timedelta(days=1)
-        if lo is not None and lo <= before:
-            previous = (snap.backfill_snapshots(events, entity, lo, before)
-                        .filter(F.col("snapshot_date") == F.lit(str(before)).cast("date")))
-    today = fold_day(events, previous, the_day)
     path = work_dir(spark, f"{entity}_snapshot_day", out_dir)
-    replace_day(today, path, the_day)
+    the_day = F.lit(str(day)).cast("date")
+    if previous is None:
+        stored = read_if_written(spark, path, schema)
+        if stored is not None:
+            kept = stored.filter(F.col("snapshot_date") == F.date_sub(the_day, 1))
+            previous = None if kept.isEmpty() else kept
+    read = _before_end_of(day)
+    if previous is not None:
+        read = read & (F.col("event_time") >= the_day.cast("timestamp"))
+    today = fold_day(lifecycle_slice(spark, root, read), previous, day)
+    replace_day(today, path, day)
     return (spark.read.schema(schema).parquet(path)
-            .filter(F.col("snapshot_date") == F.lit(str(the_day)).cast("date"))
-            .select(*columns))
+            .filter(F.col("snapshot_date") == the_day).select(*columns))
 
 
 def user_snapshot_day(spark: SparkSession, root: str, day=SNAPSHOT_DAY, previous: DataFrame | None = None,
@@ -179,8 +184,9 @@ def user_snapshot_day(spark: SparkSession, root: str, day=SNAPSHOT_DAY, previous
     """The daily job: fold one day's account events into the previous day's snapshot
     and replace that day's partition, so a rerun of the day changes nothing.
 
-    ``previous`` is the stored snapshot of the day before; without it, it is
-    rebuilt from the log (the fold up to the day before).
+    The snapshot of the day before is ``previous`` or what an earlier run left in
+    ``out_dir``; only the day's events are then read. Without either, the log is
+    folded up to the day.
     """
     return _snapshot_day(spark, root, "user", day, previous, out_dir)
 

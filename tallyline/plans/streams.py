@@ -81,7 +81,7 @@ def stream_error_rate(spark: SparkSession, root: str, out_dir: str | None = None
     path = work_dir(spark, "stream_error_rate", out_dir)
     jobs.start_request_rates(stream_table(spark, root, "request_response_logs"), path,
                              errors_only=True).awaitTermination()
-    return jobs.read_request_rates(spark, path).select("window_start", "rate")
+    return jobs.read_request_rates(spark, path, by_endpoint=False)
 
 
 def stream_events_by_day_and_type(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

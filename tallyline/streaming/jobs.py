@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.events import clean_events
+from tallyline.operators.requests import rate_from_steps, requests_by_step
 from tallyline.operators.snapshots import (
     SHOP_KEYS, SHOP_SNAPSHOT_COLUMNS, SHOP_SNAPSHOT_SCHEMA, USER_KEYS, USER_SNAPSHOT_COLUMNS,
     USER_SNAPSHOT_SCHEMA, fold_snapshots, shop_facts, user_facts,
@@ -93,7 +94,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Daily snapshots -------------------------------------------------------------------------------
 
-DAYS_SCHEMA = "day DATE, batch_id BIGINT"
+BOUNDS_SCHEMA = "lo DATE, hi DATE, batch_id BIGINT"
 
 
 @dataclass(frozen=True)
@@ -118,24 +119,25 @@ SHOPS = SnapshotKind(shop_facts, f"id BIGINT, shop_owner_id BIGINT, shop_name ST
 def snapshot_batch(batch: DataFrame, out_dir: str, batch_id: int, kind: SnapshotKind) -> None:
     """Fold one batch of events into a daily snapshot table.
 
-    The batch's facts and event dates are stored first (per-batch folders, so a
-    replay overwrites rather than adds). Then every day from the batch's earliest
+    The batch's facts are stored by day first, each batch in folders of its own, so a
+    replay overwrites rather than adds. Then every day from the batch's earliest
     fact (or the first new day) to the log's last day is rebuilt from the
-    snapshot of the day before plus the facts from that day on. Late events that
-    are no facts, such as logins, rebuild nothing.
+    snapshot of the day before plus the facts from that day on; facts of earlier
+    days aren't read. Late events that are no facts, such as logins, rebuild nothing.
     """
     spark = batch.sparkSession
-    (kind.facts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").parquet(f"{out_dir}/facts/batch_id={batch_id}"))
-    days = batch.select(F.to_date("event_time").alias("day")).distinct()
-    (days.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").parquet(f"{out_dir}/log_days/batch_id={batch_id}"))
-
-    facts = spark.read.schema(kind.fact_schema).parquet(f"{out_dir}/facts")
-    touched = facts.filter(F.col("batch_id") == batch_id).agg(F.min("day")).first()[0]
-    bounds = spark.read.schema(DAYS_SCHEMA).parquet(f"{out_dir}/log_days").agg(
-        F.min("day").alias("lo"), F.max("day").alias("hi"),
-        F.max(F.when(F.col("batch_id") < batch_id, F.col("day"))).alias("prev_hi")).first()
+    facts = kind.facts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+    try:
+        touched = facts.agg(F.min("day")).first()[0]
+        (spread_by_size(facts, "day", "id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(f"{out_dir}/facts"))
+    finally:
+        facts.unpersist()
+    own = batch.agg(F.min(F.to_date("event_time")).alias("lo"), F.max(F.to_date("event_time")).alias("hi"))
+    own.write.mode("overwrite").parquet(f"{out_dir}/bounds/batch_id={batch_id}")
+    bounds = spark.read.schema(BOUNDS_SCHEMA).parquet(f"{out_dir}/bounds").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+        F.max(F.when(F.col("batch_id") < batch_id, F.col("hi"))).alias("prev_hi")).first()
     if bounds.lo is None:
         return
     first_new = bounds.prev_hi + timedelta(days=1) if bounds.prev_hi else bounds.lo
@@ -150,7 +152,10 @@ def snapshot_batch(batch: DataFrame, out_dir: str, batch_id: int, kind: Snapshot
         if existing is not None:
             seed = existing.filter(F.col("snapshot_date") == F.lit(str(start - timedelta(days=1))).cast("date"))
             seed = seed.checkpoint(eager=True)
-    later = facts.filter(F.col("day") >= F.lit(str(start)).cast("date")).drop("batch_id")
+    stored = read_if_written(spark, f"{out_dir}/facts", kind.fact_schema)
+    if stored is None:
+        return
+    later = stored.filter(F.col("day") >= F.lit(str(start)).cast("date")).drop("batch_id")
     rebuilt = fold_snapshots(later, kind.keys, start, bounds.hi, with_name=kind.with_name, seed=seed)
     rebuilt = rebuilt.select(*kind.columns).persist()
     try:
@@ -232,43 +237,25 @@ def read_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Request rates -----------------------------------------------------------------------------------
 
-RATE_SCHEMA = "window_start TIMESTAMP, endpoint STRING, overall BOOLEAN, n BIGINT, batch_id BIGINT"
+STEP_SCHEMA = "_step TIMESTAMP, endpoint STRING, _requests BIGINT, batch_id BIGINT"
 
 
 def start_request_rates(requests: DataFrame, out_dir: str, errors_only: bool = False,
                         available_now: bool = True):
-    """Sliding five-minute request counts, per endpoint and overall (or server errors
-    only, overall); each batch writes its partial counts to its own folder, so a
-    replayed batch overwrites itself and late rows count in their own windows."""
-    from tallyline.operators.requests import with_endpoint
-
+    """Requests (or server errors only) per minute and endpoint, from which the sliding
+    rates are added up when they are read. Each batch writes its counts to its own
+    folder, so a replayed batch overwrites itself and late rows count in their own minute."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("status_code").between(500, 599)) if errors_only else batch
-        w = F.window("event_time", "5 minutes", "1 minute")
-        df = with_endpoint(rows).select(w.start.alias("window_start"), "endpoint")
-        if errors_only:
-            partial = (df.groupBy("window_start").agg(F.count(F.lit(1)).alias("n"))
-                       .select("window_start", F.lit(None).cast("string").alias("endpoint"),
-                               F.lit(True).alias("overall"), "n"))
-        else:
-            partial = (df.rollup("window_start", "endpoint")
-                       .agg(F.count(F.lit(1)).alias("n"), F.grouping("window_start").alias("_gw"),
-                            F.grouping("endpoint").alias("_ge"))
-                       .filter(F.col("_gw") == 0)
-                       .select("window_start",
-                               F.when(F.col("_ge") == 0, F.col("endpoint")).alias("endpoint"),
-                               (F.col("_ge") == 1).alias("overall"), "n"))
-        (partial.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (requests_by_step(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}"))
     return _run(requests, handle, f"{out_dir}/_checkpoint", available_now)
 
 
-def read_request_rates(spark: SparkSession, out_dir: str, seconds: int = 300) -> DataFrame:
-    """Requests per second per window (and endpoint): summed partial counts over the window length."""
-    partials = spark.read.schema(RATE_SCHEMA).parquet(f"{out_dir}/partials")
-    return (partials.groupBy("window_start", "endpoint", "overall")
-            .agg((F.sum("n") / F.lit(float(seconds))).alias("rate"))
-            .select("window_start", "endpoint", "rate"))
+def read_request_rates(spark: SparkSession, out_dir: str, by_endpoint: bool = True) -> DataFrame:
+    """Requests per second in sliding five-minute windows, overall and, if asked for, per endpoint."""
+    steps = spark.read.schema(STEP_SCHEMA).parquet(f"{out_dir}/partials")
+    return rate_from_steps(steps, by_endpoint)
 
 
 # Distinct events per day and type -----------------------------------------------------------------
