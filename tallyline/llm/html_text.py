@@ -5,7 +5,8 @@ tags that belong to links. The element whose children have the largest sum of
 densities holds the main text. Neighbours of it and of its ancestors, and text that
 stands directly in an ancestor, belong to the text too when they are no less dense
 than the sparsest element on the path from the body. Page furniture never counts: elements that are so by tag, and those
-named so by class, id or role unless they hold the article or most of the text.
+named so by class, id or role unless they hold the article or most of the text. A name counts if all its words are
+words for furniture or for parts of a page: ``comment-list`` does, ``comment-on-the-ruling`` is about something.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
     r"|<(script|style|title|textarea|noscript|template|iframe|svg)\b[^>]*>.*?(?:</\1[^>]*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[a-z!?/][^>]*>", re.DOTALL | re.IGNORECASE)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+_CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
@@ -34,7 +36,13 @@ FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion "
     "related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-#: Those of them whose elements can be as dense as an article.
+#: Words for parts of a page, which say nothing about what an element holds.
+PART_WORDS = set(
+    "area bar block bottom box button center column container content count desktop first fixed form global group header icon "
+    "inner item items js label large last latest layout left level line link links list main mobile module new next outer "
+    "page panel post posts prev primary reader readers recent right row secondary section site slot small submit text thread "
+    "title top unit user users view widget wrap wrapper zone".split())
+#: Words for furniture whose elements can be as dense as an article.
 FOREIGN_WORDS = set("ad ads advert advertisement adverts comment comments consent cookie cookies respond sponsor sponsored".split())
 #: Open elements that a start tag ends.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -80,8 +88,14 @@ class _Page:
         """Whether an element is furniture by its tag; names are kept until the whole page is known."""
         if tag in ("body", "main"):
             return False
-        words = {w for value in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", value.lower()) if w} if attributes else set()
-        found = words & FURNITURE_WORDS
+        words = set()
+        for name, value in _ATTRIBUTE.findall(attributes):
+            if name.lower() in ("class", "id", "role"):
+                for single in value.strip("\"'").split():
+                    own = {w for w in re.split(r"[^a-z]+", _CAMEL.sub("-", single).lower()) if w}
+                    if own & FURNITURE_WORDS and own <= FURNITURE_WORDS | PART_WORDS:
+                        words |= own & FURNITURE_WORDS
+        found = words
         if tag == "header" or found == {"header"}:  # an article's own header has its title
             if any(self.tags[i] in ("article", "main") for i in self.open):
                 return False
@@ -112,9 +126,7 @@ class _Page:
             most = 2 * chars[node] > chars[0]
             if holds[node]:
                 return most or not inside[node]
-            if inside[node]:  # a section such as "related-work" has text, one such as "related-posts" has links
-                return not words & FOREIGN_WORDS and (most or not words <= FURNITURE_WORDS and chars[node] * tags[0] >= chars[0] * tags[node])
-            return most and not holds[0]
+            return most and not words & FOREIGN_WORDS
 
         for node in range(1, size):
             self.furniture[node] |= self.furniture[self.parents[node]] or node in self.names and not stays(node, self.names[node])

@@ -44,6 +44,16 @@ def test_sections_of_an_article_are_judged_by_density():
     assert main_text(page) == (PARAGRAPH * 4).strip()
 
 
+def test_text_stays_whatever_its_elements_are_named_after():
+    teaser = "<article><a href=/x>short</a></article>"
+    assert main_text(f"<div class='layout has-sidebar'>{f'<p>{PARAGRAPH}</p>' * 10}</div>{teaser}") == (PARAGRAPH * 10).strip()
+    for name in ("id='ad-hoc-analysis'", "id=comment-on-the-ruling", "data-id=\"ad-12\"", "title='class=ad'"):
+        page = f"<article><p>{PARAGRAPH}</p><section {name}><p>{PARAGRAPH}</p></section>%s</article>"
+        assert main_text(page % "") == (PARAGRAPH * 2).strip()
+        for unwanted in ("class='user-comments'", "id=commentList", "class='x ad-slot-3'", "class=\"cookie-banner\""):
+            assert main_text(page % f"<div {unwanted}><p>{PARAGRAPH * 3}</p></div>") == (PARAGRAPH * 2).strip()
+
+
 def test_dense_text_beside_the_main_block_belongs_to_it():
     lead, closing, middle = "Lead. " + PARAGRAPH * 5, "Closing. " + PARAGRAPH * 3, f"<div>{f'<p>{PARAGRAPH * 2}</p>' * 10}</div>"
     whole = " ".join((lead + PARAGRAPH * 20 + closing).split())
