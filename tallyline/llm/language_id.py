@@ -7,7 +7,6 @@ comes close, the answer is marked as not reliable.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import pandas as pd
@@ -25,7 +24,6 @@ LEAST_MARGIN = 0.01
 PIECE_BYTES = 4096
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _compressors: dict[str, list] = {}
 
 
@@ -37,7 +35,7 @@ class LanguageModel:
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """(language, margin from 0 to 1); a text without letters is ``und`` with a margin of 0."""
-        if not text or not self.dictionaries or not _LETTER.search(text):
+        if not text or not self.dictionaries or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         data = text.lower().encode()
         pieces = [data[k:k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]

@@ -1,8 +1,8 @@
 """Document quality by attention-based multiple-instance learning.
 
 A document is a bag of passages of which only the bag has a label. Every passage
-is encoded by how often kinds of characters follow each other, then by a hidden
-layer. Gated attention decides how much each passage counts, and the weighted sum
+is encoded by which letters follow each other in its words and how often kinds of
+characters do, then by a hidden layer. Gated attention decides how much each passage counts, and the weighted sum
 of the passages gives the document's score. All layers are learned together from
 the documents' labels.
 """
@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from tallyline.llm.shingles import text_blocks
 
 PASSAGE_BYTES = 1000
-#: Labelled documents the model is fitted on at most, picked by a hash of their id.
-TRAINING_DOCUMENTS = 6000
+#: Labelled documents the model is fitted on at most, picked by a hash of their id, and
+#: passages of each, spread evenly over it. Scores always use all passages.
+TRAINING_DOCUMENTS, TRAINING_PASSAGES = 6000, 64
 HIDDEN, ATTENTION = 24, 12
+#: Weight of pairs of letters beside that of kinds of characters, of which there are fewer.
+LETTER_WEIGHT = 0.25
 
 _KINDS = ["\n", " ", "\t\r\v\f", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".", ",", "!?", "|",
           "'\"`", "()[]{}", "-:;/", "#$%&*+=@~^_\\<>"]
@@ -30,6 +33,9 @@ _KIND = np.full(256, len(_KINDS), np.int64)  # the last kind: bytes of other cha
 for _k, _members in enumerate(_KINDS):
     _KIND[list(_members.encode())] = _k
 _N = len(_KINDS) + 1
+_LETTER = np.full(256, 26, np.int64)  # a letter's place in the alphabet, whatever its case
+_LETTER[97:123] = _LETTER[65:91] = np.arange(26)
+_WIDTH = _N * _N + 26 * 26
 
 
 def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,15 +46,16 @@ def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     sizes = np.diff(offsets)
     counts = np.maximum(-(-sizes // PASSAGE_BYTES), 1)
     first = np.cumsum(counts) - counts
-    features = np.zeros((counts.sum(), _N * _N), np.float32)
+    features = np.zeros((counts.sum(), _WIDTH), np.float32)
     if len(data):
         within = np.arange(len(data)) - np.repeat(offsets[:-1], sizes)
         passage = np.repeat(first, sizes) + within // PASSAGE_BYTES
-        kinds = _KIND[data]
-        pair = passage[1:] * (_N * _N) + kinds[:-1] * _N + kinds[1:]
-        pair = pair[within[1:] > 0]
-        features = np.bincount(pair, minlength=features.size).reshape(features.shape).astype(np.float32)
-        features = np.sqrt(features / np.maximum(features.sum(axis=1, keepdims=True), 1))
+        follows = within[1:] > 0
+        for codes, size, start, weight in ((_KIND[data], _N, 0, 1), (_LETTER[data], 26, _N * _N, LETTER_WEIGHT)):
+            pair = (passage[1:] * size + codes[:-1]) * size + codes[1:]
+            pair = pair[follows & (codes[:-1] < size) & (codes[1:] < size)]
+            found = np.bincount(pair, minlength=len(features) * size * size).reshape(len(features), size * size)
+            features[:, start:start + size * size] = weight * np.sqrt(found / np.maximum(found.sum(axis=1, keepdims=True), 1))
     return features, first
 
 
@@ -95,7 +102,7 @@ class QualityModel:
 def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 40, batch: int = 64, rate: float = 0.004) -> QualityModel:
     """Learn from one array of passage features for each document, by Adam with weight decay."""
     rng = np.random.default_rng(7)
-    width = _N * _N
+    width = _WIDTH
     shapes = {"encode": (width, HIDDEN), "encode_bias": (HIDDEN,), "content": (HIDDEN, ATTENTION), "gate": (HIDDEN, ATTENTION),
               "attention": (ATTENTION,), "output": (HIDDEN,), "output_bias": (1,)}
     weights = {k: rng.normal(0, 1 / np.sqrt(s[0]), s) * (not k.endswith("bias")) for k, s in shapes.items()}
@@ -132,7 +139,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text",
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(0)):
                 features, first = encode_passages(data, offsets)
-                parts = [x.astype(np.float16).tobytes() for x in np.split(features, first[1:])]
+                parts = [x[::-(-len(x) // TRAINING_PASSAGES)].astype(np.float16).tobytes() for x in np.split(features, first[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).slice(row, len(parts)), batch.column(2).slice(row, len(parts)), pa.array(parts, pa.binary())],
                     names=["id", "label", "bag"])
@@ -141,7 +148,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text",
             .select(text, F.col(doc_id).cast("string"), F.col("_label").cast("double"))
             .mapInArrow(run, "id string, label double, bag binary").collect())
     rows.sort(key=lambda row: (row["id"], row["bag"]))
-    bags = [np.frombuffer(row["bag"], np.float16).reshape(-1, _N * _N).astype(np.float32) for row in rows]
+    bags = [np.frombuffer(row["bag"], np.float16).reshape(-1, _WIDTH).astype(np.float32) for row in rows]
     return fit(bags, np.array([row["label"] for row in rows]))
 
 

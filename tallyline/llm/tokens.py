@@ -24,14 +24,14 @@ class Encoder:
 
     It is for tokenizers that split a text before white space and treat each
     part by itself, as byte-level and word-end vocabularies do; the ids are then
-    those of the whole text. Control strings in a text count as ordinary text.
+    those of the whole text. As the library does by itself, it gives a control string
+    in a text, such as ``<|endoftext|>``, its own id.
     """
 
     def __init__(self, spec: str) -> None:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use the cores
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         #: Whether neither the case of a word nor the white space before it changes its ids.
         self.plain = len({tuple(self.tokenizer.encode(x, add_special_tokens=False).ids) for x in ("a b", " A\nB")}) == 1
         self.known: dict[str, bytes] = {}
@@ -57,8 +57,8 @@ class Encoder:
 
 def _chunks(text: str, plain: bool) -> list[str]:
     """The words of a text, each with the white space before it, or bare and in lower case if ``plain``."""
-    if plain and not _RARE_WHITE.search(text):
-        return text.encode().lower().decode().split()
+    if plain and not _RARE_WHITE.search(text):  # control strings tell upper from lower case
+        return text.split() if "<|" in text else text.encode().lower().decode().split()
     if any(pair in text for pair in ("  ", " \n", "\n ", "\n\n")) or _RARE_WHITE.search(text):
         return _CHUNK.findall(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.llm.html_text import extract_main_text, main_text
-from tallyline.llm.language_id import language, train_language_model
+from tallyline.llm.language_id import LanguageModel, language, train_language_model
 from tallyline.llm.quality import QualityModel, encode_passages, fit, quality_score, train_quality_model
 from tallyline.llm.shingles import text_blocks
 from tallyline.llm.url_filter import UrlModel, judge_urls, train_url_model
@@ -72,6 +72,25 @@ def test_deep_and_broken_markup_ends():
     assert main_text("<div>" * 3000 + "x" + "<a href=\"" * 200).startswith("x")
 
 
+@pytest.mark.parametrize("text", ["½", "²", "①", "12 %", "_", "\u0301"])
+def test_texts_without_a_letter_have_no_language(text):
+    assert LanguageModel({"de": b"der die das", "en": b"the and of"}).identify(text) == ("und", 0.0)
+
+
+def test_quality_tells_prose_from_nonsense_with_the_same_punctuation(spark):
+    """Made up for the test: sentences of a few hundred words, and copies with every letter replaced."""
+    rng = random.Random(6)
+    parts = "the and ing tion er on re in at st en for is with by of to an".split()
+    words = ["".join(rng.choices(parts, k=rng.randrange(1, 4))) for _ in range(300)]
+    prose = [". ".join(" ".join(rng.choices(words, k=9)).capitalize() for _ in range(rng.randrange(3, 30))) for _ in range(240)]
+    nonsense = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") if c.islower() else c for c in text) for text in prose]
+    rows = [(k, text, k % 2) for k, text in enumerate(x for pair in zip(nonsense, prose) for x in pair)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = train_quality_model(docs.drop("quality"), docs.where("doc_id < 320").drop("text"))
+    scored = docs.where("doc_id >= 320").select("quality", quality_score(F.col("text"), model).alias("score")).collect()
+    assert all((r.score > 0.5) == r.quality for r in scored)
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     model = fit([], np.zeros(0))

@@ -12,7 +12,7 @@ from tallyline.llm.packing import pack, pack_documents, plan_sequences
 from tallyline.llm.token_records import frame, read_token_records, unframe, write_token_records
 from tallyline.llm.tokens import Encoder
 
-TEXTS = [None, "", " ", "a", "Two words", "two  spaces \n\n and\ttabs ", "it's <|endoftext|> here", "é\x1cß  x\n", "\x00 \x00",
+TEXTS = [None, "", " ", "a", "Two words", "two  spaces \n\n and\ttabs ", "it's <|endoftext|> here", "A<|endoftext|>B  <|EndOfText|> C", "é\x1cß  x\n", "\x00 \x00",
          "line\nline\n", "word " * 3000, "日本語 テキスト"]
 
 
@@ -27,7 +27,6 @@ def vocabulary(request):
 def ids_of(path, text):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
