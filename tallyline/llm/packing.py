@@ -4,9 +4,9 @@ How well pieces fill sequences depends only on how many pieces there are of each
 length, a histogram with one bin for each length up to the sequence's. A
 configuration is a way to fill one sequence. The program asks for the fewest
 sequences whose configurations cover the histogram; multiplicative weights price
-the lengths, and a knapsack dynamic program finds the best configuration at these
-prices. Whole multiples of the configurations are kept, and what is left over is
-packed best fit decreasing. Pieces are then placed by their rank within their
+the lengths, and a knapsack dynamic program finds the best configurations at these
+prices. Once the histogram has been covered a few times, the program's amounts are
+rounded to whole sequences. The few pieces left over are packed best fit decreasing. Pieces are then placed by their rank within their
 length, so only the histogram and the configurations pass the driver.
 """
 
@@ -23,8 +23,10 @@ from tallyline.llm.storage import store
 from tallyline.llm.tokens import encoder, read_spec
 
 SEQUENCE_TOKENS = 2048
-#: Rounds of the linear program; more bring it closer to its optimum.
-ROUNDS = 250
+#: The linear program ends when it has covered the histogram so many times, or after so many rounds.
+COVERS, ROUNDS = 5, 200
+#: Share by which a configuration may be worth less than the best one and still be used in the same round.
+SLACK = 0.05
 #: How far a length's weight falls, as a power of e, when it is fully covered.
 WEIGHT_STEP = 0.05
 #: Pieces of one length are ranked in groups of about so many rows, so a frequent length isn't one task.
@@ -58,58 +60,81 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int
             .mapInArrow(run, f"id {kind}, piece int, start long, length long, ids binary").withColumnRenamed("id", doc_id))
 
 
-def best_configuration(price: np.ndarray, lengths: np.ndarray, capacity: int) -> list[int]:
-    """The dearest pieces that fit, by dynamic programming over the filled length.
+def best_configurations(price: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The worth of the dearest pieces that fit into each room up to ``capacity``, and one of these pieces.
 
     ``price`` is by length; ``lengths`` are the usable ones, longest first, and win ties.
     """
     prices, value = price[lengths], np.zeros(capacity + 1)
     last = np.zeros(capacity + 1, np.int64)
     first = np.searchsorted(-lengths, -np.arange(capacity + 1))
-    for filled in range(1, capacity + 1):
-        value[filled] = value[filled - 1]
-        fitting = lengths[first[filled]:]
+    for room in range(1, capacity + 1):
+        value[room] = value[room - 1]
+        fitting = lengths[first[room]:]
         if len(fitting):
-            worth = value[filled - fitting] + prices[first[filled]:]
+            worth = value[room - fitting] + prices[first[room]:]
             k = int(worth.argmax())
-            if worth[k] > value[filled] + 1e-9:
-                value[filled], last[filled] = worth[k], fitting[k]
-    chosen, filled = [], capacity
-    while filled:
-        if last[filled]:
-            chosen.append(int(last[filled]))
-        filled -= int(last[filled]) or 1
+            if worth[k] > value[room] + 1e-9:
+                value[room], last[room] = worth[k], fitting[k]
+    return value, last
+
+
+def _pieces(last: np.ndarray, room: int) -> list[int]:
+    """The pieces of the best way to fill ``room``."""
+    chosen = []
+    while room:
+        if last[room]:
+            chosen.append(int(last[room]))
+        room -= int(last[room]) or 1
     return chosen
 
 
-def plan_sequences(histogram: np.ndarray, capacity: int = SEQUENCE_TOKENS, rounds: int = ROUNDS) -> list[tuple[int, list[int]]]:
+def plan_sequences(histogram: np.ndarray, capacity: int = SEQUENCE_TOKENS, covers: float = COVERS) -> list[tuple[int, list[int]]]:
     """(sequences, lengths of the pieces in each of them); together they use every piece once.
 
     ``histogram`` has the number of pieces of each length from 0 to ``capacity``.
-    Each round uses the configuration that is worth most until one of its lengths
-    is covered, and lowers the weights of its lengths by the share covered. Only
-    configurations without waste are rounded to whole sequences.
     """
     left = histogram.astype(np.int64)
-    present = np.flatnonzero(left)[::-1]
-    need, weight = np.maximum(left, 1), np.arange(capacity + 1, dtype=float)  # at first, a piece is worth its length
-    amounts: dict[tuple[int, ...], float] = {}
-    for _ in range(rounds if len(present) else 0):
-        pieces = tuple(best_configuration(weight, present, capacity))
-        kinds, times = np.unique(pieces, return_counts=True)
-        amount = (need[kinds] / times).min()
-        amounts[pieces] = amounts.get(pieces, 0.0) + amount
-        weight[kinds] *= np.exp(-WEIGHT_STEP * amount * times / need[kinds])
     plan = []
-    for pieces, amount in sorted(amounts.items(), key=lambda x: (-x[1], x[0])):
+    for amount, pieces in _solve(left, capacity, covers):
         kinds, times = np.unique(pieces, return_counts=True)
-        whole = int(min(amount, (left[kinds] // times).min()))
-        if whole and sum(pieces) == capacity:
+        whole = int(min(max(round(amount), 1), (left[kinds] // times).min()))
+        if whole:
             left[kinds] -= whole * times
             plan.append((whole, list(pieces)))
     return plan + _best_fit(left, capacity)
 
 
+def _solve(histogram: np.ndarray, capacity: int, covers: float) -> list[tuple[float, tuple[int, ...]]]:
+    """(sequences, configuration) of the linear program, largest amounts first.
+
+    A round prices the lengths once. For each length it then takes the best
+    configuration that has such a piece, as long as that is worth nearly as much as
+    the best of all at the weights reached by then. It is used until one of its lengths is
+    covered, and its lengths' weights fall by the share covered. Configurations that
+    waste room are left to the best fit.
+    """
+    present, total = np.flatnonzero(histogram)[::-1], (histogram * np.arange(capacity + 1)).sum()
+    need, weight = np.maximum(histogram, 1), np.arange(capacity + 1, dtype=float)  # at first, a piece is worth its length
+    amounts: dict[tuple[int, ...], float] = {}
+    covered = 0.0
+    for _ in range(ROUNDS if len(present) else 0):
+        value, last = best_configurations(weight, present, capacity)
+        used = False
+        for length in present[np.argsort(-(value[capacity - present] + weight[present]), kind="stable")].tolist():
+            pieces = tuple(sorted((length, *_pieces(last, capacity - length))))
+            kinds, times = np.unique(pieces, return_counts=True)
+            if sum(pieces) == capacity and (weight[kinds] * times).sum() >= (1 - SLACK) * value[capacity]:
+                amount = (need[kinds] / times).min()
+                amounts[pieces] = amounts.get(pieces, 0.0) + amount
+                weight[kinds] *= np.exp(-WEIGHT_STEP * amount * times / need[kinds])
+                covered += amount * capacity / total
+                used = True
+        if covered >= covers or not used:
+            break
+    return sorted(((amount / covered, pieces) for pieces, amount in amounts.items()), key=lambda x: (-x[0], x[1]))
+
+
 def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
     """Fill sequences with the largest piece that still fits, equal sequences at once."""
     plan = []

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyline.llm.chat_format import format_conversations, read_turns, unescape
-from tallyline.llm.packing import pack, pack_documents, plan_sequences
+from tallyline.llm.packing import COVERS, _solve, pack, pack_documents, plan_sequences
 from tallyline.llm.token_records import frame, read_token_records, unframe, write_token_records
 from tallyline.llm.tokens import Encoder
 
@@ -89,7 +89,7 @@ def test_repeated_pieces_each_get_a_place(spark):
 def test_plan_uses_every_piece_and_wastes_little():
     rng = np.random.default_rng(1)
     histogram = np.bincount(np.minimum(rng.lognormal(4, 1, 4000).astype(int) + 1, 512), minlength=513)
-    plan = plan_sequences(histogram, 512, 50)
+    plan = plan_sequences(histogram, 512)
     used = np.zeros(513, int)
     for times, lengths in plan:
         assert sum(lengths) <= 512
@@ -98,6 +98,50 @@ def test_plan_uses_every_piece_and_wastes_little():
     assert sum(times for times, _ in plan) <= 1.01 * (histogram * np.arange(513)).sum() / 512 + 1
 
 
+def fewest_sequences(sizes, capacity):
+    """The true optimum, by trying every way to place the pieces one after another."""
+    best = len(sizes)
+
+    def place(k, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if k == len(sizes):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= sizes[k]}:
+            at = rooms.index(room)
+            place(k + 1, [*rooms[:at], room - sizes[k], *rooms[at + 1:]])
+        place(k + 1, [*rooms, capacity - sizes[k]])
+    place(0, [])
+    return best
+
+
+def test_small_plans_against_the_optimum():
+    rng = np.random.default_rng(5)
+    worse = 0
+    for _ in range(60):
+        sizes = sorted(rng.integers(3, 20, rng.integers(1, 11)).tolist(), reverse=True)
+        plan = plan_sequences(np.bincount(sizes, minlength=25), 24)
+        assert sorted(x for times, pieces in plan for x in pieces * times) == sorted(sizes)
+        extra = sum(times for times, _ in plan) - fewest_sequences(sizes, 24)
+        assert extra in (0, 1)
+        worse += extra
+    assert worse <= 3
+
+
+def test_linear_program_places_most_pieces():
+    rng = np.random.default_rng(2)
+    histogram = np.bincount(np.minimum(rng.lognormal(5, 1, 3000).astype(int) + 1, 512), minlength=513)
+    placed, left = 0, histogram.copy()
+    for amount, pieces in _solve(histogram, 512, COVERS):
+        kinds, times = np.unique(pieces, return_counts=True)
+        whole = int(min(max(round(amount), 1), (left[kinds] // times).min()))
+        left[kinds] -= whole * times
+        placed += whole * len(pieces)
+    assert placed > 0.8 * histogram.sum()
+
+
 def test_chat_text_reads_back(spark):
     # Made up for the test: turns with control strings, odd roles and repeated rows.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nok"), (1, 1, "assistant", "<\\|im_end|> <\\\\|x|>"), (1, 2, None, None),
