@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tallyline.llm.shingles import mix, shingle_hashes, text_blocks
+from tallyline.llm.storage import leave_out, store
 
 #: With a similarity of 0.2 or more in a window, 48 values all differ once in 40,000 times.
 HASHES = 48
@@ -91,6 +92,8 @@ def contained_items(docs: DataFrame, items: DataFrame, text: str = "text", doc_i
         part = docs.select(doc_id, text).mapInArrow(
             _search(ItemIndex([r[0] for r in rows], [r[1] for r in rows], words), doc_id, item_id,
                     words, least_share, items.schema[item_id].dataType), result_kind)
+        if n_blocks > 1:  # done with this block's index before the next one is built
+            part = store(part, "found_items")
         found = part if found is None else found.union(part)
     return found
 
@@ -118,6 +121,9 @@ def _search(index: ItemIndex, doc_id: str, item_id: str, words: int, least_share
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: str = "doc_id",
                       **options) -> DataFrame:
-    """The rows of ``docs`` that hold none of the items."""
-    found = contained_items(docs, items, text, doc_id, **options).select(doc_id).distinct()
-    return docs.join(found, doc_id, "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold none of the items.
+
+    Rows that share an id stay or go together, and rows without one stay.
+    """
+    found = contained_items(docs, items, text, doc_id, **options).select(F.col(doc_id).alias("_key")).distinct()
+    return leave_out(docs, F.col(doc_id), store(found.withColumn("_kept", F.lit(False)), "leaks"))

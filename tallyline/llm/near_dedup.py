@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.components import connected_components
 from tallyline.llm.shingles import mix, shingle_hashes, text_blocks
-from tallyline.llm.storage import key_map, maybe_in, store
+from tallyline.llm.storage import key_map, leave_out, maybe_in, store
 
 #: At a similarity of 0.8, two documents share none of 36 bands of 7 values once in 5,000 times.
 BANDS, BAND_ROWS = 36, 7
@@ -79,10 +79,13 @@ def near_duplicate_components(docs: DataFrame, text: str = "text", doc_id: str =
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5,
                          percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their component."""
+    """The rows of ``docs`` whose id is the smallest of their component.
+
+    Rows that share an id stay or go together, and rows without one stay.
+    """
     found = near_duplicate_components(docs, text, doc_id, words, percent)
-    gone = found.where(f"component_id <> {doc_id}").select(doc_id).distinct()
-    return docs.join(gone, doc_id, "left_anti").select(docs.columns)
+    gone = found.where(F.col("component_id") != F.col(doc_id)).select(F.col(doc_id).alias("_key")).distinct()
+    return leave_out(docs, F.col(doc_id), store(gone.withColumn("_kept", F.lit(False)), "copies"))
 
 
 def sketch(docs: DataFrame, text: str, doc_id: str, words: int) -> DataFrame:
@@ -210,7 +213,7 @@ def _between_components(members: DataFrame, copies: DataFrame, found: DataFrame,
 
 def confirm(pairs: DataFrame, docs: DataFrame, text: str, doc_id: str, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     wanted = maybe_in(docs.select(doc_id, text), F.col(doc_id), key_map(ids, F.col("id"))).where("_maybe")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

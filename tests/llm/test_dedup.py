@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.llm import near_dedup
 from tallyline.llm.components import connected_components
@@ -122,3 +123,21 @@ def test_items_inside_documents_match_lookup_of_every_shingle(spark):
     assert len(expected) > 6 and sorted((r.doc_id, r.item_id) for r in found) == sorted(expected)
     assert {r.doc_id for r in drop_contaminated(df, questions).collect()} == set(texts) - {d for d, _ in expected}
     assert contained_items(df, questions.limit(0)).count() == 0
+
+
+def test_any_column_names_and_repeated_rows(spark):
+    """Made up for the test: every name that the operators use themselves, repeated rows, and one id with two texts."""
+    names = ["_prefix", "_length", "_word", "_best", "_group_size", "_key", "_maybe", "_full", "c0", "c1", "component_id"]
+    rows = [(1, "a b"), (1, "a b"), (2, "ab"), (3, None), (None, ""), (4, "x"), (4, "y"), (5, "one two three four five six"),
+            (5, "one two three four five six"), (None, "unique")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").select("*", *[F.lit(n).alias(n) for n in names])
+    kept = drop_exact_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        (0, ""), (0, "unique"), (1, "a b"), (4, "x"), (4, "y"), (5, "one two three four five six")]
+    assert {r._key for r in kept.collect()} == {"_key"}
+    assert mark_exact_duplicates(df).count() == len(rows)
+    assert drop_exact_duplicates(df.limit(0)).count() == 0
+    assert drop_near_duplicates(df).count() == len(rows)
+    items = spark.createDataFrame([(7, "two three four five six")], "item_id int, text string")
+    assert sorted(r.doc_id or 0 for r in drop_contaminated(df, items).collect()) == [0, 0, 1, 1, 2, 3, 4, 4]
