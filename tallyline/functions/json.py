@@ -54,8 +54,9 @@ def is_json_object(col) -> Column:
     c = _c(col)
     alone = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{_MAP_SCHEMA}>",
                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.coalesce(parse_payload(c).isNotNull() & c.rlike(r"^\s*\{[\s\S]*\}\s*$")
-                      & (F.size(alone) == 1) & alone.getItem(0).isNotNull(), F.lit(False))
+    # Counts an object as 1 and anything else as 2, in one expression so that the text is parsed once.
+    found = F.aggregate(alone, F.lit(0), lambda n, x: n + F.when(x.isNull(), 2).otherwise(1))
+    return F.coalesce(c.rlike(r"^\s*\{[\s\S]*\}\s*$") & (found == 1), F.lit(False))
 
 
 def merge_payload(col, **fields) -> Column:

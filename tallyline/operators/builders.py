@@ -24,6 +24,8 @@ DOMAIN_PAYLOAD_KEYS = {
     "payment": ["payment_id"],
     "review": ["review_id"],
     "promotion": ["promotion_id", "shop_id"],
+    "invoice": ["invoice_id", "shop_id"],
+    "payment_method": ["payment_method_id"],
     "error": ["error_message"],
 }
 
@@ -32,7 +34,7 @@ OPERATIONAL_PAYLOAD_KEYS = {
     "system": [],
     "maintenance": ["maintenance_type", "start_time", "end_time"],
     "validation": ["validation_type", "results"],
-    "corruption": ["details", "affected_tables"],
+    "corruption": ["corruption_details", "affected_tables"],
     "api": ["api_key", "endpoint"],
     "rate_limit": ["endpoint", "rate", "limit"],
     "security": ["ip_address", "user_agent"],

@@ -40,9 +40,9 @@ def invoice_payment_ingest(spark: SparkSession, root: str, out_dir: str | None =
     decisions, accepted, rejected, events = billing.ingest_invoice_payments(
         table(spark, root, "invoice_payments"), table(spark, root, "invoices"))
     path = work_dir(spark, "invoice_payment_ingest", out_dir)
-    append_partitioned(accepted, f"{path}/invoice_payments")
-    append_partitioned(rejected, f"{path}/invoice_payments_rejected")
-    append_partitioned(events, f"{path}/payment_events")
+    append_partitioned(accepted, f"{path}/invoice_payments", key="id")
+    append_partitioned(rejected, f"{path}/invoice_payments_rejected", key="id")
+    append_partitioned(events, f"{path}/payment_events", key="event_id")
     return decisions
 
 

@@ -37,7 +37,8 @@ def apply_payment_outcomes(spark: SparkSession, root: str, out_dir: str | None =
     """Apply gateway outcomes to order payments and land one event per applied outcome."""
     outcomes = clean_event_log(spark, root, ["PAYMENT_SUCCEEDED", "PAYMENT_FAILED"])
     applied, emitted = orders.apply_payment_outcomes(table(spark, root, "shop_order_payments"), outcomes)
-    append_partitioned(emitted, f"{work_dir(spark, 'apply_payment_outcomes', out_dir)}/payment_events")
+    append_partitioned(emitted, f"{work_dir(spark, 'apply_payment_outcomes', out_dir)}/payment_events",
+                       key="event_id")
     return applied
 
 

@@ -58,7 +58,7 @@ def repair_event_log(spark: SparkSession, root: str, out_dir: str | None = None)
     missing = cut_lineage(quality.missing_creation_events(
         {name: table(spark, root, name) for name in quality.CREATION_EVENTS}, clean_event_log(spark, root, types)))
     append_partitioned(missing.drop("source", "entity_id"),
-                       f"{work_dir(spark, 'repair_event_log', out_dir)}/events")
+                       f"{work_dir(spark, 'repair_event_log', out_dir)}/events", key="event_id")
     return missing
 
 

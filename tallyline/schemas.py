@@ -8,6 +8,12 @@ and every timestamp is UTC.
 from __future__ import annotations
 
 TABLE_SCHEMAS: dict[str, str] = {
+    "interactions": "id BIGINT, user_id BIGINT, product_id BIGINT, kind STRING, event_time TIMESTAMP",
+    "user_payment_methods": (
+        "id BIGINT, user_id BIGINT, method_type STRING, status STRING, token STRING, last_four STRING, "
+        "expiry_month STRING, expiry_year STRING, card_brand STRING, bank_name STRING, nickname STRING, "
+        "is_default BOOLEAN, created_time TIMESTAMP, updated_time TIMESTAMP, last_used_time TIMESTAMP, "
+        "event_time TIMESTAMP"),
     "service_requests": "request_id BIGINT, received_time TIMESTAMP, kind STRING, body STRING",
     "shop_review_votes": ("id BIGINT, review_id BIGINT, user_id BIGINT, is_helpful BOOLEAN, "
                           "created_time TIMESTAMP, event_time TIMESTAMP"),

@@ -43,11 +43,14 @@ def spread_by_size(df: DataFrame, partition_col: str, *key_cols: str, rows_per_f
 
 
 def append_partitioned(df: DataFrame, path: str, partition_col: str = "event_date",
-                       time_col: str | None = "event_time", now=None) -> None:
+                       time_col: str | None = "event_time", now=None, key: str | None = None) -> None:
     """Append rows into ``partition_col`` folders, deriving the column when missing.
 
     A missing time falls back to ``now``; the hourly ``partition_key`` is added
     when absent. Each folder gets as many files as its rows fill (see :func:`spread_by`).
+
+    With ``key``, rows whose key the table already holds in the folders of their own
+    partitions aren't added again, so a rerun appends nothing.
     """
     out = df
     if time_col is not None and now is not None:
@@ -56,6 +59,12 @@ def append_partitioned(df: DataFrame, path: str, partition_col: str = "event_dat
         out = out.withColumn(partition_col, F.to_date(time_col))
     if "partition_key" not in out.columns and time_col is not None:
         out = out.withColumn("partition_key", partition_key(time_col, "hour"))
+    stored = read_if_written(df.sparkSession, path, out.schema) if key else None
+    if stored is not None:
+        touched = out.agg(F.min(partition_col).alias("lo"), F.max(partition_col).alias("hi")).first()
+        dated = F.col(partition_col)
+        same = stored.filter(dated.isNull() | dated.between(F.lit(touched.lo), F.lit(touched.hi)))
+        out = out.join(same.select(key), key, "left_anti").select(out.columns)
     (spread_by(out, partition_col).write.mode("append")
      .partitionBy(partition_col).parquet(path))
 
@@ -83,7 +92,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The table at ``path``, or None if nothing was written there yet."""
     try:
         df = spark.read.schema(schema).parquet(path)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import importlib
 
-PLAN_MODULES = ["billing", "commerce", "dashboard", "events", "metrics", "quality", "requests",
-                "snapshots", "streams"]
+PLAN_MODULES = ["billing", "carts", "commerce", "dashboard", "events", "metrics", "quality", "requests",
+                "snapshots", "streams", "upkeep"]
 
 
 def job(name: str):

@@ -15,6 +15,7 @@ TABLES = [
     "global_events", "shop_products", "shop_orders", "shop_order_items", "shop_order_payments",
     "invoice_payments", "invoices", "shop_inventory_logs", "shop_promotions",
     "shop_promotion_usages", "shop_reviews", "shop_review_votes", "request_response_logs", "service_requests",
+    "interactions", "user_payment_methods",
 ]
 
 
