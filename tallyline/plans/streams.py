@@ -91,3 +91,13 @@ def stream_events_by_day_and_type(spark: SparkSession, root: str, out_dir: str |
     path = work_dir(spark, "stream_events_by_day_and_type", out_dir)
     jobs.start_event_counts(stream_table(spark, root, "global_events"), path).awaitTermination()
     return jobs.read_event_counts(spark, path)
+
+
+def stream_unpaid_orders(spark: SparkSession, root: str, hours: int = 72, out_dir: str | None = None) -> DataFrame:
+    """Orders that weren't fully paid in time, kept current from the order and payment streams."""
+    prepare(spark)
+    _use_rocksdb(spark)
+    path = work_dir(spark, "stream_unpaid_orders", out_dir)
+    jobs.start_unpaid_orders(stream_table(spark, root, "shop_orders"), stream_table(spark, root, "shop_order_payments"),
+                             path).awaitTermination()
+    return jobs.read_unpaid_orders(spark, path, hours)

@@ -23,6 +23,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.math import cents
 from tallyline.operators.events import clean_events
 from tallyline.operators.requests import rate_from_steps, requests_by_step
 from tallyline.operators.snapshots import (
@@ -284,3 +285,46 @@ def read_event_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     partials = spark.read.schema(DAY_TYPE_SCHEMA).parquet(f"{out_dir}/partials")
     return (partials.groupBy("event_date", "event_type")
             .agg(F.sum("n").cast("bigint").alias("count")))
+
+
+# Unpaid orders ------------------------------------------------------------------------------------
+
+ORDER_STATE_SCHEMA = ("order_id BIGINT, placed STRUCT<shop_id: BIGINT, ordered_time: TIMESTAMP, status: STRING, total: DECIMAL(20,2)>, "
+                      "payments ARRAY<STRUCT<completed_time: TIMESTAMP, amount: DECIMAL(20,2)>>, latest TIMESTAMP, batch_id BIGINT")
+
+
+def start_unpaid_orders(orders: DataFrame, payments: DataFrame, out_dir: str, available_now: bool = True):
+    """Bring orders and their completed payments together as they arrive, in whatever order.
+
+    The state store holds an order with its few payments, or payments that came before
+    their order. Each batch writes the orders it changed into its own folder.
+    """
+    placed = orders.select(
+        F.col("id").alias("order_id"), F.struct("shop_id", "ordered_time", "status", cents("total_amount").alias("total")).alias("placed"),
+        F.lit(None).cast("struct<completed_time: timestamp, amount: decimal(20,2)>").alias("payment"), "event_time")
+    completed = (F.col("status") == "COMPLETED") & F.col("completed_time").isNotNull()
+    paid = payments.select(
+        "order_id", F.lit(None).cast(placed.schema["placed"].dataType).alias("placed"),
+        F.when(completed, F.struct("completed_time", cents("amount").alias("amount"))).alias("payment"), "event_time")
+    state = (placed.unionByName(paid).groupBy("order_id")
+             .agg(F.max("placed").alias("placed"), F.collect_list("payment").alias("payments"), F.max("event_time").alias("latest")))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}"))
+    return _run(state, handle, f"{out_dir}/_checkpoint", available_now, output_mode="update")
+
+
+def read_unpaid_orders(spark: SparkSession, out_dir: str, hours: int = 72) -> DataFrame:
+    """Orders that weren't paid in full within ``hours``, as far as that time has passed by the latest row."""
+    updates = spark.read.schema(ORDER_STATE_SCHEMA).parquet(f"{out_dir}/updates")
+    now = updates.agg(F.max("latest")).first()[0]
+    orders = (updates.groupBy("order_id").agg(F.max_by(F.struct("placed", "payments"), "batch_id").alias("_now"))
+              .select("order_id", "_now.placed.*", "_now.payments")
+              .withColumn("due_time", F.col("ordered_time") + F.make_dt_interval(hours=F.lit(hours))))
+    in_time = F.filter("payments", lambda p: p["completed_time"] <= F.col("due_time"))
+    paid = F.aggregate(in_time, F.lit(0).cast("decimal(20,2)"), lambda total, p: (total + p["amount"]).cast("decimal(20,2)"))
+    return (orders.withColumn("_paid", paid)
+            .filter((F.col("status") != "CANCELLED") & (F.col("due_time") <= F.lit(now)) & (F.col("_paid") < F.col("total")))
+            .select("order_id", "shop_id", "due_time", F.col("_paid").cast("double").alias("paid"),
+                    (F.col("total") - F.col("_paid")).cast("double").alias("missing")))

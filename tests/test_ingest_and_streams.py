@@ -202,3 +202,21 @@ def test_repeats_without_a_time_are_dropped_in_later_batches(spark, tmp_path):
     assert spark.read.parquet(f"{out}/ingest/rejected").count() == 2
     counts = {(r.event_date is None, r.event_type): r["count"] for r in jobs.read_event_counts(spark, f"{out}/counts").collect()}
     assert counts == {(True, "LOGIN"): 2, (False, "LOGIN"): 1, (True, " "): 1}
+
+
+def test_unpaid_orders_do_not_depend_on_arrival_order(spark, small_root, tmp_path):
+    """Payments come before, with and after their orders, over a restart."""
+    from tallyline.plans import reference_sql
+    from tests.oracle import differences
+    names = ("shop_orders", "shop_order_payments")
+    files = {n: _split(f"{small_root}/{n}.parquet", tmp_path / f"all-{n}", 3) for n in names}
+    out = str(tmp_path / "out")
+    for turn in range(2):
+        for n, order in zip(names, ([0, 1], [2]) if turn else ([2], [0, 1])):
+            (tmp_path / n).mkdir(exist_ok=True)
+            for k in order:
+                (tmp_path / n / f"{turn}-{k}.parquet").write_bytes(files[n][k].read_bytes())
+        jobs.start_unpaid_orders(*[stream_folder(spark, str(tmp_path / n), TABLE_SCHEMAS[n], max_files_per_trigger=1) for n in names],
+                                 out).awaitTermination()
+    found = jobs.read_unpaid_orders(spark, out)
+    assert found.count() and not differences(found, reference_sql("stream_unpaid_orders"), small_root)

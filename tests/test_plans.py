@@ -11,7 +11,7 @@ from tests.conftest import data_root
 from tests.jobs import job
 
 STREAMS = {"event_stream_ingest", "stream_user_snapshots", "stream_entity_state", "stream_status_counts",
-           "stream_request_rate", "stream_error_rate", "stream_events_by_day_and_type"}
+           "stream_request_rate", "stream_unpaid_orders", "stream_error_rate", "stream_events_by_day_and_type"}
 BATCH_JOBS = [n for n in reference_sql_names() if n not in STREAMS]
 
 
