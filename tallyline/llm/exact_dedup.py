@@ -47,14 +47,15 @@ def drop_exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "do
     their id and text, any one does. Only rows with a partner are shuffled with their text.
     """
     row = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
-    grouped = _grouped(docs.select(F.col(text).alias("text"), F.col(doc_id).alias("id"), row.alias("row")), "text", "id")
-    best = F.col("id").eqNullSafe(F.col("_keep_id")) & (F.length(F.coalesce("text", F.lit(""))) == F.col("_keep_length"))
-    paired = (grouped.where("_group_size > 1").withColumn("_best", best)
-              .groupBy("_length", "_prefix", "_full", F.col("row").alias("_key")).agg(F.max("_best").alias("_best")))
+    chars = F.length(F.coalesce(text, F.lit(""))).alias("chars")  # after the grouping, no text is needed
+    grouped = _grouped(docs.select(F.col(text).alias("text"), F.col(doc_id).alias("id"), row.alias("row"), chars), "text", "id")
+    best = F.col("id").eqNullSafe(F.col("_keep_id")) & (F.col("chars") == F.col("_keep_length"))
+    paired = store(grouped.where("_group_size > 1").withColumn("_best", best)
+                   .groupBy("_length", "_prefix", "_full", F.col("row").alias("_key")).agg(F.max("_best").alias("_best")), "copies")
     # An id may have several texts that differ in white space alone; the first by hash stays.
     chosen = paired.where("_best").groupBy("_length", "_prefix", "_full").agg(F.min("_key").alias("_chosen"))
     judged = paired.join(chosen, ["_length", "_prefix", "_full"]).select("_key", (F.col("_key") == F.col("_chosen")).alias("_kept"))
-    return leave_out(docs, row, store(judged, "copies"))
+    return leave_out(docs, row, store(judged, "judged"))
 
 
 def _grouped(docs: DataFrame, text: str, doc_id: str) -> DataFrame:

@@ -33,7 +33,13 @@ SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
+#: Bytes of rows that Spark hands to a Python worker at once, so that long texts don't add up in memory.
+BATCH_BYTES = 4 << 20
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the folder ``root``, for jobs whose Python workers take their rows in bounded batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
