@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.json import parse_payload, payload_id
+from tallyline.operators.relations import review_votes, within_bounds
 
 
 def product_average_rating(products: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -53,3 +54,16 @@ def review_vote_tally(reviews: DataFrame, votes: DataFrame) -> DataFrame:
                     (F.col("helpful_votes") + F.coalesce("_h", F.lit(0))).cast("int").alias("helpful_votes"),
                     (F.col("not_helpful_votes") + F.coalesce("_n", F.lit(0))).cast("int")
                     .alias("not_helpful_votes"))
+
+
+def helpful_new_reviews(reviews: DataFrame, votes: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Approved reviews written within ``bounds`` (one row: ``lo``, ``hi``) and how many readers found each helpful.
+
+    A reader counts once for a review, and authors don't count for their own.
+    Reviews without such a vote are left out.
+    """
+    new = within_bounds(reviews.filter(F.col("status") == "APPROVED"), bounds)
+    liked = review_votes(new, votes, helpful_only=True).select("review_id", F.col("user_id").alias("reader")).distinct()
+    shown = new.select(F.col("id").alias("review_id"), "shop_id", "product_id", "rating", F.col("user_id").alias("_author"))
+    return (liked.join(shown, "review_id").filter(F.col("reader") != F.col("_author"))
+            .groupBy("review_id", "shop_id", "product_id", "rating").agg(F.count(F.lit(1)).alias("helpful_readers")))

@@ -10,6 +10,7 @@ from tallyline.operators.builders import build_events
 from tallyline.plans.common import clean_event_log, table
 from tallyline.session import cut_lineage, work_dir
 from tallyline.sources.sinks import append_partitioned, write_partitioned
+from tallyline.sources.tables import scan_table
 
 #: Instant of the shipped promotion-validity report.
 PROMOTION_INSTANT = "2025-03-01 00:00:00"
@@ -161,3 +162,11 @@ def apply_review_status(spark: SparkSession, root: str) -> DataFrame:
 def review_vote_tally(spark: SparkSession, root: str) -> DataFrame:
     """Each review's counters with the votes that were not counted yet."""
     return reviews.review_vote_tally(table(spark, root, "shop_reviews"), table(spark, root, "shop_review_votes"))
+
+
+def helpful_new_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews of the latest month that readers found helpful, to be shown first."""
+    written = table(spark, root, "shop_reviews")
+    bounds = written.agg(F.date_trunc("month", F.max("event_time")).alias("lo"), F.max("event_time").alias("hi"))
+    votes = scan_table(spark, root, "shop_review_votes", start=bounds.first().lo)
+    return reviews.helpful_new_reviews(written, votes, bounds)
