@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from tallyline.operators.metrics import business_kpis_daily
 from tallyline.operators.requests import status_codes_latest_hour
-from tallyline.streaming.jobs import _read_or_none
+from tallyline.sources.sinks import read_if_written
 
 
 def test_turnover_is_null_once_all_stock_is_sold(spark):
@@ -33,7 +33,7 @@ def test_latest_hour_has_both_edges_and_null_codes(spark):
 
 
 def test_only_a_missing_table_counts_as_none(spark, tmp_path):
-    assert _read_or_none(spark, str(tmp_path / "none"), "a int") is None
+    assert read_if_written(spark, str(tmp_path / "none"), "a int") is None
     with pytest.raises(AnalysisException):
         spark.range(1).write.parquet(str(tmp_path / "t"))
-        _read_or_none(spark, str(tmp_path / "t"), "a int, a int")
+        read_if_written(spark, str(tmp_path / "t"), "a int, a int")
