@@ -12,10 +12,12 @@ points with +1/-1 deltas on a day spine, never from the expanded rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.math import cents
 from tallyline.operators.lifecycle import account_fields, shop_fields
 from tallyline.session import cut_lineage
 
@@ -591,3 +593,59 @@ def customer_overview(stages: DataFrame, shops: DataFrame, orders: DataFrame, or
     zero = {"open_shops": 0, "orders": 0, "amount_paid": 0.0, "unpaid_invoices": 0, "reviews": 0}
     return out.fillna(zero).select("user_id", "stage", "open_shops", "orders", "last_order_time", "amount_paid",
                                    "unpaid_invoices", "reviews")
+
+
+def journey_history(users: DataFrame, shops: DataFrame, invoices: DataFrame, payments: DataFrame, last_day) -> DataFrame:
+    """The runs of days that each user spent in one journey stage: ``user_id, first_day, last_day, stage, previous_stage``.
+
+    ``users`` and ``shops`` are facts (see :func:`user_facts`). Everything that can
+    change a stage becomes a step on its day: an account or shop opens or closes, an
+    invoice goes overdue or is paid, a first payment completes. Running totals of a
+    user's steps give the stage after each change, so no day without one is ever built.
+    """
+    accounts = cut_lineage(_pair_intervals(users, USER_KEYS))
+    owned = cut_lineage(_pair_intervals(shops, SHOP_KEYS).drop("id").withColumnRenamed("shop_owner_id", "id"))
+
+    def steps(df: DataFrame, day: str, name: str, by: int = 1) -> DataFrame:
+        return df.filter(F.col(day).isNotNull()).select(F.col("id").alias("user_id"), F.col(day).alias("day"), F.lit(by).alias(name))
+
+    def spans(pairs: DataFrame, name: str) -> list[DataFrame]:
+        islands = _active_islands(pairs)
+        return [steps(islands, "start", name), steps(islands, "stop", name, -1)]
+
+    completed = payments.filter((F.col("status") == "COMPLETED") & F.col("completed_time").isNotNull())
+    customers = completed.groupBy(F.col("user_id").alias("id")).agg(F.min(F.to_date("completed_time")).alias("day"))
+    billed = invoices.filter(~F.col("status").isin("CANCELLED", "REFUNDED") & F.col("due_date").isNotNull()).select(
+        "invoice_id", F.col("user_id").alias("id"), F.to_date("due_date").alias("_due"), cents("total_amount").alias("_total"))
+    paid = (completed.groupBy("invoice_id", F.to_date("completed_time").alias("day")).agg(F.sum(cents("amount")).alias("_paid"))
+            .join(billed.select("invoice_id", "id", "_due", "_total"), "invoice_id"))
+    nothing = F.lit(0).cast("decimal(30,2)")
+    by_day = Window.partitionBy("invoice_id").orderBy("day")
+    # On its due date an invoice is judged by the payments up to then, and again on every later day with a payment.
+    states = (paid.select("invoice_id", "id", "_due", "_total", F.greatest("day", "_due").alias("day"), "_paid")
+              .unionByName(billed.select("*", F.col("_due").alias("day"), nothing.alias("_paid")))
+              .groupBy("invoice_id", "id", "_total", "day").agg(F.sum("_paid").alias("_paid"))
+              .withColumn("_paid", F.sum("_paid").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_late", ((F.col("_paid") <= 0) & (F.col("_paid") < F.col("_total"))).cast("int"))
+              .withColumn("overdue", F.col("_late") - F.coalesce(F.lag("_late").over(by_day), F.lit(0))))
+    late = states.filter("overdue <> 0").select(F.col("id").alias("user_id"), "day", "overdue")
+
+    names = ["active", "shops", "active_shops", "paying", "overdue"]
+    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        *spans(accounts, "active"), steps(owned, "first_day", "shops"), *spans(owned, "active_shops"),
+        steps(customers, "day", "paying"), late])
+    known = accounts.groupBy(F.col("id").alias("user_id")).agg(F.min("first_day").alias("_known"))
+    # What happened before the user was known counts from the first day on.
+    daily = (known.select("user_id", F.col("_known").alias("day")).unionByName(
+                 changes.join(known, "user_id").withColumn("day", F.greatest("day", "_known")).drop("_known"), allowMissingColumns=True)
+             .filter(F.col("day") <= F.lit(str(last_day)).cast("date"))
+             .groupBy("user_id", "day").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]))
+    by_user = Window.partitionBy("user_id").orderBy("day")
+    total = {n: F.sum(n).over(by_user.rowsBetween(Window.unboundedPreceding, 0)) for n in names}
+    stage = (F.when((F.col("active") <= 0) | (F.col("overdue") > 0) | ((F.col("shops") > 0) & (F.col("active_shops") <= 0)), "Churn")
+             .when(F.col("paying") > 0, "Customer").when(F.col("shops") > 0, "Prospect").otherwise("Lead"))
+    staged = daily.select("user_id", "day", *[t.alias(n) for n, t in total.items()]).withColumn("stage", stage)
+    runs = (staged.withColumn("previous_stage", F.lag("stage").over(by_user))
+            .filter(F.col("previous_stage").isNull() | (F.col("previous_stage") != F.col("stage"))))
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_user), 1), F.lit(str(last_day)).cast("date"))
+    return runs.select("user_id", F.col("day").alias("first_day"), until.alias("last_day"), "stage", "previous_stage")

@@ -153,6 +153,13 @@ def journey_conversion(spark: SparkSession, root: str) -> DataFrame:
                                    table(spark, root, "invoice_payments"))
 
 
+def journey_history(spark: SparkSession, root: str) -> DataFrame:
+    """How long each user stayed in each journey stage, up to the last day of the log."""
+    events = lifecycle_events(spark, root)
+    return snap.journey_history(snap.user_facts(events), snap.shop_facts(events), table(spark, root, "invoices"),
+                                table(spark, root, "invoice_payments"), log_days(spark, root)[1])
+
+
 #: Day of the shipped incremental snapshot job.
 SNAPSHOT_DAY = "2025-02-01"
 
