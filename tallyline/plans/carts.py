@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators import carts
-from tallyline.operators.builders import order_placed_events
-from tallyline.operators.ingest import attach_children
-from tallyline.operators.orders import order_stock_moves
+from tallyline.operators import builders, carts, ingest
+from tallyline.operators import orders as order_rules
 from tallyline.plans.common import AS_OF, table
 from tallyline.session import cut_lineage, work_dir
 from tallyline.sources.sinks import append_partitioned, read_if_written
@@ -54,9 +52,9 @@ def checkout(spark: SparkSession, root: str, requests: DataFrame, as_of=AS_OF, o
 
     placed = lines.select(F.col("order_id").alias("id"), "user_id", "shop_id", F.col("order_total").alias("total_amount"),
                           "payment_method_id", "status", "ordered_time").distinct()
-    sold, _ = attach_children(placed, lines.select("order_id", "product_id", "unit_price"), "id", "order_id", ["shop_id", "ordered_time"])
+    sold, _ = ingest.attach_children(placed, lines.select("order_id", "product_id", "unit_price"), "id", "order_id", ["shop_id", "ordered_time"])
     sold = sold.withColumns({"id": F.xxhash64("order_id", "product_id"), "quantity": F.lit(1.0)})
-    moves = order_stock_moves(sold.drop("shop_id"), placed)
+    moves = order_rules.order_stock_moves(sold.drop("shop_id"), placed)
     paid = (placed.filter(F.col("payment_method_id").isNotNull())
             .select(F.col("id").alias("order_id"), "user_id", "shop_id", "payment_method_id", F.col("total_amount").alias("amount"),
                     F.lit("PENDING").alias("status"), F.col("ordered_time").alias("initiated_time")))
@@ -64,7 +62,7 @@ def checkout(spark: SparkSession, root: str, requests: DataFrame, as_of=AS_OF, o
                             ("inventory_logs", moves.join(placed.select(F.col("id").alias("order_id"), "ordered_time"), "order_id"), "item_id")):
         day = "initiated_time" if name == "order_payments" else "ordered_time"
         append_partitioned(rows, f"{path}/{name}", "order_date", day, key=key)
-    append_partitioned(order_placed_events(placed).drop("order_id"), f"{path}/events", key="event_id")
+    append_partitioned(builders.order_placed_events(placed).drop("order_id"), f"{path}/events", key="event_id")
     # The lines are written last: once they are there, everything else of their request is too.
     append_partitioned(lines, f"{path}/order_lines", "order_date", "ordered_time")
     return spark.read.schema(LINE_SCHEMA).parquet(f"{path}/order_lines").select(columns)
