@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tallyline.llm.shingles import text_blocks
 
 PASSAGE_BYTES = 1000
+#: Texts are encoded in blocks of about this many bytes. Short texts are a passage each, with all its features.
+BLOCK_BYTES = 1 << 16
 #: Labelled documents the model is fitted on at most, picked by a hash of their id, and
 #: passages of each, spread evenly over it. Scores always use all passages.
 TRAINING_DOCUMENTS, TRAINING_PASSAGES = 6000, 64
@@ -54,7 +56,7 @@ def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
         for codes, size, start, weight in ((_KIND[data], _N, 0, 1), (_LETTER[data], 26, _N * _N, LETTER_WEIGHT)):
             pair = (passage[1:] * size + codes[:-1]) * size + codes[1:]
             pair = pair[follows & (codes[:-1] < size) & (codes[1:] < size)]
-            found = np.bincount(pair, minlength=len(features) * size * size).reshape(len(features), size * size)
+            found = np.bincount(pair, minlength=len(features) * size * size).reshape(len(features), size * size).astype(np.float32)
             features[:, start:start + size * size] = weight * np.sqrt(found / np.maximum(found.sum(axis=1, keepdims=True), 1))
     return features, first
 
@@ -137,7 +139,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_blocks(batch.column(0)):
+            for row, data, offsets in text_blocks(batch.column(0), BLOCK_BYTES):
                 features, first = encode_passages(data, offsets)
                 parts = [x[::-(-len(x) // TRAINING_PASSAGES)].astype(np.float16).tobytes() for x in np.split(features, first[1:])]
                 yield pa.RecordBatch.from_arrays(
@@ -156,7 +158,7 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     """Score from 0 to 1 of whole texts; null counts as empty."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        scores = [model.forward(*encode_passages(data, offsets))["score"] for _, data, offsets in text_blocks(texts)]
+        scores = [model.forward(*encode_passages(data, offsets))["score"] for _, data, offsets in text_blocks(texts, BLOCK_BYTES)]
         return pa.array(np.concatenate(scores) if scores else np.zeros(0))
 
     return score(text)
