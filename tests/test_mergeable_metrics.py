@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators.distinct import count_members, member_bits, merge_bits
