@@ -6,10 +6,11 @@ import os
 import re
 from array import array
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 #: Distinct words whose ids a Python worker remembers, some 200 bytes each.
-CACHED_WORDS = 900_000
+CACHED_WORDS = 500_000
 #: Longer words rarely come back and aren't remembered.
 CACHED_LENGTH = 16
 
@@ -68,6 +69,7 @@ def encoder(spec: str) -> Encoder:
     """This Python worker's encoder for ``spec``, shared by its tasks."""
     if spec not in _encoders:
         _encoders.clear()
+        pa.default_memory_pool().release_unused()  # what earlier jobs left behind in this worker
         _encoders[spec] = Encoder(spec)
     return _encoders[spec]
 
