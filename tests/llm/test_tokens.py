@@ -41,6 +41,25 @@ def test_words_encode_like_whole_texts(vocabulary):
         assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(TEXTS)] == [ids_of(vocabulary, t) for t in TEXTS]
 
 
+def test_letters_and_punctuation_encode_like_whole_texts(vocabulary):
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    letters = [chr(c) for c in range(0x21, 0x530)]
+    texts = [f"{before}{c}{after}" for c in letters for before, after in (("", ""), ("a", "b"), (" \n", ".\n"), ("x\n\n A", "!?'s"))]
+    texts += [f"Word{a}{b} it{b}s\nÉté{a}" for a in map(chr, range(0x21, 0x7F)) for b in "'<|.a1_"]
+    texts += ["word<|endoftext|>,", "word<|endoftext|", "e\u0301te\u0301,", "ΣΑΣ.", "İstanbul, ı"]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [
+        x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_new_words_need_only_the_model(vocabulary):
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    encoder.tokenizer = None  # the steps around the model take most of the time of a new word
+    text = "Unheard of? No: zwölf Wörter,\nquite newly made..."
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == ids_of(vocabulary, text)
+
+
 def test_records_read_back_in_id_order(spark, vocabulary, tmp_path):
     index = write_token_records(docs(spark), vocabulary, str(tmp_path / "out"))
     found = sorted(read_token_records(index, str(tmp_path / "out")).collect())
